@@ -87,3 +87,34 @@ def max_consecutive_gap(ids: DataFrame, id_col: str) -> DataFrame:
         .agg(F.max(F.col("_lo") - F.col("_prev_hi")).alias("_across"))
     )
     return inner.crossJoin(across).select(F.greatest("_inner", "_across").cast("bigint").alias("max_gap"))
+
+
+def id_positions(ids: DataFrame, id_col: str, pos_col: str = "pos") -> DataFrame:
+    """Add the 1-based position of each distinct id in ascending order.
+
+    Positions are numbered inside id buckets and shifted by the counts of the
+    lower buckets, taken from the small per-bucket table.
+    """
+    bucketed = id_buckets(ids, id_col)
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        bucketed.withColumn("_local", local)
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_bucket", "_local", "_offset")
+    )
+
+
+def next_value(values: DataFrame, col: str, next_col: str = "next") -> DataFrame:
+    """Add the next larger distinct value of ``col`` (null for the largest), bucket by bucket."""
+    bucketed = id_buckets(values.select(col).distinct(), col)
+    inner = bucketed.withColumn(next_col, F.lead(col).over(Window.partitionBy("_bucket").orderBy(col)))
+    edges = bucketed.groupBy("_bucket").agg(F.min(col).alias("_lo"))
+    following = edges.select("_bucket", F.lead("_lo").over(Window.orderBy("_bucket")).alias("_next_lo"))
+    return (
+        inner.join(F.broadcast(following), "_bucket")
+        .select(col, F.coalesce(F.col(next_col), F.col("_next_lo")).alias(next_col))
+    )
