@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 # Letters with no canonical decomposition, folded the way transliteration does.
 _MULTI_LETTER_FOLDS = {
     "ß": "ss", "ẞ": "SS", "Æ": "AE", "æ": "ae", "Œ": "OE", "œ": "oe", "Þ": "TH", "þ": "th",
-    "Ĳ": "IJ", "ĳ": "ij",
+    "Ĳ": "IJ", "ĳ": "ij", "Ŋ": "NG", "ŋ": "ng", "ŉ": "'n",
 }
 _SINGLE_LETTER_FOLDS = {
     "Ø": "O", "ø": "o", "Đ": "D", "đ": "d", "Ð": "D", "ð": "d", "Ł": "L", "ł": "l",
-    "Ħ": "H", "ħ": "h", "ı": "i", "ŀ": "l", "Ŀ": "L", "º": "o", "ª": "a",
+    "Ħ": "H", "ħ": "h", "ı": "i", "ŀ": "l", "Ŀ": "L", "ĸ": "k", "Ŧ": "T", "ŧ": "t",
+    "º": "o", "ª": "a",
 }
 
 
