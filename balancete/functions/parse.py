@@ -33,8 +33,8 @@ def parse_period_end(text: Column) -> Column:
     """
     text = F.trim(text)
     digits = F.regexp_replace(text, r"\p{Punct}", "")
-    return F.when(F.length(text) == 4, F.try_to_date(F.concat(F.lit("3112"), text), F.lit("ddMMyyyy"))).otherwise(
-        F.when(digits.rlike(r"^[0-9]{8}$"), F.try_to_date(digits, F.lit("ddMMyyyy")))
+    return F.when(F.length(text) == 4, F.try_to_date(F.concat(F.lit("3112"), text), "ddMMyyyy")).otherwise(
+        F.when(digits.rlike(r"^[0-9]{8}$"), F.try_to_date(digits, "ddMMyyyy"))
     )
 
 
