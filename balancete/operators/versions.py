@@ -322,3 +322,11 @@ WITH v AS (
 )
 SELECT * FROM c WHERE old_amount IS DISTINCT FROM new_amount
 """
+
+
+SORT_COMPANY_PERIOD_SQL = f"""
+SELECT row_number() OVER (ORDER BY company, period_end) AS pos, company, period_end, url
+FROM ({PENDING_FILINGS_SQL})
+"""
+
+NEXT_WORK_BATCH_SQL = f"SELECT * FROM ({SORT_COMPANY_PERIOD_SQL}) WHERE pos <= 501"

@@ -86,3 +86,21 @@ SELECT DISTINCT amount, period_end,
        replace(format('{:,}', amount), ',', '.') AS amount_text, strftime(period_end, '%d/%m/%Y') AS period_text
 FROM statement_lines
 """
+
+
+def approx_distinct_accounts(spark: SparkSession, root: str) -> DataFrame:
+    from balancete.operators.quality import approx_distinct_accounts as run
+
+    return run(_t(spark, root, "statement_lines"))
+
+
+def approx_amount_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    from balancete.operators.quality import approx_amount_quartiles as run
+
+    return run(_t(spark, root, "statement_lines"))
+
+
+def magnitude_repair(spark: SparkSession, root: str) -> DataFrame:
+    from balancete.operators.quality import magnitude_repair as run
+
+    return run(_t(spark, root, "statement_lines"))
