@@ -63,7 +63,18 @@ def _present(html: Column, pattern: str) -> Column:
 
 
 def _extract(html: Column, pattern: str) -> Column:
-    return F.when(_present(html, pattern), F.regexp_extract(html, pattern, 1))
+    """First capture of ``pattern`` in ``html``, null when it does not occur (one regex pass)."""
+    return F.try_element_at(F.regexp_extract_all(html, F.lit(pattern), 1), F.lit(1))
+
+
+def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator so later filters cannot inline (and repeat) them.
+
+    Without the generator the optimizer pushes filters on derived columns below
+    the projection and evaluates the whole parsing expression again.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
 
 
 # ---------------------------------------------------------------- tables
@@ -84,25 +95,42 @@ def table_rows(inner: Column) -> Column:
     ))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer partitions than cores.
+
+    Parsing is CPU-bound per page; a landed table stored as a few large row
+    groups would otherwise be parsed by a few tasks.  A table that already
+    comes in enough partitions is left as it is, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def _of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
+    return spread(pages.where(F.col("kind").isin(*kinds)))
+
+
 def statement_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("kind") == "statement")
+    return _of_kind(pages, "statement")
 
 
 def capital_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("kind") == "capital")
+    return _of_kind(pages, "capital")
 
 
 def header_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("kind") == "header")
+    return _of_kind(pages, "header")
 
 
 def listing_pages(pages: DataFrame) -> DataFrame:
-    return pages.where(F.col("kind") == "listing")
+    return _of_kind(pages, "listing")
 
 
 def extract_html_table(pages: DataFrame) -> DataFrame:
     """One row per cell of the first table of each statement and capital page."""
-    tables = pages.where(F.col("kind").isin("statement", "capital")).select(
+    tables = _of_kind(pages, "statement", "capital").select(
         "url", "scope", "statement", table_rows(_table_inner(F.col("html"), r"<table\b[^>]*>")).alias("_rows")
     )
     rows = tables.select("url", "scope", "statement", F.posexplode("_rows").alias("row_pos", "_cells"))
@@ -254,11 +282,9 @@ def header_spans(pages: DataFrame) -> DataFrame:
     """Header pages with one text column per span (null when the span is absent)."""
     html = F.col("html")
     cols = {span: element_text(_extract(html, _by_id_pattern("span", span))) for span in HEADER_SPANS}
+    spans = computed_once(header_pages(pages), ["url"], cols)
     present = [F.col(s).isNotNull() for s in HEADER_SPANS]
-    return header_pages(pages).select("url", *[c.alias(s) for s, c in cols.items()]).withColumns({
-        "_all_spans": _all(present),
-        "_any_span": _any(present),
-    })
+    return spans.withColumns({"_all_spans": _all(present), "_any_span": _any(present)})
 
 
 def _all(conds: list[Column]) -> Column:
@@ -305,21 +331,20 @@ def _header_rows(pages: DataFrame) -> DataFrame:
     """Every header page with its parsed register columns and a reject reason (null when fine)."""
     spans = header_spans(pages)
     cat = F.col("lblDescricaoCategoria")
-    parsed = spans.select(
-        "url", "_all_spans",
-        doc_id_from_url(F.col("url")).alias("doc_id"),
-        strip_legal_status(normalize_names(F.col("lblNomeCompanhia"))).alias("company"),
-        parse_period_end(split_part(cat, 2)).alias("period_end"),
-        F.trim(split_part(cat, -1)).alias("version"),
-        normalize_names(split_part(F.col("lblNomeDRI"), 1)).alias("officer"),
-        normalize_names(split_part(F.col("lblNomeDRI"), -1)).alias("officer_role"),
-        normalize_names(split_part(cat, 1)).alias("doc_type"),
-        normalize_names(split_part(F.col("lblAuditor"), 1)).alias("auditor"),
-        normalize_names(F.col("lblResponsavelTecnico")).alias("audit_partner"),
-        normalize_names(F.col("lblMotivoCancelamentoReapresentacao")).alias("restatement_reason"),
-        normalize_names(F.col("lblProtocolo")).alias("protocol"),
-        parse_submission_time(F.col("lblDataEnvio")).alias("submitted_at"),
-    )
+    parsed = computed_once(spans, ["url", "_all_spans"], {
+        "doc_id": doc_id_from_url(F.col("url")),
+        "company": strip_legal_status(normalize_names(F.col("lblNomeCompanhia"))),
+        "period_end": parse_period_end(split_part(cat, 2)),
+        "version": F.trim(split_part(cat, -1)),
+        "officer": normalize_names(split_part(F.col("lblNomeDRI"), 1)),
+        "officer_role": normalize_names(split_part(F.col("lblNomeDRI"), -1)),
+        "doc_type": normalize_names(split_part(cat, 1)),
+        "auditor": normalize_names(split_part(F.col("lblAuditor"), 1)),
+        "audit_partner": normalize_names(F.col("lblResponsavelTecnico")),
+        "restatement_reason": normalize_names(F.col("lblMotivoCancelamentoReapresentacao")),
+        "protocol": normalize_names(F.col("lblProtocolo")),
+        "submitted_at": parse_submission_time(F.col("lblDataEnvio")),
+    })
     reason = (
         F.when(~F.col("_all_spans"), "missing_span")
         .when(F.col("submitted_at").isNull(), "bad_time")
