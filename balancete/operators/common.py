@@ -21,7 +21,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
     The count reads at most ``max_rows + 1`` rows, so the check stays cheap; a
     larger side is left to a shuffle join, which adaptive execution splits when
-    a key is skewed.
+    a key is skewed.  Use it for sides computed from small tables (the register,
+    the hierarchy) or already materialised; a side aggregated from a large table
+    is better left to adaptive execution, which measures it as it is built.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
@@ -53,8 +55,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "
 
 
 def ranked_output(df: DataFrame, order: Sequence[str], columns: Sequence[str], pos_col: str = "pos") -> DataFrame:
-    """``with_position`` then the columns ``pos, *columns`` sorted by position."""
-    return with_position(df, order, pos_col).select(pos_col, *columns).orderBy(pos_col)
+    """``with_position`` then the columns ``pos, *columns``.
+
+    Rows already come out in position order: the range partitions are in key
+    order, sorted inside, and the broadcast join with the offsets keeps both.
+    """
+    return with_position(df, order, pos_col).select(pos_col, *columns)
 
 
 def id_buckets(ids: DataFrame, id_col: str, target_buckets: int = 4096) -> DataFrame:

@@ -228,8 +228,14 @@ WHERE n.doc_id > o.old_id
 
 
 def evict_stale_lines(lines: DataFrame, filings: DataFrame) -> DataFrame:
-    """Lines of keys without a newer register filing; restated keys lose all their lines."""
-    stale = broadcast_if_small(restated_periods(lines, filings).select(*KEY))
+    """Lines of keys without a newer register filing; restated keys lose all their lines.
+
+    The restated keys come from an aggregate of the line table itself, so no
+    count is taken up front (it would read the lines once more); adaptive
+    execution broadcasts them from their measured size, and splits a skewed
+    key of the line side otherwise.
+    """
+    stale = restated_periods(lines, filings).select(*KEY)
     return lines.join(stale, KEY, "left_anti")
 
 
@@ -243,9 +249,7 @@ WHERE NOT EXISTS (
 
 def attach_replacement_url(lines: DataFrame, filings: DataFrame) -> DataFrame:
     """Every line plus ``replacement_url``: the newer filing's url when its key was restated."""
-    updates = broadcast_if_small(
-        restated_periods(lines, filings).select(*KEY, F.col("new_url").alias("replacement_url"))
-    )
+    updates = restated_periods(lines, filings).select(*KEY, F.col("new_url").alias("replacement_url"))
     return lines.join(updates, KEY, "left")
 
 
@@ -292,7 +296,7 @@ def restatement_line_changes(lines: DataFrame) -> DataFrame:
         .where(F.col("_n") == 2)
         .select(*KEY, "url", F.when(F.col("_rank") == 1, "new").otherwise("old").alias("_side"))
     )
-    picked = lines.where(F.col("account").isNotNull()).join(broadcast_if_small(top2), [*KEY, "url"], "inner")
+    picked = lines.where(F.col("account").isNotNull()).join(top2, [*KEY, "url"], "inner")
     compared = picked.groupBy(*KEY, "scope", "account").agg(
         F.max(F.when(F.col("_side") == "old", F.col("amount"))).alias("old_amount"),
         F.max(F.when(F.col("_side") == "new", F.col("amount"))).alias("new_amount"),

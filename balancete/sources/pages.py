@@ -28,6 +28,7 @@ from balancete.functions import (
     split_part,
     strip_legal_status,
 )
+from balancete.operators.common import broadcast_if_small
 from balancete.schemas import EQUITY_CHANGES_PREFIX, LINE_COLUMNS, SHARE_ACCOUNTS
 
 # Span ids of a filing header page, in the order they appear.
@@ -215,8 +216,12 @@ def cast_cells(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- filings and lines
 
 def filing_by_url(filings: DataFrame) -> DataFrame:
-    """One (url, company, period_end) per filing url; repeated register rows are copies."""
-    return filings.select("url", "company", "period_end").dropDuplicates(["url"])
+    """One (url, company, period_end) per filing url; repeated register rows are copies.
+
+    The register is broadcast when its checked size allows, so extracted lines
+    are tagged where they are parsed, without a shuffle.
+    """
+    return broadcast_if_small(filings.select("url", "company", "period_end").dropDuplicates(["url"]))
 
 
 def tag_provenance(pages: DataFrame, filings: DataFrame) -> DataFrame:
