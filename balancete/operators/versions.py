@@ -135,6 +135,21 @@ def distinct_loaded_urls(lines: DataFrame) -> DataFrame:
 DISTINCT_LOADED_URLS_SQL = "SELECT DISTINCT url FROM statement_lines"
 
 
+def loaded_doc_ids(lines: DataFrame) -> DataFrame:
+    """One row per distinct url of the line table with the document id it carries.
+
+    Urls are deduplicated first (a map-side partial distinct), so the regular
+    expression runs once per url rather than once per line.
+    """
+    return distinct_loaded_urls(lines).select("url", doc_id_from_url(F.col("url")).alias("doc_id"))
+
+
+DOC_ID_FROM_URL_SQL = """
+SELECT DISTINCT url, TRY_CAST(regexp_extract(url, 'Documento=([0-9]+)', 1) AS BIGINT) AS doc_id
+FROM statement_lines
+"""
+
+
 def unloaded_filings(filings: DataFrame, lines: DataFrame) -> DataFrame:
     """Latest financial filings whose url has no current line."""
     urls = distinct_loaded_urls(current_lines(lines, filings))

@@ -50,6 +50,11 @@ def distinct_loaded_urls(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_loaded_urls(_lines(spark, root))
 
 
+def doc_id_from_url(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct loaded url with its document id (null when absent or over 64 bits)."""
+    return ops.loaded_doc_ids(_lines(spark, root))
+
+
 def latest_filing(spark: SparkSession, root: str) -> DataFrame:
     return ops.latest_filing(_filings(spark, root)).select(*KEY, "doc_id", "version", "submitted_at", "url")
 

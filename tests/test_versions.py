@@ -17,6 +17,7 @@ CASES = [
     ("unloaded_filings", plans.unloaded_filings, v.UNLOADED_FILINGS_SQL),
     ("max_id_per_period", plans.max_id_per_period, v.MAX_ID_PER_PERIOD_SQL),
     ("distinct_loaded_urls", plans.distinct_loaded_urls, v.DISTINCT_LOADED_URLS_SQL),
+    ("doc_id_from_url", plans.doc_id_from_url, v.DOC_ID_FROM_URL_SQL),
     ("latest_filing", plans.latest_filing, v.LATEST_FILING_SQL),
     ("latest_filing_by_url", plans.latest_filing_by_url, v.LATEST_FILING_BY_URL_SQL),
     ("filter_financial_filings", plans.filter_financial_filings, v.FILTER_FINANCIAL_FILINGS_SQL),
@@ -74,3 +75,23 @@ def test_null_period_is_rejected(spark):
     filings = spark.createDataFrame([_filing(7, period=None)], FILINGS)
     lines = spark.createDataFrame([], STATEMENT_LINES)
     assert v.pending_filings(filings, lines).count() == 0
+
+
+def test_doc_id_from_url_edge_cases(spark):
+    urls = [
+        _url(42),
+        _url(42),
+        "https://filings.example.org/doc?tipo=1",
+        "https://filings.example.org/doc?Documento=&tipo=1",
+        "https://filings.example.org/doc?Documento=99999999999999999999&tipo=1",
+        "https://filings.example.org/doc?Documento=007&tipo=1",
+    ]
+    lines = spark.createDataFrame([_line(0)[:-1] + (u,) for u in urls], STATEMENT_LINES)
+    got = {r.url: r.doc_id for r in v.loaded_doc_ids(lines).collect()}
+    assert got == {
+        urls[0]: 42,
+        urls[2]: None,
+        urls[3]: None,
+        urls[4]: None,
+        urls[5]: 7,
+    }
