@@ -120,7 +120,14 @@ def expand_listing_tier(c: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references: the common named ones and numeric ones."""
+    """Decode HTML character references: the common named ones and numeric ones.
+
+    Text without an ampersand is returned as it is, without running the decoders.
+    """
+    return F.when(F.instr(c, "&") > 0, _decode_references(c)).otherwise(c)
+
+
+def _decode_references(c: Column) -> Column:
     out = c
     for entity, char in _NAMED_ENTITIES:
         out = F.replace(out, F.lit(entity), F.lit(char))

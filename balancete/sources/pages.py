@@ -80,20 +80,59 @@ def computed_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) ->
 
 # ---------------------------------------------------------------- tables
 
+# Slice length meaning "to the end": more elements than any row or cell array holds, and small
+# enough that start + length cannot overflow an int in the interpreted slice.
+_REST = 1 << 30
+
+
 def _table_inner(html: Column, opening: str) -> Column:
     """Inner markup of the first table whose opening tag matches ``opening`` (null if none)."""
-    pattern = rf"(?is){opening}(.*?)(?:</table\s*>|$)"
-    return F.when(_present(html, pattern), F.regexp_extract(html, pattern, 1))
+    return _extract(html, rf"(?is){opening}(.*?)(?:</table\s*>|$)")
+
+
+def _after_first(parts: Column) -> Column:
+    return F.slice(parts, 2, F.lit(_REST))
+
+
+def raw_rows(inner: Column) -> Column:
+    """Markup of each row of a table, split on opening row tags (text before the first row dropped)."""
+    return _after_first(F.split(inner, r"(?i)<tr\b[^>]*>"))
+
+
+def raw_cells(row: Column) -> Column:
+    """Markup of each cell of a row, split on opening cell tags (missing closing tags are fine)."""
+    return _after_first(F.split(row, r"(?i)<t[dh]\b[^>]*>"))
 
 
 def table_rows(inner: Column) -> Column:
-    """Array of rows, each an array of cell texts, split on opening row and cell tags."""
-    rows = F.split(inner, r"(?i)<tr\b[^>]*>")
-    rows = F.slice(rows, 2, F.greatest(F.size(rows) - 1, F.lit(0)))
-    return F.transform(rows, lambda r: F.transform(
-        F.slice(F.split(r, r"(?i)<t[dh]\b[^>]*>"), 2, F.greatest(F.size(F.split(r, r"(?i)<t[dh]\b[^>]*>")) - 1, F.lit(0))),
-        element_text,
-    ))
+    """Array of rows, each an array of raw cell markup; ``cell_text`` turns a cell into text.
+
+    Cells stay raw so that only the cells a job reads are cleaned.
+    """
+    return F.transform(raw_rows(inner), raw_cells)
+
+
+def cell_text(cells: Column | str, index: int) -> Column:
+    """Visible text of the 1-based ``index``-th cell of an array of raw cells (null if absent)."""
+    cells = F.col(cells) if isinstance(cells, str) else cells
+    return element_text(F.try_element_at(cells, F.lit(index)))
+
+
+def table_cell_text(rows: Column | str, row: int, col: int) -> Column:
+    """Visible text of cell (``row``, ``col``), both 1-based, of a ``table_rows`` array."""
+    rows = F.col(rows) if isinstance(rows, str) else rows
+    return cell_text(F.try_element_at(rows, F.lit(row)), col)
+
+
+def exploded_rows(df: DataFrame, keep: list[str], inner: Column) -> DataFrame:
+    """One row per table row: ``keep`` columns, ``row_pos`` (0-based) and ``_cells`` (raw cell markup).
+
+    The outer explode keeps the optimizer from adding a ``size(...) > 0`` filter
+    that would inline and repeat the table split; pages without a table give a
+    null row that is dropped here.
+    """
+    rows = df.select(*keep, F.posexplode_outer(raw_rows(inner)).alias("row_pos", "_row"))
+    return rows.where(F.col("row_pos").isNotNull()).select(*keep, "row_pos", raw_cells(F.col("_row")).alias("_cells"))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -131,22 +170,21 @@ def listing_pages(pages: DataFrame) -> DataFrame:
 
 def extract_html_table(pages: DataFrame) -> DataFrame:
     """One row per cell of the first table of each statement and capital page."""
-    tables = _of_kind(pages, "statement", "capital").select(
-        "url", "scope", "statement", table_rows(_table_inner(F.col("html"), r"<table\b[^>]*>")).alias("_rows")
-    )
-    rows = tables.select("url", "scope", "statement", F.posexplode("_rows").alias("row_pos", "_cells"))
-    return rows.select("url", "scope", "statement", "row_pos",
-                       F.posexplode("_cells").alias("cell_pos", "text"))
+    pages = _of_kind(pages, "statement", "capital")
+    rows = exploded_rows(pages, ["url", "scope", "statement"], _table_inner(F.col("html"), r"<table\b[^>]*>"))
+    cells = rows.select("url", "scope", "statement", "row_pos", F.posexplode("_cells").alias("cell_pos", "_cell"))
+    return cells.select("url", "scope", "statement", "row_pos", "cell_pos", element_text(F.col("_cell")).alias("text"))
 
 
 def _statement_rows(pages: DataFrame) -> DataFrame:
-    """Rows of each statement page's data table with the page's unit: url, scope, statement, row_pos, cells."""
+    """Rows of each statement page's data table with the page's unit: url, scope, statement, _unit, row_pos, _cells.
+
+    ``_cells`` holds raw cell markup; read a cell with ``cell_text``.
+    """
     title = element_text(_extract(F.col("html"), _by_id_pattern("span", STATEMENT_TITLE_ID)))
     inner = _table_inner(F.col("html"), rf"<table\b[^>]*\bid\s*=\s*[\"']{STATEMENT_TABLE_ID}[\"'][^>]*>")
-    parsed = statement_pages(pages).select(
-        "url", "scope", "statement", extract_unit(title).alias("_unit"), table_rows(inner).alias("_rows")
-    )
-    return parsed.select("url", "scope", "statement", "_unit", F.posexplode("_rows").alias("row_pos", "_cells"))
+    with_unit = statement_pages(pages).select("url", "scope", "statement", "html", extract_unit(title).alias("_unit"))
+    return exploded_rows(with_unit, ["url", "scope", "statement", "_unit"], inner)
 
 
 def _capital_tables(pages: DataFrame) -> DataFrame:
@@ -175,7 +213,7 @@ def page_units(pages: DataFrame) -> DataFrame:
     cap = _capital_tables(pages).select(
         "url", F.lit("capital").alias("kind"), F.lit(None).cast("string").alias("scope"),
         F.lit(None).cast("string").alias("statement"),
-        F.upper(extract_unit(F.try_element_at(F.try_element_at("_rows", F.lit(1)), F.lit(1)))).alias("unit"),
+        F.upper(extract_unit(table_cell_text("_rows", 1, 1))).alias("unit"),
     )
     return stmt.unionByName(cap)
 
@@ -198,7 +236,7 @@ def localized_integers(pages: DataFrame) -> DataFrame:
 def scaled_statement_values(pages: DataFrame) -> DataFrame:
     """Each statement line's value scaled to units when the page reports thousands."""
     rows = _statement_rows(pages).where(F.col("row_pos") > 0)
-    value = parse_statement_value(F.try_element_at("_cells", F.lit(3)))
+    value = parse_statement_value(cell_text("_cells", 3))
     amount, unit = scale_units(value, F.col("_unit"))
     return rows.select("url", "scope", "statement", "row_pos", amount.alias("amount"), unit.alias("unit"))
 
@@ -206,10 +244,10 @@ def scaled_statement_values(pages: DataFrame) -> DataFrame:
 def cast_cells(pages: DataFrame) -> DataFrame:
     """Statement rows past the header: account text as is, amount as an integer or null."""
     rows = _statement_rows(pages).where(F.col("row_pos") > 0)
-    amount = F.replace(F.trim(F.try_element_at("_cells", F.lit(3))), F.lit("."), F.lit("")).try_cast("bigint")
+    amount = F.replace(F.trim(cell_text("_cells", 3)), F.lit("."), F.lit("")).try_cast("bigint")
     return rows.select(
         doc_id_from_url(F.col("url")).alias("doc_id"), "scope", "statement", "row_pos",
-        F.try_element_at("_cells", F.lit(1)).alias("account"), amount.alias("amount"),
+        cell_text("_cells", 1).alias("account"), amount.alias("amount"),
     )
 
 
@@ -233,13 +271,13 @@ def tag_provenance(pages: DataFrame, filings: DataFrame) -> DataFrame:
 def statement_line_candidates(pages: DataFrame) -> DataFrame:
     """Three-cell rows of statement pages (equity changes skipped) with parse status."""
     rows = _statement_rows(without_equity_changes(pages)).where((F.col("row_pos") > 0) & (F.size("_cells") == 3))
-    raw_value = F.try_element_at("_cells", F.lit(3))
+    raw_value = cell_text("_cells", 3)
     value = parse_statement_value(raw_value)
     amount, unit = scale_units(value, F.col("_unit"))
     return rows.select(
         "url", "scope", "statement", "row_pos",
-        F.try_element_at("_cells", F.lit(1)).alias("account"),
-        F.try_element_at("_cells", F.lit(2)).alias("description"),
+        cell_text("_cells", 1).alias("account"),
+        cell_text("_cells", 2).alias("description"),
         raw_value.alias("raw_value"), amount.alias("amount"), unit.alias("unit"),
     )
 
@@ -263,11 +301,11 @@ def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
     ok = (F.size("_rows") >= CAPITAL_MIN_ROWS) & (
         F.aggregate(F.transform("_rows", lambda r: F.size(r)), F.lit(0), lambda a, b: F.greatest(a, b)) >= CAPITAL_MIN_COLS
     )
-    unit = F.upper(extract_unit(F.try_element_at(F.try_element_at("_rows", F.lit(1)), F.lit(1))))
+    unit = F.upper(extract_unit(table_cell_text("_rows", 1, 1)))
     shares = F.array(*[
         F.struct(
             F.lit(code).alias("account"), F.lit(description).alias("description"),
-            parse_share_count(F.try_element_at(F.try_element_at("_rows", F.lit(row + 1)), F.lit(2))).alias("amount"),
+            parse_share_count(table_cell_text("_rows", row + 1, 2)).alias("amount"),
             F.lit(statement).alias("statement"), F.lit(scope).alias("scope"),
         )
         for (code, description, statement, scope), row in zip(SHARE_ACCOUNTS, CAPITAL_ROWS)
