@@ -136,6 +136,67 @@ def first_last_per_company(wide: DataFrame) -> DataFrame:
     )
 
 
+# Months that end a quarter; the fourth quarter's own net income is the annual figure
+# minus the first three.
+QUARTER_END_MONTHS = [3, 6, 9, 12]
+FIRST_THREE_QUARTERS = [3, 6, 9]
+
+
+def _is_quarter_end(period: Column) -> Column:
+    return (period == F.last_day(period)) & F.month(period).isin(QUARTER_END_MONTHS)
+
+
+def quarterly_deltas(wide: DataFrame) -> DataFrame:
+    """Quarter-on-quarter changes of total assets, equity and the quarter's own net income.
+
+    Only quarter-end periods count.  ``q_net_income`` is the net income of the
+    quarter alone: the figure itself for March, June and September, and for
+    December the annual figure minus those three (null unless all three are
+    present).  A change is null unless the company's preceding row is exactly
+    the previous quarter end.  Both windows hold one company's periods (the
+    year window at most four rows), so no window grows with the market.
+    """
+    quarters = wide.where(_is_quarter_end(F.col("period_end"))).select(
+        *KEY, "total_assets", "equity", "net_income"
+    )
+    in_year = Window.partitionBy("company", F.year("period_end"))
+    early = F.month("period_end").isin(FIRST_THREE_QUARTERS)
+    early_sum = F.sum(F.when(early, F.col("net_income"))).over(in_year)
+    early_count = F.count(F.when(early, F.col("net_income"))).over(in_year)
+    own = F.when(early, F.col("net_income")).when(early_count == len(FIRST_THREE_QUARTERS),
+                                                  F.col("net_income") - early_sum)
+    with_own = quarters.withColumn("q_net_income", own.cast("bigint"))
+    by_period = Window.partitionBy("company").orderBy("period_end")
+    follows = F.lag("period_end").over(by_period) == F.last_day(F.add_months(F.col("period_end"), -3))
+
+    def change(c: str) -> Column:
+        return F.when(follows, F.col(c) - F.lag(c).over(by_period))
+
+    return with_own.select(
+        *KEY, "total_assets", "equity", "net_income", "q_net_income",
+        change("total_assets").alias("d_total_assets"), change("equity").alias("d_equity"),
+        change("q_net_income").alias("d_net_income"),
+    )
+
+
+def price_returns(priced: DataFrame) -> DataFrame:
+    """Per company and period: return of the close since the company's previous period, and
+    net income growth over the same step (relative to the absolute previous figure).
+
+    A return needs both closes with a positive previous one; growth needs a
+    non-zero previous net income.  The window holds one company's periods.
+    """
+    w = Window.partitionBy("company").orderBy("period_end")
+    prev_close, prev_income = F.lag("adj_close").over(w), F.lag("net_income").over(w)
+    return priced.select(
+        *KEY, F.lag("period_end").over(w).alias("prev_period_end"), "adj_close",
+        F.when(prev_close > 0, F.col("adj_close") / prev_close - F.lit(1.0)).alias("price_return"),
+        "net_income",
+        F.when(prev_income != 0, (F.col("net_income") - prev_income).cast("double") / F.abs(prev_income).cast("double"))
+        .alias("net_income_growth"),
+    )
+
+
 SNAPSHOT_FIELDS = ["common_shares", "preferred_shares", "total_assets", "equity", "net_income", "gross_debt",
                    "roe_pct", "adj_close", "market_value"]
 
@@ -305,3 +366,38 @@ SELECT url, '0.01.02', a2 FROM w UNION ALL
 SELECT url, '0.02.01', a3 FROM w UNION ALL
 SELECT url, '0.02.02', a4 FROM w
 """
+
+QUARTERLY_DELTAS_SQL = f"""
+WITH q AS (
+  SELECT company, period_end, total_assets, equity, net_income FROM ({PIVOT_FUNDAMENTALS_SQL})
+  WHERE period_end = last_day(period_end) AND month(period_end) IN (3, 6, 9, 12)
+), y AS (
+  SELECT company, year(period_end) AS yr, sum(net_income) AS s, count(net_income) AS n
+  FROM q WHERE month(period_end) IN (3, 6, 9) GROUP BY company, year(period_end)
+), f AS (
+  SELECT q.*, CASE WHEN month(q.period_end) IN (3, 6, 9) THEN q.net_income
+                   WHEN y.n = 3 THEN q.net_income - y.s END AS q_net_income
+  FROM q LEFT JOIN y ON y.company = q.company AND y.yr = year(q.period_end)
+), l AS (
+  SELECT f.*, lag(period_end) OVER w AS pp, lag(total_assets) OVER w AS p_ta, lag(equity) OVER w AS p_eq,
+         lag(q_net_income) OVER w AS p_ni
+  FROM f WINDOW w AS (PARTITION BY company ORDER BY period_end)
+)
+SELECT company, period_end, total_assets, equity, net_income, q_net_income,
+       CASE WHEN pp = last_day(period_end - INTERVAL 3 MONTH) THEN total_assets - p_ta END AS d_total_assets,
+       CASE WHEN pp = last_day(period_end - INTERVAL 3 MONTH) THEN equity - p_eq END AS d_equity,
+       CASE WHEN pp = last_day(period_end - INTERVAL 3 MONTH) THEN q_net_income - p_ni END AS d_net_income
+FROM l
+"""
+
+PRICE_RETURNS_SQL = f"""
+WITH l AS (
+  SELECT company, period_end, adj_close, net_income,
+         lag(period_end) OVER w AS prev_period_end, lag(adj_close) OVER w AS pc, lag(net_income) OVER w AS pn
+  FROM ({_PRICED_SQL}) WINDOW w AS (PARTITION BY company ORDER BY period_end)
+)
+SELECT company, period_end, prev_period_end, adj_close,
+       CASE WHEN pc > 0 THEN adj_close / pc - 1.0 END AS price_return, net_income,
+       CASE WHEN pn <> 0 THEN CAST(net_income - pn AS DOUBLE) / CAST(abs(pn) AS DOUBLE) END AS net_income_growth
+FROM l
+"""

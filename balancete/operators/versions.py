@@ -296,6 +296,34 @@ FROM p GROUP BY company
 """
 
 
+def auditor_changes(filings: DataFrame) -> DataFrame:
+    """Periods where a company's auditor differs from the one of its previous audited period.
+
+    Each company-quarter is represented by its latest financial filing; filings
+    naming no auditor (empty text) are skipped, so a period without an auditor
+    neither starts nor ends a change.  The window holds one company's periods.
+    """
+    audited = latest_filing(filings).where(F.coalesce(F.col("auditor"), F.lit("")) != "")
+    w = Window.partitionBy("company").orderBy("period_end")
+    return (
+        audited.select(*KEY, "auditor", F.lag("period_end").over(w).alias("prev_period_end"),
+                       F.lag("auditor").over(w).alias("prev_auditor"))
+        .where(F.col("prev_auditor").isNotNull() & (F.col("prev_auditor") != F.col("auditor")))
+    )
+
+
+AUDITOR_CHANGES_SQL = f"""
+WITH a AS (
+  SELECT company, period_end, auditor FROM ({_LATEST_SQL}) WHERE coalesce(auditor, '') <> ''
+), g AS (
+  SELECT *, lag(period_end) OVER w AS prev_period_end, lag(auditor) OVER w AS prev_auditor
+  FROM a WINDOW w AS (PARTITION BY company ORDER BY period_end)
+)
+SELECT company, period_end, auditor, prev_period_end, prev_auditor FROM g
+WHERE prev_auditor IS NOT NULL AND prev_auditor <> auditor
+"""
+
+
 def restatement_line_changes(lines: DataFrame) -> DataFrame:
     """Accounts whose amount differs between the two latest loaded versions of a key.
 

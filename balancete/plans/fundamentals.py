@@ -51,6 +51,16 @@ def first_last_per_company(spark: SparkSession, root: str) -> DataFrame:
     return ops.first_last_per_company(_wide(spark, root))
 
 
+def quarterly_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter-on-quarter changes of key accounts, with the fourth quarter's own net income."""
+    return ops.quarterly_deltas(_wide(spark, root))
+
+
+def price_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Close-to-close return between each company's consecutive periods, next to net income growth."""
+    return ops.price_returns(_priced(spark, root))
+
+
 def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return ops.company_snapshot(_priced(spark, root))
 

@@ -95,3 +95,8 @@ def restatement_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def restatement_line_changes(spark: SparkSession, root: str) -> DataFrame:
     return ops.restatement_line_changes(_lines(spark, root))
+
+
+def auditor_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Company periods audited by a different firm than the previous audited period."""
+    return ops.auditor_changes(_filings(spark, root))

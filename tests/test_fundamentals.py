@@ -22,6 +22,8 @@ CASES = [
     ("compound_growth", plans.compound_growth, f.COMPOUND_GROWTH_SQL),
     ("first_last_per_company", plans.first_last_per_company, f.FIRST_LAST_PER_COMPANY_SQL),
     ("company_snapshot", plans.company_snapshot, f.COMPANY_SNAPSHOT_SQL),
+    ("quarterly_deltas", plans.quarterly_deltas, f.QUARTERLY_DELTAS_SQL),
+    ("price_returns", plans.price_returns, f.PRICE_RETURNS_SQL),
     ("company_history", plans.company_history, f.COMPANY_HISTORY_SQL),
     ("sector_fundamentals", plans.sector_fundamentals, f.SECTOR_FUNDAMENTALS_SQL),
     ("unpivot_share_counts", plans.unpivot_share_counts, f.UNPIVOT_SHARE_COUNTS_SQL),
@@ -60,3 +62,48 @@ def test_localized_numbers(spark):
     df = spark.createDataFrame([(1234567.891,), (-1234567.0,)], "v double")
     got = [r[0] for r in df.select(format_number_br(F.col("v"), 2)).collect()]
     assert got == ["1.234.567,89", "-1.234.567,00"]
+
+
+_WIDE = "company string, period_end date, total_assets long, equity long, net_income long"
+
+
+def test_quarterly_deltas(spark):
+    d = dt.date
+    wide = spark.createDataFrame([
+        ("A", d(2020, 3, 31), 100, 50, 10), ("A", d(2020, 6, 30), 110, 55, 12), ("A", d(2020, 9, 30), 120, 60, 8),
+        ("A", d(2020, 12, 31), 130, 70, 50), ("A", d(2021, 3, 31), 125, None, 9),
+        ("A", d(2021, 5, 15), 1, 1, 1),  # not a quarter end: left out
+        ("A", d(2021, 9, 30), 140, 75, 11), ("A", d(2021, 12, 31), 150, 80, 40),
+        ("B", d(2020, 6, 30), 7, 7, None), ("B", d(2020, 9, 30), 9, 8, 3),
+    ], _WIDE)
+    got = {(r.company, r.period_end): (r.q_net_income, r.d_total_assets, r.d_equity, r.d_net_income)
+           for r in f.quarterly_deltas(wide).collect()}
+    assert got == {
+        ("A", d(2020, 3, 31)): (10, None, None, None),
+        ("A", d(2020, 6, 30)): (12, 10, 5, 2),
+        ("A", d(2020, 9, 30)): (8, 10, 5, -4),
+        ("A", d(2020, 12, 31)): (20, 10, 10, 12),
+        ("A", d(2021, 3, 31)): (9, -5, None, -11),
+        ("A", d(2021, 9, 30)): (11, None, None, None),
+        ("A", d(2021, 12, 31)): (None, 10, 5, None),
+        ("B", d(2020, 6, 30)): (None, None, None, None),
+        ("B", d(2020, 9, 30)): (3, 2, 1, None),
+    }
+
+
+def test_price_returns(spark):
+    d = dt.date
+    priced = spark.createDataFrame([
+        ("A", d(2020, 3, 31), 10.0, -20), ("A", d(2020, 6, 30), 12.0, 10), ("A", d(2020, 9, 30), 0.0, 0),
+        ("A", d(2020, 12, 31), 5.0, 7), ("A", d(2021, 3, 31), None, 14), ("B", d(2020, 3, 31), 3.0, 1),
+    ], "company string, period_end date, adj_close double, net_income long")
+    got = {(r.company, r.period_end): (r.prev_period_end, r.price_return, r.net_income_growth)
+           for r in f.price_returns(priced).collect()}
+    assert got[("A", d(2020, 3, 31))] == (None, None, None)
+    assert got[("A", d(2020, 6, 30))][0] == d(2020, 3, 31)
+    assert got[("A", d(2020, 6, 30))][1] == pytest.approx(0.2)
+    assert got[("A", d(2020, 6, 30))][2] == pytest.approx(1.5)
+    assert got[("A", d(2020, 9, 30))][1:] == (-1.0, -1.0)
+    assert got[("A", d(2020, 12, 31))][1:] == (None, None)
+    assert got[("A", d(2021, 3, 31))][1:] == (None, 1.0)
+    assert got[("B", d(2020, 3, 31))] == (None, None, None)

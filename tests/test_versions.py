@@ -27,6 +27,7 @@ CASES = [
     ("attach_replacement_url", plans.attach_replacement_url, v.ATTACH_REPLACEMENT_URL_SQL),
     ("restatement_counts", plans.restatement_counts, v.RESTATEMENT_COUNTS_SQL),
     ("restatement_line_changes", plans.restatement_line_changes, v.RESTATEMENT_LINE_CHANGES_SQL),
+    ("auditor_changes", plans.auditor_changes, v.AUDITOR_CHANGES_SQL),
 ]
 
 
@@ -39,8 +40,8 @@ def _url(i):
     return f"https://filings.example.org/doc?Documento={i}&tipo=1"
 
 
-def _filing(doc_id, company="ALFA SA", period=dt.date(2020, 3, 31), doc_type="INFORMACOES TRIMESTRAIS"):
-    return (doc_id, company, period, "V1", "ANA", "DIRETORIA", doc_type, "AUD", "RT", "", "P", None, _url(doc_id))
+def _filing(doc_id, company="ALFA SA", period=dt.date(2020, 3, 31), doc_type="INFORMACOES TRIMESTRAIS", auditor="AUD"):
+    return (doc_id, company, period, "V1", "ANA", "DIRETORIA", doc_type, auditor, "RT", "", "P", None, _url(doc_id))
 
 
 def _line(doc_id, company="ALFA SA", period=dt.date(2020, 3, 31), account="1", amount=10):
@@ -95,3 +96,23 @@ def test_doc_id_from_url_edge_cases(spark):
         urls[4]: None,
         urls[5]: 7,
     }
+
+
+def test_auditor_changes(spark):
+    d = dt.date
+    filings = spark.createDataFrame([
+        _filing(1, period=d(2020, 3, 31), auditor="X"),
+        _filing(2, period=d(2020, 6, 30), auditor="X"),
+        _filing(3, period=d(2020, 9, 30), auditor=""),
+        _filing(4, period=d(2020, 12, 31), auditor="Y", doc_type="DEMONSTRACOES FINANCEIRAS PADRONIZADAS"),
+        _filing(5, period=d(2020, 12, 31), auditor="Z", doc_type="FORMULARIO DE REFERENCIA"),
+        _filing(6, period=d(2021, 3, 31), auditor="Y"),
+        _filing(9, period=d(2021, 3, 31), auditor="W"),  # restatement: the latest filing names W
+        _filing(7, company="BETA SA", period=d(2020, 3, 31), auditor="X"),
+        _filing(8, company="BETA SA", period=d(2020, 6, 30), auditor="X"),
+    ], FILINGS)
+    got = sorted(tuple(r) for r in v.auditor_changes(filings).collect())
+    assert got == [
+        ("ALFA SA", d(2020, 12, 31), "Y", d(2020, 6, 30), "X"),
+        ("ALFA SA", d(2021, 3, 31), "W", d(2020, 12, 31), "Y"),
+    ]
