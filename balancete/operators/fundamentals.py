@@ -78,24 +78,31 @@ def derived_indicators(wide: DataFrame) -> DataFrame:
 def attach_price_asof(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``adj_close`` and ``price_day``: the last non-null close on or before each period end.
 
-    Prices and periods of a company are merged into one ordered stream and the
-    latest price is carried forward, so no row pairs periods with every price.
+    Prices and the rows of a company are merged into one stream ordered by day
+    (a price before a period on the same day) and the latest price is carried
+    forward.  Each row travels through the stream whole, so the rows are
+    computed once and never joined back; no row is paired with every price,
+    and the window holds one company's trading days and periods.
     """
+    price_type = "struct<price_day:date,adj_close:double>"
+    row_type = F.struct(*[F.col(c) for c in rows.columns])
     price_rows = prices.where(F.col("adj_close").isNotNull() & F.col("day").isNotNull()).select(
         "company", F.col("day").alias("_at"), F.lit(0).alias("_kind"),
         F.struct(F.col("day").alias("price_day"), "adj_close").alias("_price"),
-    ).distinct()
-    period_rows = rows.select("company", F.col("period_end").alias("_at"), F.lit(1).alias("_kind"),
-                              F.lit(None).cast("struct<price_day:date,adj_close:double>").alias("_price")).distinct()
+        F.lit(None).cast(rows.select(row_type.alias("_r")).schema["_r"].dataType).alias("_row"),
+    )
+    period_rows = rows.select(
+        "company", F.col("period_end").alias("_at"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(price_type).alias("_price"), row_type.alias("_row"),
+    )
     w = Window.partitionBy("company").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    asof = (
+    return (
         price_rows.unionByName(period_rows)
         .withColumn("_last", F.last("_price", ignorenulls=True).over(w))
         .where(F.col("_kind") == 1)
-        .select("company", F.col("_at").alias("period_end"), F.col("_last.adj_close").alias("adj_close"),
-                F.col("_last.price_day").alias("price_day"))
+        .select(*[F.col(f"_row.{c}").alias(c) for c in rows.columns],
+                F.col("_last.adj_close").alias("adj_close"), F.col("_last.price_day").alias("price_day"))
     )
-    return rows.join(asof, KEY, "left")
 
 
 def market_value(rows: DataFrame) -> DataFrame:
