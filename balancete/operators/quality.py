@@ -20,6 +20,9 @@ MILLIONS = r"(?i)\bmilh(õ|o)es\b"
 MAGNITUDE_STEP = 1000  # a unit mistake shifts an amount by a power of a thousand
 MAGNITUDE_TOLERANCE = 0.5  # accepted distance, in powers of ten, from an exact thousandfold shift
 MIN_SERIES = 3  # nonzero amounts a series needs before outliers are judged
+# Rank error of a series' median magnitude: 1% of the series.  A unit mistake moves an amount
+# three orders of magnitude, so a coarse median suffices, and each per-series summary stays small.
+MEDIAN_ACCURACY = 100
 
 
 def approx_distinct_accounts(lines: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def magnitude_repair(lines: DataFrame) -> DataFrame:
     medians = (
         base.where(F.col("_in_units") != 0)
         .groupBy(*series)
-        .agg(F.percentile_approx(magnitude, 0.5, QUANTILE_ACCURACY).alias("_median_log"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.percentile_approx(magnitude, 0.5, MEDIAN_ACCURACY).alias("_median_log"), F.count(F.lit(1)).alias("_n"))
     )
     step_log = 3.0  # log10 of MAGNITUDE_STEP
     joined = base.join(medians, series, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import reshape as rs
 from balancete.sources import pages as P
-from balancete.sources import read_table, scan_table, shared_dir, write_table
+from balancete.sources import materialize, read_table, scan_table, shared_dir, write_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -26,11 +26,15 @@ def extract_listing_cards(spark: SparkSession, root: str, out_root: str | None =
 
 
 def extract_filing_headers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Register rows from header pages; rejected pages are written with their reason."""
+    """Register rows from header pages; rejected pages are written with their reason.
+
+    Pages are parsed once into a snapshot of parsed rows; the rejects table and
+    the result are both read from it.
+    """
     out_root = out_root or shared_dir(spark, "tables")
-    pages = _pages(spark, root)
-    write_table(P.page_rejects(pages), out_root, "header_rejects")
-    return P.extract_filing_headers(pages)
+    parsed = materialize(P.header_rows(_pages(spark, root)), out_root, "parsed_headers")
+    write_table(P.header_rejects(parsed), out_root, "header_rejects")
+    return P.accepted_headers(parsed)
 
 
 def page_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +88,9 @@ def extract_share_capital(spark: SparkSession, root: str) -> DataFrame:
 def extract_statement_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Statement lines of every landed page; unparseable lines are written to a quarantine table."""
     out_root = out_root or shared_dir(spark, "tables")
-    pages = _pages(spark, root)
-    write_table(P.statement_line_rejects(pages), out_root, "line_rejects")
-    return P.extract_statement_lines(pages, _filings(spark, root))
+    parsed = materialize(P.statement_line_candidates(_pages(spark, root)), out_root, "parsed_statement_lines")
+    write_table(P.line_rejects(parsed), out_root, "line_rejects")
+    return P.parsed_statement_lines(parsed, _filings(spark, root))
 
 
 def assemble_filing_lines(spark: SparkSession, root: str) -> DataFrame:

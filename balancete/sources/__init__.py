@@ -1,6 +1,7 @@
 """Reading and writing named tables, and extracting typed rows from landed HTML pages."""
 
 from balancete.sources.tables import (
+    materialize,
     mirror_table,
     read_table,
     scan_table,
@@ -11,6 +12,6 @@ from balancete.sources.tables import (
 )
 
 __all__ = [
-    "mirror_table", "read_table", "scan_table", "scan_with_fallback", "shared_dir",
+    "materialize", "mirror_table", "read_table", "scan_table", "scan_with_fallback", "shared_dir",
     "table_path", "write_table",
 ]

@@ -282,17 +282,27 @@ def statement_line_candidates(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_statement_lines(candidates: DataFrame, filings: DataFrame) -> DataFrame:
+    """Lines of ``statement_line_candidates`` output that parsed, tagged with their filing."""
+    good = candidates.where(F.col("amount").isNotNull())
+    return good.join(filing_by_url(filings), "url").select(*LINE_COLUMNS)
+
+
+def line_rejects(candidates: DataFrame) -> DataFrame:
+    """Lines of ``statement_line_candidates`` output whose value is not an integer, with the reason."""
+    bad = candidates.where(F.col("amount").isNull())
+    return bad.select("url", "scope", "statement", "row_pos", "account", "raw_value",
+                      F.lit("bad_value").alias("reason"))
+
+
 def extract_statement_lines(pages: DataFrame, filings: DataFrame) -> DataFrame:
     """Account lines of every statement page, scaled to units; lines that do not parse are left out."""
-    good = statement_line_candidates(pages).where(F.col("amount").isNotNull())
-    return good.join(filing_by_url(filings), "url").select(*LINE_COLUMNS)
+    return parsed_statement_lines(statement_line_candidates(pages), filings)
 
 
 def statement_line_rejects(pages: DataFrame) -> DataFrame:
     """Statement lines whose value is not an integer, with the reason."""
-    bad = statement_line_candidates(pages).where(F.col("amount").isNull())
-    return bad.select("url", "scope", "statement", "row_pos", "account", "raw_value",
-                      F.lit("bad_value").alias("reason"))
+    return line_rejects(statement_line_candidates(pages))
 
 
 def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
@@ -370,7 +380,7 @@ def parsed_submission_times(pages: DataFrame) -> DataFrame:
     return spans.select("url", text.alias("submitted_text"), parse_submission_time(text).alias("submitted_at"))
 
 
-def _header_rows(pages: DataFrame) -> DataFrame:
+def header_rows(pages: DataFrame) -> DataFrame:
     """Every header page with its parsed register columns and a reject reason (null when fine)."""
     spans = header_spans(pages)
     cat = F.col("lblDescricaoCategoria")
@@ -400,15 +410,24 @@ HEADER_COLUMNS = ["doc_id", "company", "period_end", "version", "officer", "offi
                   "audit_partner", "restatement_reason", "protocol", "submitted_at", "url"]
 
 
+def accepted_headers(rows: DataFrame) -> DataFrame:
+    """Register rows of ``header_rows`` output: every span and a valid time (null period kept)."""
+    return rows.where(F.col("reason").isNull() | (F.col("reason") == "bad_period")).select(*HEADER_COLUMNS)
+
+
+def header_rejects(rows: DataFrame) -> DataFrame:
+    """Pages of ``header_rows`` output that cannot become complete register rows, with the reason."""
+    return rows.where(F.col("reason").isNotNull()).select("url", "reason")
+
+
 def extract_filing_headers(pages: DataFrame) -> DataFrame:
     """One register row per header page with every span and a valid time (null period kept)."""
-    rows = _header_rows(pages)
-    return rows.where(F.col("reason").isNull() | (F.col("reason") == "bad_period")).select(*HEADER_COLUMNS)
+    return accepted_headers(header_rows(pages))
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Header pages that cannot become complete register rows, with the reason."""
-    return _header_rows(pages).where(F.col("reason").isNotNull()).select("url", "reason")
+    return header_rejects(header_rows(pages))
 
 
 # ---------------------------------------------------------------- listings

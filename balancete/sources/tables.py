@@ -91,6 +91,17 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str]
     return snapshot
 
 
+def materialize(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as a new snapshot of a managed table and read exactly that snapshot back.
+
+    Used where one costly computation (HTML parsing) feeds several outputs: it
+    runs once, and the outputs read the written rows.  The write also cuts the
+    lineage, so a lost executor recomputes from the snapshot, not from the pages.
+    """
+    snapshot = write_table(df, root, name)
+    return df.sparkSession.read.schema(df.schema).parquet(snapshot)
+
+
 def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest complete snapshot of a managed table, or None."""
     base = f"{root.rstrip('/')}/{name}"
