@@ -248,6 +248,54 @@ FROM d GROUP BY doc_type
 """
 
 
+# Filing deadlines set by the securities regulator: quarterly information within 45 days of
+# the quarter end, standardized annual statements within three months of the fiscal year end.
+QUARTERLY_TYPE = "INFORMACOES TRIMESTRAIS"
+QUARTERLY_DEADLINE_DAYS = 45
+ANNUAL_DEADLINE_MONTHS = 3
+
+
+def late_filings(filings: DataFrame) -> DataFrame:
+    """First financial filings of a company-quarter submitted after the regulator's deadline.
+
+    The first filing of each (company, period_end, doc_type) is its earliest
+    submission, of any version (ties go to the lower doc_id), so a restatement
+    is never counted late and a quarter whose first version is missing is still
+    judged.  ``days_late`` counts days from the deadline to the submission date.
+    One partially aggregated grouping; no window over the register.
+    """
+    firsts = (
+        financial_filings(filings).where(F.col("submitted_at").isNotNull())
+        .groupBy("company", "period_end", "doc_type")
+        .agg(F.min(F.struct("submitted_at", "doc_id")).alias("_first"))
+    )
+    deadline = F.when(
+        F.col("doc_type") == QUARTERLY_TYPE, F.date_add("period_end", QUARTERLY_DEADLINE_DAYS)
+    ).otherwise(F.add_months("period_end", ANNUAL_DEADLINE_MONTHS))
+    dated = firsts.select(
+        "company", "period_end", "doc_type", F.col("_first.doc_id").alias("doc_id"),
+        F.to_date("_first.submitted_at").alias("submitted_on"), deadline.alias("deadline"),
+    )
+    return dated.withColumn("days_late", F.datediff("submitted_on", "deadline")).where(F.col("days_late") > 0)
+
+
+LATE_FILINGS_SQL = f"""
+WITH f AS (
+  SELECT company, period_end, doc_type, doc_id, submitted_at,
+         row_number() OVER (PARTITION BY company, period_end, doc_type ORDER BY submitted_at, doc_id) AS rn
+  FROM filings
+  WHERE doc_type IN ('INFORMACOES TRIMESTRAIS', 'DEMONSTRACOES FINANCEIRAS PADRONIZADAS')
+    AND company IS NOT NULL AND period_end IS NOT NULL AND submitted_at IS NOT NULL
+), d AS (
+  SELECT company, period_end, doc_type, doc_id, CAST(submitted_at AS DATE) AS submitted_on,
+         CASE WHEN doc_type = 'INFORMACOES TRIMESTRAIS' THEN period_end + {QUARTERLY_DEADLINE_DAYS}
+              ELSE CAST(period_end + INTERVAL {ANNUAL_DEADLINE_MONTHS} MONTH AS DATE) END AS deadline
+  FROM f WHERE rn = 1
+)
+SELECT *, CAST(date_diff('day', deadline, submitted_on) AS INTEGER) AS days_late FROM d WHERE submitted_on > deadline
+"""
+
+
 def coverage_range(filings: DataFrame) -> DataFrame:
     """First and last financial reporting period of each company."""
     return financial_filings(filings).groupBy("company").agg(

@@ -67,3 +67,8 @@ def coverage_range(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_quarters(spark: SparkSession, root: str) -> DataFrame:
     return ops.missing_quarters(_filings(spark, root))
+
+
+def late_filings(spark: SparkSession, root: str) -> DataFrame:
+    """First quarterly and annual filings submitted after the regulator's deadline."""
+    return ops.late_filings(_filings(spark, root))

@@ -23,6 +23,7 @@ CASES = [
     ("submission_delay_stats", plans.submission_delay_stats, c.SUBMISSION_DELAY_STATS_SQL),
     ("coverage_range", plans.coverage_range, c.COVERAGE_RANGE_SQL),
     ("missing_quarters", plans.missing_quarters, c.MISSING_QUARTERS_SQL),
+    ("late_filings", plans.late_filings, c.LATE_FILINGS_SQL),
 ]
 
 
@@ -77,3 +78,32 @@ def test_miss_run_resets_on_hits(spark):
     assert c.miss_run_cutoff(log, filings, start=8, as_of=dt.date(2026, 1, 5)).first().cutoff_id == 12
     # a register whose last submission is not after the limit never stops early
     assert c.miss_run_cutoff(log, filings, as_of=dt.date(2026, 3, 1)).first().cutoff_id is None
+
+
+def test_late_filings_edges(spark):
+    url = "https://filings.example.org/doc?Documento={}&tipo=1"
+
+    def row(doc_id, company, period, version, doc_type, sent):
+        return (doc_id, company, period, version, "", "", doc_type, "", "", "", "", sent, url.format(doc_id))
+
+    q, a = "INFORMACOES TRIMESTRAIS", "DEMONSTRACOES FINANCEIRAS PADRONIZADAS"
+    mar, dec = dt.date(2021, 3, 31), dt.date(2021, 12, 31)
+    filings = spark.createDataFrame([
+        row(1, "ALFA SA", mar, "V1", q, dt.datetime(2021, 5, 15, 23, 0)),   # day 45: on time
+        row(2, "ALFA SA", mar, "V2", q, dt.datetime(2022, 1, 10, 9, 0)),    # restatement: never late
+        row(3, "BETA SA", mar, "V2", q, dt.datetime(2021, 5, 20, 9, 0)),    # first version missing: judged
+        row(4, "BETA SA", dec, "V1", a, dt.datetime(2022, 4, 1, 9, 0)),     # a day past three months
+        row(4, "BETA SA", dec, "V1", a, dt.datetime(2022, 4, 1, 9, 0)),     # repeated row
+        row(5, "GAMA SA", dec, "V1", a, dt.datetime(2022, 3, 31, 9, 0)),    # last day: on time
+        row(6, "GAMA SA", mar, "V1", "FORMULARIO CADASTRAL", dt.datetime(2023, 1, 1, 9, 0)),
+        row(7, "DELTA SA", mar, "V1", q, None),                             # no time: not judged
+        row(9, "DELTA SA", None, "V1", q, dt.datetime(2023, 1, 1, 9, 0)),   # no period: not judged
+        row(10, "EPSI SA", mar, "V1", q, dt.datetime(2021, 6, 1, 9, 0)),
+        row(8, "EPSI SA", mar, "V2", q, dt.datetime(2021, 6, 1, 9, 0)),     # same time: lower id first
+    ], FILINGS)
+    got = {(r.company, r.doc_id): (r.deadline, r.days_late) for r in c.late_filings(filings).collect()}
+    assert got == {
+        ("BETA SA", 3): (dt.date(2021, 5, 15), 5),
+        ("BETA SA", 4): (dt.date(2022, 3, 31), 1),
+        ("EPSI SA", 8): (dt.date(2021, 5, 15), 17),
+    }
