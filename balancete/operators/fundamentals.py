@@ -153,6 +153,23 @@ def _is_quarter_end(period: Column) -> Column:
     return (period == F.last_day(period)) & F.month(period).isin(QUARTER_END_MONTHS)
 
 
+def with_quarter_income(rows: DataFrame) -> DataFrame:
+    """Quarter-end rows with ``q_net_income``, the net income of the quarter alone.
+
+    March, June and September report their own quarter; December reports the
+    year, so its quarter is the annual figure minus the first three (null
+    unless all three are present).  The window holds one company-year.
+    """
+    quarters = rows.where(_is_quarter_end(F.col("period_end")))
+    in_year = Window.partitionBy("company", F.year("period_end"))
+    early = F.month("period_end").isin(FIRST_THREE_QUARTERS)
+    early_sum = F.sum(F.when(early, F.col("net_income"))).over(in_year)
+    early_count = F.count(F.when(early, F.col("net_income"))).over(in_year)
+    own = F.when(early, F.col("net_income")).when(early_count == len(FIRST_THREE_QUARTERS),
+                                                  F.col("net_income") - early_sum)
+    return quarters.withColumn("q_net_income", own.cast("bigint"))
+
+
 def quarterly_deltas(wide: DataFrame) -> DataFrame:
     """Quarter-on-quarter changes of total assets, equity and the quarter's own net income.
 
@@ -163,16 +180,7 @@ def quarterly_deltas(wide: DataFrame) -> DataFrame:
     the previous quarter end.  Both windows hold one company's periods (the
     year window at most four rows), so no window grows with the market.
     """
-    quarters = wide.where(_is_quarter_end(F.col("period_end"))).select(
-        *KEY, "total_assets", "equity", "net_income"
-    )
-    in_year = Window.partitionBy("company", F.year("period_end"))
-    early = F.month("period_end").isin(FIRST_THREE_QUARTERS)
-    early_sum = F.sum(F.when(early, F.col("net_income"))).over(in_year)
-    early_count = F.count(F.when(early, F.col("net_income"))).over(in_year)
-    own = F.when(early, F.col("net_income")).when(early_count == len(FIRST_THREE_QUARTERS),
-                                                  F.col("net_income") - early_sum)
-    with_own = quarters.withColumn("q_net_income", own.cast("bigint"))
+    with_own = with_quarter_income(wide.select(*KEY, "total_assets", "equity", "net_income"))
     by_period = Window.partitionBy("company").orderBy("period_end")
     follows = F.lag("period_end").over(by_period) == F.last_day(F.add_months(F.col("period_end"), -3))
 
@@ -186,6 +194,34 @@ def quarterly_deltas(wide: DataFrame) -> DataFrame:
     )
 
 
+TRAILING_QUARTERS = 4
+
+
+def trailing_earnings(priced: DataFrame) -> DataFrame:
+    """Trailing-twelve-month net income per company quarter, with price/earnings and earnings yield.
+
+    ``ttm_net_income`` sums the own net income of the quarter and the three
+    before it; it is null unless those are four consecutive quarter ends, each
+    with a figure.  ``pe_ratio`` is market value (close times common shares)
+    over positive trailing earnings; ``earnings_yield`` is its inverse for a
+    positive market value, so loss-making quarters still get a (negative) yield.
+    The window holds four rows of one company.
+    """
+    rows = with_quarter_income(priced.select(*KEY, "net_income", "adj_close", "common_shares"))
+    last4 = Window.partitionBy("company").orderBy("period_end").rowsBetween(1 - TRAILING_QUARTERS, 0)
+    first_needed = F.last_day(F.add_months(F.col("period_end"), -3 * (TRAILING_QUARTERS - 1)))
+    complete = (F.count("q_net_income").over(last4) == TRAILING_QUARTERS) & (
+        F.min("period_end").over(last4) == first_needed
+    )
+    ttm = F.when(complete, F.sum("q_net_income").over(last4)).cast("bigint")
+    value = F.col("adj_close") * F.col("common_shares").cast("double")
+    return rows.select(*KEY, "q_net_income", ttm.alias("ttm_net_income"), "adj_close", value.alias("market_value")).select(
+        "*",
+        F.when(F.col("ttm_net_income") > 0, F.col("market_value") / F.col("ttm_net_income")).alias("pe_ratio"),
+        F.when(F.col("market_value") > 0, F.col("ttm_net_income") / F.col("market_value")).alias("earnings_yield"),
+    )
+
+
 def price_returns(priced: DataFrame) -> DataFrame:
     """Per company and period: return of the close since the company's previous period, and
     net income growth over the same step (relative to the absolute previous figure).
@@ -397,6 +433,32 @@ SELECT company, period_end, total_assets, equity, net_income, q_net_income,
 FROM l
 """
 
+TRAILING_EARNINGS_SQL = f"""
+WITH q AS (
+  SELECT company, period_end, net_income, adj_close, common_shares FROM ({_PRICED_SQL})
+  WHERE period_end = last_day(period_end) AND month(period_end) IN (3, 6, 9, 12)
+), y AS (
+  SELECT company, year(period_end) AS yr, sum(net_income) AS s, count(net_income) AS n
+  FROM q WHERE month(period_end) IN (3, 6, 9) GROUP BY company, year(period_end)
+), f AS (
+  SELECT q.*, CAST(CASE WHEN month(q.period_end) IN (3, 6, 9) THEN q.net_income
+                        WHEN y.n = 3 THEN q.net_income - y.s END AS BIGINT) AS q_net_income
+  FROM q LEFT JOIN y ON y.company = q.company AND y.yr = year(q.period_end)
+), t AS (
+  SELECT f.*, count(q_net_income) OVER w AS n4, min(period_end) OVER w AS p0, sum(q_net_income) OVER w AS s4,
+         adj_close * CAST(common_shares AS DOUBLE) AS market_value
+  FROM f WINDOW w AS (PARTITION BY company ORDER BY period_end ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+), r AS (
+  SELECT company, period_end, q_net_income,
+         CAST(CASE WHEN n4 = 4 AND p0 = last_day(period_end - INTERVAL 9 MONTH) THEN s4 END AS BIGINT) AS ttm_net_income,
+         adj_close, market_value
+  FROM t
+)
+SELECT *, CASE WHEN ttm_net_income > 0 THEN market_value / ttm_net_income END AS pe_ratio,
+       CASE WHEN market_value > 0 THEN ttm_net_income / market_value END AS earnings_yield
+FROM r
+"""
+
 PRICE_RETURNS_SQL = f"""
 WITH l AS (
   SELECT company, period_end, adj_close, net_income,

@@ -56,6 +56,11 @@ def quarterly_deltas(spark: SparkSession, root: str) -> DataFrame:
     return ops.quarterly_deltas(_wide(spark, root))
 
 
+def trailing_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing-twelve-month net income per company quarter, with price/earnings and earnings yield."""
+    return ops.trailing_earnings(_priced(spark, root))
+
+
 def price_returns(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close return between each company's consecutive periods, next to net income growth."""
     return ops.price_returns(_priced(spark, root))

@@ -24,6 +24,7 @@ CASES = [
     ("company_snapshot", plans.company_snapshot, f.COMPANY_SNAPSHOT_SQL),
     ("quarterly_deltas", plans.quarterly_deltas, f.QUARTERLY_DELTAS_SQL),
     ("price_returns", plans.price_returns, f.PRICE_RETURNS_SQL),
+    ("trailing_earnings", plans.trailing_earnings, f.TRAILING_EARNINGS_SQL),
     ("company_history", plans.company_history, f.COMPANY_HISTORY_SQL),
     ("sector_fundamentals", plans.sector_fundamentals, f.SECTOR_FUNDAMENTALS_SQL),
     ("unpivot_share_counts", plans.unpivot_share_counts, f.UNPIVOT_SHARE_COUNTS_SQL),
@@ -107,3 +108,30 @@ def test_price_returns(spark):
     assert got[("A", d(2020, 12, 31))][1:] == (None, None)
     assert got[("A", d(2021, 3, 31))][1:] == (None, 1.0)
     assert got[("B", d(2020, 3, 31))] == (None, None, None)
+
+
+def test_trailing_earnings_edges(spark):
+    from balancete.operators.fundamentals import trailing_earnings
+
+    schema = "company string, period_end date, net_income bigint, adj_close double, common_shares bigint"
+    d = dt.date
+    rows = spark.createDataFrame([
+        ("ALFA SA", d(2020, 3, 31), 10, 5.0, 100),
+        ("ALFA SA", d(2020, 6, 30), 20, 5.0, 100),
+        ("ALFA SA", d(2020, 9, 30), 30, 5.0, 100),
+        ("ALFA SA", d(2020, 12, 31), 100, 5.0, 100),   # annual: the fourth quarter alone is 40
+        ("ALFA SA", d(2021, 3, 31), -150, 5.0, 100),   # trailing sum turns negative
+        ("BETA SA", d(2020, 3, 31), 1, 2.0, 10),
+        ("BETA SA", d(2020, 9, 30), 1, 2.0, 10),       # June missing: no trailing figure
+        ("BETA SA", d(2020, 12, 31), 5, 2.0, 10),
+        ("BETA SA", d(2021, 3, 31), 1, 2.0, 10),
+        ("BETA SA", d(2021, 5, 15), 9, 2.0, 10),       # not a quarter end: left out
+    ], schema)
+    got = {(r.company, r.period_end): (r.q_net_income, r.ttm_net_income, r.pe_ratio, r.earnings_yield)
+           for r in trailing_earnings(rows).collect()}
+    assert got[("ALFA SA", d(2020, 12, 31))] == (40, 100, 5.0, 0.2)
+    assert got[("ALFA SA", d(2021, 3, 31))] == (-150, -60, None, -0.12)
+    assert got[("ALFA SA", d(2020, 9, 30))][1] is None
+    assert got[("BETA SA", d(2020, 12, 31))][:2] == (None, None)
+    assert got[("BETA SA", d(2021, 3, 31))][1] is None
+    assert ("BETA SA", d(2021, 5, 15)) not in got
