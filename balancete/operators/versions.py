@@ -296,6 +296,46 @@ FROM p GROUP BY company
 """
 
 
+def restatement_lag(filings: DataFrame) -> DataFrame:
+    """Restated company-quarters: first and latest filing, how many versions, and the days between.
+
+    Versions are the distinct financial doc ids of a key, in id order (ids rise
+    with submission).  ``lag_days`` runs from the first filing's submission date
+    to the latest one's (null when either time is missing); ``latest_reason`` is
+    the reason the latest filing gives.  One partially aggregated grouping.
+    """
+    per_key = financial_filings(filings).groupBy(*KEY).agg(
+        F.count_distinct("doc_id").alias("n_versions"),
+        F.min(F.struct("doc_id", "submitted_at")).alias("_first"),
+        F.max(F.struct("doc_id", "submitted_at", "restatement_reason")).alias("_latest"),
+    )
+    return per_key.where(F.col("n_versions") > 1).select(
+        *KEY, "n_versions",
+        F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.submitted_at").alias("first_submitted_at"),
+        F.col("_latest.doc_id").alias("latest_doc_id"), F.col("_latest.submitted_at").alias("latest_submitted_at"),
+        F.datediff(F.to_date("_latest.submitted_at"), F.to_date("_first.submitted_at")).alias("lag_days"),
+        F.col("_latest.restatement_reason").alias("latest_reason"),
+    )
+
+
+RESTATEMENT_LAG_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT company, period_end, doc_id, submitted_at, restatement_reason FROM filings
+  WHERE doc_type IN ({_FIN_TYPES_SQL}) AND company IS NOT NULL AND period_end IS NOT NULL
+), k AS (
+  SELECT company, period_end, count(DISTINCT doc_id) AS n, min(doc_id) AS d0, max(doc_id) AS d1
+  FROM f GROUP BY company, period_end HAVING count(DISTINCT doc_id) > 1
+)
+SELECT k.company, k.period_end, k.n AS n_versions, k.d0 AS first_doc_id, a.submitted_at AS first_submitted_at,
+       k.d1 AS latest_doc_id, b.submitted_at AS latest_submitted_at,
+       CAST(date_diff('day', CAST(a.submitted_at AS DATE), CAST(b.submitted_at AS DATE)) AS INTEGER) AS lag_days,
+       b.restatement_reason AS latest_reason
+FROM k
+JOIN f a ON a.company = k.company AND a.period_end = k.period_end AND a.doc_id = k.d0
+JOIN f b ON b.company = k.company AND b.period_end = k.period_end AND b.doc_id = k.d1
+"""
+
+
 def auditor_changes(filings: DataFrame) -> DataFrame:
     """Periods where a company's auditor differs from the one of its previous audited period.
 

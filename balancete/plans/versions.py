@@ -93,6 +93,11 @@ def restatement_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.restatement_counts(_filings(spark, root))
 
 
+def restatement_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Restated company-quarters with their first and latest filing and the days between them."""
+    return ops.restatement_lag(_filings(spark, root))
+
+
 def restatement_line_changes(spark: SparkSession, root: str) -> DataFrame:
     return ops.restatement_line_changes(_lines(spark, root))
 

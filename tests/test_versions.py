@@ -26,6 +26,7 @@ CASES = [
     ("evict_stale_lines", plans.evict_stale_lines, v.EVICT_STALE_LINES_SQL),
     ("attach_replacement_url", plans.attach_replacement_url, v.ATTACH_REPLACEMENT_URL_SQL),
     ("restatement_counts", plans.restatement_counts, v.RESTATEMENT_COUNTS_SQL),
+    ("restatement_lag", plans.restatement_lag, v.RESTATEMENT_LAG_SQL),
     ("restatement_line_changes", plans.restatement_line_changes, v.RESTATEMENT_LINE_CHANGES_SQL),
     ("auditor_changes", plans.auditor_changes, v.AUDITOR_CHANGES_SQL),
 ]
@@ -116,3 +117,29 @@ def test_auditor_changes(spark):
         ("ALFA SA", d(2020, 12, 31), "Y", d(2020, 6, 30), "X"),
         ("ALFA SA", d(2021, 3, 31), "W", d(2020, 12, 31), "Y"),
     ]
+
+
+def test_restatement_lag_edges(spark):
+    url = "https://filings.example.org/doc?Documento={}&tipo=1"
+    q = "INFORMACOES TRIMESTRAIS"
+
+    def row(doc_id, company, version, sent, reason="", doc_type=q, period=dt.date(2020, 3, 31)):
+        return (doc_id, company, period, version, "", "", doc_type, "", "", reason, "", sent, url.format(doc_id))
+
+    filings = spark.createDataFrame([
+        row(1, "ALFA SA", "V1", dt.datetime(2020, 5, 10, 9, 0)),
+        row(7, "ALFA SA", "V3", dt.datetime(2021, 5, 10, 9, 0), "Reapresentação espontânea"),
+        row(7, "ALFA SA", "V3", dt.datetime(2021, 5, 10, 9, 0), "Reapresentação espontânea"),  # repeated row
+        row(4, "ALFA SA", "V2", dt.datetime(2020, 8, 1, 9, 0), "Ajuste"),
+        row(2, "BETA SA", "V1", dt.datetime(2020, 5, 12, 9, 0)),                                 # one version only
+        row(3, "GAMA SA", "V1", None),                                                          # time missing
+        row(5, "GAMA SA", "V2", dt.datetime(2020, 9, 1, 9, 0), "Ajuste"),
+        row(6, "DELTA SA", "V1", dt.datetime(2020, 5, 1, 9, 0), doc_type="FORMULARIO CADASTRAL"),
+        row(8, "DELTA SA", "V2", dt.datetime(2020, 6, 1, 9, 0), doc_type="FORMULARIO CADASTRAL"),
+    ], FILINGS)
+    got = {r.company: r for r in v.restatement_lag(filings).collect()}
+    assert set(got) == {"ALFA SA", "GAMA SA"}
+    alfa = got["ALFA SA"]
+    assert (alfa.n_versions, alfa.first_doc_id, alfa.latest_doc_id, alfa.lag_days) == (3, 1, 7, 365)
+    assert alfa.latest_reason == "Reapresentação espontânea"
+    assert (got["GAMA SA"].n_versions, got["GAMA SA"].lag_days) == (2, None)
