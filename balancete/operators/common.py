@@ -9,24 +9,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a join side may have to be broadcast.
+# Largest join side that is broadcast: row count and bytes (as stored in rows) both bounded.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap; a
-    larger side is left to a shuffle join, which adaptive execution splits when
-    a key is skewed.  Use it for sides computed from small tables (the register,
-    the hierarchy) or already materialised; a side aggregated from a large table
-    is better left to adaptive execution, which measures it as it is built.
+def _row_bytes(df: DataFrame) -> Column:
+    """Approximate bytes of a row: text and binary by their length, other scalars 8 or 16 bytes,
+    nested values by the length of their JSON text."""
+    widths = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            widths.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            widths.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            widths.append(F.lit(16 if isinstance(field.dataType, T.DecimalType) else 8))
+    return sum(widths[1:], widths[0]) if widths else F.lit(0)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``.
+
+    One pass over at most ``max_rows + 1`` rows counts them and sums their
+    widths, so the check stays cheap and the broadcast has a measured bound.
+    A larger side is left to a shuffle join, which adaptive execution splits
+    when a key is skewed.  Use it for sides computed from small tables (the
+    register, the hierarchy) or already materialised; a side aggregated from a
+    large table is better left to adaptive execution, which measures it as it
+    is built.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "pos") -> DataFrame:
