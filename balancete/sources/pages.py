@@ -282,10 +282,20 @@ def statement_line_candidates(pages: DataFrame) -> DataFrame:
     )
 
 
+def _tagged(lines: DataFrame, filings: DataFrame) -> DataFrame:
+    """Lines (without company and period) tagged with their filing; lines of unknown urls drop out."""
+    return lines.join(filing_by_url(filings), "url").select(*LINE_COLUMNS)
+
+
+def _good_lines(candidates: DataFrame) -> DataFrame:
+    return candidates.where(F.col("amount").isNotNull()).select(
+        "url", "account", "description", "amount", "unit", "statement", "scope"
+    )
+
+
 def parsed_statement_lines(candidates: DataFrame, filings: DataFrame) -> DataFrame:
     """Lines of ``statement_line_candidates`` output that parsed, tagged with their filing."""
-    good = candidates.where(F.col("amount").isNotNull())
-    return good.join(filing_by_url(filings), "url").select(*LINE_COLUMNS)
+    return _tagged(_good_lines(candidates), filings)
 
 
 def line_rejects(candidates: DataFrame) -> DataFrame:
@@ -305,8 +315,8 @@ def statement_line_rejects(pages: DataFrame) -> DataFrame:
     return line_rejects(statement_line_candidates(pages))
 
 
-def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
-    """Four share-count lines per capital page (amounts as reported, unit upper-cased)."""
+def share_lines(pages: DataFrame) -> DataFrame:
+    """Four share-count lines per capital page, not yet tagged with the filing."""
     tables = _capital_tables(pages)
     ok = (F.size("_rows") >= CAPITAL_MIN_ROWS) & (
         F.aggregate(F.transform("_rows", lambda r: F.size(r)), F.lit(0), lambda a, b: F.greatest(a, b)) >= CAPITAL_MIN_COLS
@@ -320,13 +330,28 @@ def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
         )
         for (code, description, statement, scope), row in zip(SHARE_ACCOUNTS, CAPITAL_ROWS)
     ])
-    lines = tables.where(ok).select("url", unit.alias("unit"), F.inline(shares))
-    return lines.join(filing_by_url(filings), "url").select(*LINE_COLUMNS)
+    return tables.where(ok).select("url", unit.alias("unit"), F.inline(shares)).select(
+        "url", "account", "description", "amount", "unit", "statement", "scope"
+    )
+
+
+def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
+    """Four share-count lines per capital page (amounts as reported, unit upper-cased)."""
+    return _tagged(share_lines(pages), filings)
 
 
 def assemble_filing_lines(pages: DataFrame, filings: DataFrame) -> DataFrame:
-    """All lines of every landed filing: share counts plus every statement but equity changes."""
-    return extract_share_capital(pages, filings).unionByName(extract_statement_lines(pages, filings))
+    """All lines of every landed filing: share counts plus every statement but equity changes.
+
+    Both kinds of lines are unioned before they meet the register, so the
+    register is checked and joined once.
+    """
+    return filing_lines(pages, statement_line_candidates(pages), filings)
+
+
+def filing_lines(pages: DataFrame, candidates: DataFrame, filings: DataFrame) -> DataFrame:
+    """Share lines of ``pages`` plus the parsed lines of ``candidates``, tagged with one register join."""
+    return _tagged(share_lines(pages).unionByName(_good_lines(candidates)), filings)
 
 
 # ---------------------------------------------------------------- headers
