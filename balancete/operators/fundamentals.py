@@ -255,23 +255,50 @@ def company_snapshot(priced: DataFrame) -> DataFrame:
     ).select("company", "first_period", "last_period", *[F.col(f"_latest.{f}").alias(f) for f in SNAPSHOT_FIELDS])
 
 
-def sector_fundamentals(snapshot: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Latest figures of every matched company, summed per (sector, subsector, segment).
+def placed_in_hierarchy(snapshot: DataFrame, companies: DataFrame, taxonomy: DataFrame,
+                        figures: list[str]) -> DataFrame:
+    """Distinct (sector, subsector, segment, company, *figures) of snapshot companies found in the hierarchy.
 
     Snapshot companies match the register on cleaned names, then the hierarchy
     on trading names; the register and the hierarchy are one row per company,
-    broadcast when their checked size allows.
+    broadcast when their checked size allows.  Unmatched companies drop out.
     """
     from balancete.functions import normalize_names
 
     register = companies.select(normalize_names(F.col("company_name")).alias("company"), "trading_name")
-    placed = (
-        snapshot.select("company", "total_assets", "net_income")
+    return (
+        snapshot.select("company", *figures)
         .join(broadcast_if_small(register), "company")
         .join(broadcast_if_small(taxonomy.select("trading_name", "sector", "subsector", "segment")), "trading_name")
-        .select("sector", "subsector", "segment", "company", "total_assets", "net_income")
+        .select("sector", "subsector", "segment", "company", *figures)
         .distinct()
     )
+
+
+def segment_peers(snapshot: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Each matched company's latest figures ranked among the companies of its segment.
+
+    ``market_value_rank`` and ``roe_rank`` are 1 for the largest value (ties
+    share a rank) and null where the company has no value; ``n_peers`` counts
+    the companies of the segment.  The window holds one segment's companies.
+    """
+    levels = ["sector", "subsector", "segment"]
+    placed = placed_in_hierarchy(snapshot, companies, taxonomy, ["market_value", "roe_pct", "total_assets"])
+    segment = Window.partitionBy(*levels)
+
+    def rank_by(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.rank().over(segment.orderBy(F.col(c).desc_nulls_last())))
+
+    return placed.select(
+        *levels, "company", "market_value", "roe_pct", "total_assets",
+        F.count(F.lit(1)).over(segment).alias("n_peers"),
+        rank_by("market_value").alias("market_value_rank"), rank_by("roe_pct").alias("roe_rank"),
+    )
+
+
+def sector_fundamentals(snapshot: DataFrame, companies: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Latest figures of every matched company, summed per (sector, subsector, segment)."""
+    placed = placed_in_hierarchy(snapshot, companies, taxonomy, ["total_assets", "net_income"])
     return placed.groupBy("sector", "subsector", "segment").agg(
         F.count_distinct("company").alias("n_companies"),
         F.sum("total_assets").cast("bigint").alias("total_assets"),
@@ -397,6 +424,22 @@ SELECT sector, subsector, segment, count(DISTINCT company) AS n_companies,
 FROM p GROUP BY sector, subsector, segment
 """
 
+SEGMENT_PEERS_SQL = f"""
+WITH s AS ({COMPANY_SNAPSHOT_SQL}),
+reg AS (
+  SELECT upper(trim(regexp_replace(regexp_replace(strip_accents(replace(replace(replace(company_name, 'ß', 'ss'), 'º', 'o'), 'ª', 'a')),
+         '[[:punct:]]', '', 'g'), '[\\s\\x{{00a0}}]+', ' ', 'g'))) AS company, trading_name FROM companies
+), p AS (
+  SELECT DISTINCT t.sector, t.subsector, t.segment, s.company, s.market_value, s.roe_pct, s.total_assets
+  FROM s JOIN reg ON reg.company = s.company JOIN taxonomy t ON t.trading_name = reg.trading_name
+)
+SELECT sector, subsector, segment, company, market_value, roe_pct, total_assets,
+       count(*) OVER g AS n_peers,
+       CASE WHEN market_value IS NOT NULL THEN rank() OVER (g ORDER BY market_value DESC NULLS LAST) END AS market_value_rank,
+       CASE WHEN roe_pct IS NOT NULL THEN rank() OVER (g ORDER BY roe_pct DESC NULLS LAST) END AS roe_rank
+FROM p WINDOW g AS (PARTITION BY sector, subsector, segment)
+"""
+
 UNPIVOT_SHARE_COUNTS_SQL = """
 WITH w AS (
   SELECT url,

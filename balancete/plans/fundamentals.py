@@ -82,6 +82,11 @@ def sector_fundamentals(spark: SparkSession, root: str) -> DataFrame:
                                    _t(spark, root, "taxonomy"))
 
 
+def segment_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each company's latest market value and ROE ranked among the companies of its segment."""
+    return ops.segment_peers(company_snapshot(spark, root), _t(spark, root, "companies"), _t(spark, root, "taxonomy"))
+
+
 def unpivot_share_counts(spark: SparkSession, root: str) -> DataFrame:
     return ops.unpivot_share_counts(ops.share_counts_wide(_t(spark, root, "statement_lines")))
 

@@ -25,6 +25,7 @@ CASES = [
     ("quarterly_deltas", plans.quarterly_deltas, f.QUARTERLY_DELTAS_SQL),
     ("price_returns", plans.price_returns, f.PRICE_RETURNS_SQL),
     ("trailing_earnings", plans.trailing_earnings, f.TRAILING_EARNINGS_SQL),
+    ("segment_peers", plans.segment_peers, f.SEGMENT_PEERS_SQL),
     ("company_history", plans.company_history, f.COMPANY_HISTORY_SQL),
     ("sector_fundamentals", plans.sector_fundamentals, f.SECTOR_FUNDAMENTALS_SQL),
     ("unpivot_share_counts", plans.unpivot_share_counts, f.UNPIVOT_SHARE_COUNTS_SQL),
@@ -135,3 +136,26 @@ def test_trailing_earnings_edges(spark):
     assert got[("BETA SA", d(2020, 12, 31))][:2] == (None, None)
     assert got[("BETA SA", d(2021, 3, 31))][1] is None
     assert ("BETA SA", d(2021, 5, 15)) not in got
+
+
+def test_segment_peers_ranks(spark):
+    snapshot = spark.createDataFrame([
+        ("ALFA SA", 300.0, 10.0, 1), ("BETA SA", 300.0, None, 2), ("GAMA SA", 100.0, 20.0, 3),
+        ("DELTA SA", None, 5.0, 4), ("SEM LUGAR SA", 1.0, 1.0, 5),
+    ], "company string, market_value double, roe_pct double, total_assets bigint")
+    # made-up register and hierarchy rows; raw names are cleaned before matching
+    companies = spark.createDataFrame([
+        ("Alfa S.A.", "ALFA"), ("Beta S/A", "BETA"), ("Gama S.A.", "GAMA"), ("Delta S.A.", "DELTA"),
+    ], "company_name string, trading_name string")
+    taxonomy = spark.createDataFrame([
+        ("ALFA", "Energia", "Elétrica", "Geração"), ("BETA", "Energia", "Elétrica", "Geração"),
+        ("GAMA", "Energia", "Elétrica", "Geração"), ("DELTA", "Energia", "Elétrica", "Transmissão"),
+    ], "trading_name string, sector string, subsector string, segment string")
+    got = {r.company: (r.segment, r.n_peers, r.market_value_rank, r.roe_rank)
+           for r in f.segment_peers(snapshot, companies, taxonomy).collect()}
+    assert got == {
+        "ALFA SA": ("Geração", 3, 1, 2),
+        "BETA SA": ("Geração", 3, 1, None),
+        "GAMA SA": ("Geração", 3, 3, 1),
+        "DELTA SA": ("Transmissão", 1, None, 1),
+    }
