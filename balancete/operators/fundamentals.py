@@ -222,6 +222,30 @@ def trailing_earnings(priced: DataFrame) -> DataFrame:
     )
 
 
+def price_drawdown(prices: DataFrame) -> DataFrame:
+    """Per company, the deepest fall of the adjusted close from its running peak.
+
+    ``max_drawdown`` is ``trough_close / peak_close - 1`` (0 when the close
+    never fell below an earlier peak); the trough is the earliest day of the
+    deepest fall and the peak the last day the close stood at that running
+    high before it.  Repeated and null closes are ignored.  The running window
+    holds one company's trading days, so it is bounded by the calendar.
+    """
+    closes = prices.where(F.col("adj_close").isNotNull() & F.col("day").isNotNull()).select(
+        "company", "day", "adj_close").distinct()
+    running = Window.partitionBy("company").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    peak = F.max(F.struct(F.col("adj_close").alias("close"), F.col("day").alias("day"))).over(running)
+    falls = closes.withColumn("_peak", peak).withColumn(
+        "_dd", F.when(F.col("_peak.close") > 0, F.col("adj_close") / F.col("_peak.close") - F.lit(1.0))
+    ).where(F.col("_dd").isNotNull())
+    deepest = F.min_by(F.struct("day", "adj_close", "_peak", "_dd"), F.struct("_dd", "day"))
+    return falls.groupBy("company").agg(deepest.alias("_t")).select(
+        "company", F.col("_t._peak.day").alias("peak_day"), F.col("_t._peak.close").alias("peak_close"),
+        F.col("_t.day").alias("trough_day"), F.col("_t.adj_close").alias("trough_close"),
+        F.col("_t._dd").alias("max_drawdown"),
+    )
+
+
 def price_returns(priced: DataFrame) -> DataFrame:
     """Per company and period: return of the close since the company's previous period, and
     net income growth over the same step (relative to the absolute previous figure).
@@ -502,6 +526,23 @@ SELECT *, CASE WHEN ttm_net_income > 0 THEN market_value / ttm_net_income END AS
 FROM r
 """
 
+PRICE_DRAWDOWN_SQL = """
+WITH c AS (
+  SELECT DISTINCT company, day, adj_close FROM prices WHERE adj_close IS NOT NULL AND day IS NOT NULL
+), r AS (
+  SELECT *, max({'close': adj_close, 'day': day}) OVER (PARTITION BY company ORDER BY day
+                                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pk
+  FROM c
+), d AS (
+  SELECT company, day, adj_close, pk.close AS peak_close, pk.day AS peak_day, adj_close / pk.close - 1.0 AS dd
+  FROM r WHERE pk.close > 0
+), t AS (
+  SELECT *, row_number() OVER (PARTITION BY company ORDER BY dd, day) AS rn FROM d
+)
+SELECT company, peak_day, peak_close, day AS trough_day, adj_close AS trough_close, dd AS max_drawdown
+FROM t WHERE rn = 1
+"""
+
 PRICE_RETURNS_SQL = f"""
 WITH l AS (
   SELECT company, period_end, adj_close, net_income,

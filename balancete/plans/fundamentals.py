@@ -61,6 +61,11 @@ def trailing_earnings(spark: SparkSession, root: str) -> DataFrame:
     return ops.trailing_earnings(_priced(spark, root))
 
 
+def price_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Deepest fall of each company's adjusted close from its running peak."""
+    return ops.price_drawdown(_t(spark, root, "prices"))
+
+
 def price_returns(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close return between each company's consecutive periods, next to net income growth."""
     return ops.price_returns(_priced(spark, root))

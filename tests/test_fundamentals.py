@@ -26,6 +26,7 @@ CASES = [
     ("price_returns", plans.price_returns, f.PRICE_RETURNS_SQL),
     ("trailing_earnings", plans.trailing_earnings, f.TRAILING_EARNINGS_SQL),
     ("segment_peers", plans.segment_peers, f.SEGMENT_PEERS_SQL),
+    ("price_drawdown", plans.price_drawdown, f.PRICE_DRAWDOWN_SQL),
     ("company_history", plans.company_history, f.COMPANY_HISTORY_SQL),
     ("sector_fundamentals", plans.sector_fundamentals, f.SECTOR_FUNDAMENTALS_SQL),
     ("unpivot_share_counts", plans.unpivot_share_counts, f.UNPIVOT_SHARE_COUNTS_SQL),
@@ -159,3 +160,17 @@ def test_segment_peers_ranks(spark):
         "GAMA SA": ("Geração", 3, 3, 1),
         "DELTA SA": ("Transmissão", 1, None, 1),
     }
+
+
+def test_price_drawdown_edges(spark):
+    d = dt.date
+    prices = spark.createDataFrame([
+        ("ALFA SA", d(2020, 1, 1), 8.0), ("ALFA SA", d(2020, 1, 2), 10.0), ("ALFA SA", d(2020, 1, 3), 10.0),
+        ("ALFA SA", d(2020, 1, 6), 5.0), ("ALFA SA", d(2020, 1, 6), 5.0),   # repeated row
+        ("ALFA SA", d(2020, 1, 7), None),                                   # missing close
+        ("ALFA SA", d(2020, 1, 8), 12.0), ("ALFA SA", d(2020, 1, 9), 9.0),
+        ("BETA SA", d(2020, 1, 1), 1.0), ("BETA SA", d(2020, 1, 2), 2.0),   # only rises
+    ], PRICES)
+    got = {r.company: tuple(r)[1:] for r in f.price_drawdown(prices).collect()}
+    assert got["ALFA SA"] == (d(2020, 1, 3), 10.0, d(2020, 1, 6), 5.0, -0.5)
+    assert got["BETA SA"] == (d(2020, 1, 1), 1.0, d(2020, 1, 1), 1.0, 0.0)
