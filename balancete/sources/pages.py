@@ -282,15 +282,17 @@ def statement_line_candidates(pages: DataFrame) -> DataFrame:
     )
 
 
+# Columns of an extracted line before it is tagged with its filing's company and period.
+UNTAGGED_LINE_COLUMNS = ["url", "account", "description", "amount", "unit", "statement", "scope"]
+
+
 def _tagged(lines: DataFrame, filings: DataFrame) -> DataFrame:
     """Lines (without company and period) tagged with their filing; lines of unknown urls drop out."""
     return lines.join(filing_by_url(filings), "url").select(*LINE_COLUMNS)
 
 
 def _good_lines(candidates: DataFrame) -> DataFrame:
-    return candidates.where(F.col("amount").isNotNull()).select(
-        "url", "account", "description", "amount", "unit", "statement", "scope"
-    )
+    return candidates.where(F.col("amount").isNotNull()).select(*UNTAGGED_LINE_COLUMNS)
 
 
 def parsed_statement_lines(candidates: DataFrame, filings: DataFrame) -> DataFrame:
@@ -330,9 +332,7 @@ def share_lines(pages: DataFrame) -> DataFrame:
         )
         for (code, description, statement, scope), row in zip(SHARE_ACCOUNTS, CAPITAL_ROWS)
     ])
-    return tables.where(ok).select("url", unit.alias("unit"), F.inline(shares)).select(
-        "url", "account", "description", "amount", "unit", "statement", "scope"
-    )
+    return tables.where(ok).select("url", unit.alias("unit"), F.inline(shares)).select(*UNTAGGED_LINE_COLUMNS)
 
 
 def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
