@@ -38,14 +38,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``df``.
 
     One pass over at most ``max_rows + 1`` rows counts them and sums their
-    widths, so the check stays cheap and the broadcast has a measured bound.
+    widths (each row is reduced to its width before the limit gathers it), so
+    the check stays cheap and the broadcast has a measured bound.
     A larger side is left to a shuffle join, which adaptive execution splits
     when a key is skewed.  Use it for sides computed from small tables (the
     register, the hierarchy) or already materialised; a side aggregated from a
     large table is better left to adaptive execution, which measures it as it
     is built.
     """
-    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
+    widths = df.select(_row_bytes(df).alias("_bytes")).limit(max_rows + 1)
+    n, size = widths.agg(F.count(F.lit(1)), F.sum("_bytes")).first()
     return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 
