@@ -111,6 +111,17 @@ def latest_snapshot(spark: SparkSession, root: str, name: str) -> str | None:
     return None
 
 
+def snapshots_after(spark: SparkSession, root: str, name: str, after: str | None = None) -> list[str]:
+    """Paths of the complete snapshots of a managed table written after snapshot path ``after``, oldest first.
+
+    Snapshot names start with their write time, so name order is write order.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    floor = after.rstrip("/").rsplit("/", 1)[-1] if after else ""
+    return [f"{base}/{snap}" for snap in _list_dirs(spark, base)
+            if snap > floor and path_exists(spark, f"{base}/{snap}/{_MARKER}")]
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """The newest complete snapshot of a managed table; empty with the schema when none exists."""
     schema = schema if schema is not None else TABLES.get(name)
