@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from balancete.schemas import FILINGS, RAW_PAGES
+from balancete.plans import pages as plans
+from balancete.schemas import FILING_COLUMNS, FILINGS, LINE_COLUMNS, RAW_PAGES
 from balancete.sources import pages as P
 from tests import html_reference as H
 from tests.conftest import data_root
@@ -123,3 +125,32 @@ def test_matches_plain_parser(spark, scale, job):
     want = Counter(_CACHE[root][job])
     missing, extra = want - got, got - want
     assert not missing and not extra, f"missing {list(missing)[:3]} extra {list(extra)[:3]}"
+
+
+def _stored(root: str, name: str) -> list[dict]:
+    return pq.read_table(os.path.join(root, f"{name}.parquet")).to_pylist()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_append_filings_matches_plain_union(spark, scale):
+    root = _root(scale)
+    if root not in _CACHE:
+        _CACHE[root] = _expected(root)
+    cols = ["doc_id", "company", "period_end", "submitted_at", "url"]
+    names = ["doc_id", "company", "period_end", "version", "officer", "officer_role", "doc_type", "auditor",
+             "audit_partner", "restatement_reason", "protocol", "submitted_at", "url"]
+    old = [tuple(r[c] for c in cols) for r in _stored(root, "filings") if all(r[c] is not None for c in FILING_COLUMNS)]
+    new = [tuple(dict(zip(names, h))[c] for c in cols) for h in _CACHE[root]["headers"] if None not in h]
+    got = Counter(tuple(r) for r in plans.append_filings(spark, root).collect())
+    assert got == Counter(old + new)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_merge_statement_lines_matches_plain_union(spark, scale):
+    root = _root(scale)
+    if root not in _CACHE:
+        _CACHE[root] = _expected(root)
+    old = [tuple(r[c] for c in LINE_COLUMNS) for r in _stored(root, "statement_lines")]
+    want = set(old) | set(_CACHE[root]["lines"]) | set(_CACHE[root]["shares"])
+    got = Counter(tuple(r) for r in plans.merge_statement_lines(spark, root).collect())
+    assert got == Counter(want)
