@@ -261,7 +261,7 @@ def late_filings(filings: DataFrame) -> DataFrame:
     The first filing of each (company, period_end, doc_type) is its earliest
     submission, of any version (ties go to the lower doc_id), so a restatement
     is never counted late and a quarter whose first version is missing is still
-    judged.  ``days_late`` counts days from the deadline to the submission date.
+    assessed.  ``days_late`` counts days from the deadline to the submission date.
     One partially aggregated grouping; no window over the register.
     """
     firsts = (

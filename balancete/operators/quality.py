@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 10_000  # rank error at most 1/10,000 of the group size
 MILLIONS = r"(?i)\bmilh(õ|o)es\b"
 MAGNITUDE_STEP = 1000  # a unit mistake shifts an amount by a power of a thousand
 MAGNITUDE_TOLERANCE = 0.5  # accepted distance, in powers of ten, from an exact thousandfold shift
-MIN_SERIES = 3  # nonzero amounts a series needs before outliers are judged
+MIN_SERIES = 3  # nonzero amounts a series needs before outliers are assessed
 # Rank error of a series' median magnitude: 1% of the series.  A unit mistake moves an amount
 # three orders of magnitude, so a coarse median suffices, and each per-series summary stays small.
 MEDIAN_ACCURACY = 100

@@ -91,13 +91,13 @@ def test_late_filings_edges(spark):
     filings = spark.createDataFrame([
         row(1, "ALFA SA", mar, "V1", q, dt.datetime(2021, 5, 15, 23, 0)),   # day 45: on time
         row(2, "ALFA SA", mar, "V2", q, dt.datetime(2022, 1, 10, 9, 0)),    # restatement: never late
-        row(3, "BETA SA", mar, "V2", q, dt.datetime(2021, 5, 20, 9, 0)),    # first version missing: judged
+        row(3, "BETA SA", mar, "V2", q, dt.datetime(2021, 5, 20, 9, 0)),    # first version missing: assessed
         row(4, "BETA SA", dec, "V1", a, dt.datetime(2022, 4, 1, 9, 0)),     # a day past three months
         row(4, "BETA SA", dec, "V1", a, dt.datetime(2022, 4, 1, 9, 0)),     # repeated row
         row(5, "GAMA SA", dec, "V1", a, dt.datetime(2022, 3, 31, 9, 0)),    # last day: on time
         row(6, "GAMA SA", mar, "V1", "FORMULARIO CADASTRAL", dt.datetime(2023, 1, 1, 9, 0)),
-        row(7, "DELTA SA", mar, "V1", q, None),                             # no time: not judged
-        row(9, "DELTA SA", None, "V1", q, dt.datetime(2023, 1, 1, 9, 0)),   # no period: not judged
+        row(7, "DELTA SA", mar, "V1", q, None),                             # no time: not assessed
+        row(9, "DELTA SA", None, "V1", q, dt.datetime(2023, 1, 1, 9, 0)),   # no period: not assessed
         row(10, "EPSI SA", mar, "V1", q, dt.datetime(2021, 6, 1, 9, 0)),
         row(8, "EPSI SA", mar, "V2", q, dt.datetime(2021, 6, 1, 9, 0)),     # same time: lower id first
     ], FILINGS)
