@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions import reported_in_thousands
+from balancete.schemas import CONSOLIDATED, INDIVIDUAL
 
 DISTINCT_RSD = 0.01  # HLL++ relative standard deviation: 5% is five deviations
 QUANTILE_ACCURACY = 10_000  # rank error at most 1/10,000 of the group size
@@ -90,3 +91,83 @@ def magnitude_repair(lines: DataFrame) -> DataFrame:
         F.pow(F.lit(MAGNITUDE_STEP), detected).cast("bigint").alias("detected_divisor"),
         reason.alias("reason"),
     )
+
+
+# Statements every filing carries in each scope it reports: balance sheet (assets, then liabilities and
+# equity), income statement, cash flow statement (by the indirect or the direct method), value added.
+CORE_STATEMENTS = [
+    "Balanço Patrimonial Ativo", "Balanço Patrimonial Passivo", "Demonstração do Resultado",
+    "Demonstração do Fluxo de Caixa", "Demonstração de Valor Adicionado",
+]
+CASH_FLOW = "Demonstração do Fluxo de Caixa"
+SHARE_STATEMENT = "Ações"
+
+
+def _is_statement(name: str) -> F.Column:
+    statement = F.col("statement")
+    return statement.startswith(name) if name == CASH_FLOW else statement == F.lit(name)
+
+
+def statement_completeness(lines: DataFrame) -> DataFrame:
+    """Per loaded filing: which core statements and share counts it holds, and what is missing.
+
+    A filing is expected to hold the five core statements individually, the
+    five consolidated ones too once it reports any consolidated statement, and
+    its share counts.  ``missing`` lists absent parts as 'statement / scope' (or
+    'Ações'); ``complete`` is true when nothing is missing.  One grouping per
+    filing url, partially aggregated, so a large company is summed per task.
+    """
+    def has(cond: F.Column) -> F.Column:
+        return F.max(F.when(cond, F.lit(True)).otherwise(F.lit(False)))
+
+    parts = {
+        f"{name} / {scope}": has(_is_statement(name) & (F.col("scope") == F.lit(scope)))
+        for scope in (INDIVIDUAL, CONSOLIDATED) for name in CORE_STATEMENTS
+    }
+    flags = lines.groupBy("company", "period_end", "url").agg(
+        *[flag.alias(f"_p{i}") for i, flag in enumerate(parts.values())],
+        has(F.col("statement") == F.lit(SHARE_STATEMENT)).alias("_shares"),
+        has(F.col("scope") == F.lit(CONSOLIDATED)).alias("_consolidated"),
+    )
+    labels = list(parts)
+    needed = [
+        F.when(~F.col(f"_p{i}") & (F.lit(label.endswith(INDIVIDUAL)) | F.col("_consolidated")), F.lit(label))
+        for i, label in enumerate(labels)
+    ]
+    needed.append(F.when(~F.col("_shares"), F.lit(SHARE_STATEMENT)))
+    missing = F.filter(F.array(*needed), lambda x: x.isNotNull())
+    return flags.select(
+        "company", "period_end", "url", F.col("_consolidated").alias("has_consolidated"),
+        missing.alias("missing"), (F.size(missing) == 0).alias("complete"),
+    )
+
+
+def statement_completeness_sql() -> str:
+    checks = []
+    for scope in (INDIVIDUAL, CONSOLIDATED):
+        for name in CORE_STATEMENTS:
+            match = f"starts_with(statement, '{name}')" if name == CASH_FLOW else f"statement = '{name}'"
+            need = "TRUE" if scope == INDIVIDUAL else "cons"
+            checks.append((f"{name} / {scope}", f"bool_or({match} AND scope = '{scope}')", need))
+    flags = ",\n         ".join(f"{expr} AS p{i}" for i, (_, expr, _) in enumerate(checks))
+    items = ",\n    ".join(
+        f"CASE WHEN NOT p{i} AND {need} THEN '{label}' END" for i, (label, _, need) in enumerate(checks)
+    )
+    return f"""
+WITH f AS (
+  SELECT company, period_end, url,
+         {flags},
+         bool_or(statement = '{SHARE_STATEMENT}') AS shares,
+         bool_or(scope = '{CONSOLIDATED}') AS cons
+  FROM statement_lines GROUP BY company, period_end, url
+), m AS (
+  SELECT company, period_end, url, cons, list_filter([
+    {items},
+    CASE WHEN NOT shares THEN '{SHARE_STATEMENT}' END], lambda x: x IS NOT NULL) AS missing
+  FROM f
+)
+SELECT company, period_end, url, cons AS has_consolidated, missing, len(missing) = 0 AS complete FROM m
+"""
+
+
+STATEMENT_COMPLETENESS_SQL = statement_completeness_sql()

@@ -125,6 +125,13 @@ def approx_amount_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return run(_t(spark, root, "statement_lines"))
 
 
+def statement_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per loaded filing: the core statements and share counts it holds, and what is missing."""
+    from balancete.operators.quality import statement_completeness as run
+
+    return run(_t(spark, root, "statement_lines"))
+
+
 def magnitude_repair(spark: SparkSession, root: str) -> DataFrame:
     from balancete.operators.quality import magnitude_repair as run
 

@@ -8,8 +8,10 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from balancete.operators import quality as q
+from balancete.plans import fundamentals as plans
 from balancete.schemas import STATEMENT_LINES
 from balancete.sources import scan_table
+from tests.oracle import assert_same, duck
 
 
 def test_approx_distinct_accounts_within_five_percent(spark, mid_root):
@@ -56,3 +58,34 @@ def test_magnitude_repair(spark):
     assert got[("1", dt.date(2023, 1, 1))] == (1_600_000, "declared_unit")
     assert got[("1", dt.date(2023, 4, 1))] == (2_000_000, "declared_unit")
     assert got[("9", dt.date(2023, 4, 1))] == (5, None)
+
+
+def test_statement_completeness_matches_reference_sql(spark, mid_root):
+    assert_same(plans.statement_completeness(spark, mid_root), duck(mid_root), q.STATEMENT_COMPLETENESS_SQL)
+
+
+def test_statement_completeness_edges(spark):
+    ind, con = "DFs Individuais", "DFs Consolidadas"
+    core = ["Balanço Patrimonial Ativo", "Balanço Patrimonial Passivo", "Demonstração do Resultado",
+            "Demonstração do Fluxo de Caixa - Método Indireto", "Demonstração de Valor Adicionado"]
+
+    def lines(url, parts, shares=True):
+        rows = [("ALFA SA", dt.date(2020, 3, 31), "1", "x", 1, "UNIDADE", st, sc, url) for st, sc in parts]
+        if shares:
+            rows.append(("ALFA SA", dt.date(2020, 3, 31), "0.01.01", "Ações ON", 1, "MIL", "Ações", "Ações ON", url))
+        return rows
+
+    direct = [s.replace("Método Indireto", "Método Direto") for s in core]
+    data = (
+        lines("a", [(s, ind) for s in core])                                    # complete, individual only
+        + lines("b", [(s, ind) for s in direct])                                # direct-method cash flow counts
+        + lines("c", [(s, ind) for s in core] + [(core[0], con), (core[2], con)])
+        + lines("d", [(s, ind) for s in core[1:]], shares=False)
+    )
+    df = spark.createDataFrame(data, STATEMENT_LINES)
+    got = {r.url: (r.has_consolidated, list(r.missing), r.complete) for r in q.statement_completeness(df).collect()}
+    assert got["a"] == (False, [], True)
+    assert got["b"] == (False, [], True)
+    assert got["c"] == (True, [f"{core[1]} / {con}", f"Demonstração do Fluxo de Caixa / {con}",
+                               f"{core[4]} / {con}"], False)
+    assert got["d"] == (False, [f"{core[0]} / {ind}", "Ações"], False)
