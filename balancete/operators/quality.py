@@ -1,4 +1,4 @@
-"""Data-quality views of the line table: approximate profiles and unit (magnitude) repair.
+"""Data-quality views of the line table: approximate profiles, unit (magnitude) repair and completeness.
 
 All of them are single aggregations with map-side partial aggregation (HLL++
 sketches, quantile summaries), so a company holding a large share of the lines
