@@ -340,6 +340,26 @@ def extract_share_capital(pages: DataFrame, filings: DataFrame) -> DataFrame:
     return _tagged(share_lines(pages), filings)
 
 
+def unparsed_pages(pages: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Statement and capital pages that yield no line, with the reason.
+
+    A statement page (equity changes aside) whose table gives no parseable line
+    is 'no_lines'; a capital page without a usable share table is
+    'short_table'.  Statement pages are matched against ``candidates`` (the
+    parsed rows), so their HTML is not parsed again.
+    """
+    keys = ["url", "scope", "statement"]
+    parsed = _good_lines(candidates).select(*keys).distinct()
+    statements = without_equity_changes(statement_pages(pages)).select(*keys)
+    same = [statements[k].eqNullSafe(parsed[k]) for k in keys]
+    empty_statements = statements.join(parsed, same[0] & same[1] & same[2], "left_anti").select(
+        *keys, F.lit("statement").alias("kind"), F.lit("no_lines").alias("reason"))
+    shares = share_lines(pages).select("url").distinct()
+    empty_capital = capital_pages(pages).select(*keys).join(shares, "url", "left_anti").select(
+        *keys, F.lit("capital").alias("kind"), F.lit("short_table").alias("reason"))
+    return empty_statements.unionByName(empty_capital)
+
+
 def assemble_filing_lines(pages: DataFrame, filings: DataFrame) -> DataFrame:
     """All lines of every landed filing: share counts plus every statement but equity changes.
 
