@@ -74,15 +74,28 @@ def scan_with_fallback(spark: SparkSession, name: str, roots: Sequence[str]) ->
     return spark.createDataFrame([], TABLES[name])
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
+def _version(snapshot: str) -> int:
+    """The version number of a snapshot path or name ('v<20 digits>-<tag>'); 0 when it has none."""
+    tail = snapshot.rstrip("/").rsplit("/", 1)[-1]
+    digits = tail[1:21]
+    return int(digits) if tail.startswith("v") and digits.isdigit() else 0
+
+
+def write_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (),
+                after: str | None = None) -> str:
     """Replace a managed table with ``df`` by writing a new snapshot, then marking it complete.
 
     Readers keep seeing the previous snapshot until the marker exists, so the
     table is never empty or half written, and ``df`` may be derived from the
-    table itself.  Returns the snapshot path.
+    table itself.  The version is the clock time, raised above every snapshot
+    already in the table and above snapshot path ``after`` when given, so
+    versions only grow even when runs come from machines whose clocks differ.
+    Returns the snapshot path.
     """
     spark = df.sparkSession
-    snapshot = f"{root.rstrip('/')}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    floor = max([_version(d) for d in _list_dirs(spark, f"{root.rstrip('/')}/{name}")] + [_version(after or "")])
+    version = max(time.time_ns(), floor + 1)
+    snapshot = f"{root.rstrip('/')}/{name}/v{version:020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
