@@ -134,3 +134,23 @@ def test_html_table_cells(spark):
                                    (URL.format(12), "statement", "S", "T", "<p>no table</p>")], RAW_PAGES)
     got = sorted((r.row_pos, r.cell_pos, r.text) for r in P.extract_html_table(pages).collect())
     assert got == [(0, 0, "a"), (0, 1, "b c"), (1, 0, "d"), (1, 1, "e")]
+
+
+def test_unparsed_pages(spark):
+    good = [("1", "Ativo Total", "1.000")]
+    bad_only = [("1", "Ativo Total", "1.000,5")]
+    pages = spark.createDataFrame([
+        _statement_page(20, "DFs Individuais", "Balanço Patrimonial Ativo", "Reais Mil", good),
+        _statement_page(20, "DFs Consolidadas", "Balanço Patrimonial Ativo", "Reais Mil", bad_only),
+        (URL.format(20), "statement", "DFs Individuais", "Demonstração do Resultado",
+         "<html><body><p>Erro ao carregar a demonstração.</p></body></html>"),
+        _statement_page(20, "DFs Individuais", "Demonstração das Mutações do Patrimônio Líquido", "Reais Mil", []),
+        _capital_page(20, ["", "1", "2", "3", "", "4", "5", "6"]),
+        _capital_page(21, ["", "1", "2"]),
+    ], RAW_PAGES)
+    got = sorted(tuple(r) for r in P.unparsed_pages(pages, P.statement_line_candidates(pages)).collect())
+    assert got == [
+        (URL.format(20), "DFs Consolidadas", "Balanço Patrimonial Ativo", "statement", "no_lines"),
+        (URL.format(20), "DFs Individuais", "Demonstração do Resultado", "statement", "no_lines"),
+        (URL.format(21), None, None, "capital", "short_table"),
+    ]
