@@ -5,17 +5,20 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from balancete.operators import quality as q
 from balancete.plans import fundamentals as plans
 from balancete.schemas import STATEMENT_LINES
 from balancete.sources import scan_table
+from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
 
-def test_approx_distinct_accounts_within_five_percent(spark, mid_root):
-    lines = scan_table(spark, mid_root, "statement_lines")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_accounts_within_five_percent(spark, scale):
+    lines = scan_table(spark, data_root(scale), "statement_lines")
     exact = {r.company: r.n for r in lines.groupBy("company").agg(F.count_distinct("account").alias("n")).collect()}
     got = {r.company: r.n_accounts for r in q.approx_distinct_accounts(lines).collect()}
     assert set(got) == set(r.company for r in lines.select("company").distinct().collect())
@@ -23,8 +26,9 @@ def test_approx_distinct_accounts_within_five_percent(spark, mid_root):
         assert abs(n - exact.get(company, 0)) <= 0.05 * exact.get(company, 0), company
 
 
-def test_quartiles_within_one_percent_of_rank(spark, mid_root):
-    lines = scan_table(spark, mid_root, "statement_lines")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quartiles_within_one_percent_of_rank(spark, scale):
+    lines = scan_table(spark, data_root(scale), "statement_lines")
     pdf = lines.select("statement", "scope", "amount").toPandas()
     got = {(r.statement, r.scope): (r.q1, r.median, r.q3) for r in q.approx_amount_quartiles(lines).collect()}
     for (statement, scope), group in pdf.groupby(["statement", "scope"], dropna=False):
