@@ -73,6 +73,8 @@ def write_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    if shards * buckets <= 1_000_000:  # one short row each; beyond that Spark chooses the join
+        starts = F.broadcast(starts)
     return written.join(starts, ["shard", "bucket"]).select(
         *[F.col(f).alias(n) for n, f in zip(names, fields, strict=True)], "shard",
         (F.col("start") + F.col("place")).alias("slot"))
