@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.llm.embeddings import link_vectors
 from balancete.llm.fingerprints import fingerprint_edits
+from balancete.llm.jaccard import ngram_jaccard_join
+from balancete.llm.mixing import mix_sources
+from balancete.llm.quality import score_quality
 from balancete.llm.sharding import shard_of, write_shards
 from balancete.llm.substrings import remove_repeated_passages
+from balancete.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,3 +43,32 @@ def training_shards(spark: SparkSession, root: str, shards: int = 16, seed: int
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot",
         shard_of("doc_id", shards + 1, seed).alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of each document, learned from labels outside the held-out third of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scored = score_quality(_table(spark, root, "documents"), _table(spark, root, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of each document, and whether it counts as toxic."""
+    return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document, repeats counted."""
+    mixed = mix_sources(_table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies and number of links of each document (five-word sequences, similarity 0.8)."""
+    return ngram_jaccard_join(_table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of each vector (cosine 0.9), and whether deduplication keeps it."""
+    linked = link_vectors(_table(spark, root, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))

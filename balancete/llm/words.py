@@ -14,6 +14,8 @@ import numpy as np
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_MARK = np.zeros(256, dtype=bool)
+_MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 SLICE_BYTES = 1 << 20
 
 
@@ -66,13 +68,22 @@ class Words:
         return run_hashes(self.hash, first, first + n), first
 
 
-def find_words(texts: Sequence[str | None]) -> Words:
-    """All words of ``texts``; a null text has none."""
+def find_words(texts: Sequence[str | None], split_marks: bool = False) -> Words:
+    """All words of ``texts``; a null text has none.
+
+    With ``split_marks``, runs of ASCII punctuation are words of their own.
+    """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join([*encoded, b""]), dtype=np.uint8)
     inside = np.concatenate(([False], ~_SPACE[data], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    start, end = edges[0::2], edges[1::2]
+    if split_marks:
+        kind = np.concatenate(([0], np.where(_MARK[data], 2, ~_SPACE[data]), [0]))
+        edges = np.flatnonzero(kind[1:] != kind[:-1])
+        start, end = edges[:-1], edges[1:]
+        start, end = start[kind[start + 1] > 0], end[kind[start + 1] > 0]
+    else:
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        start, end = edges[0::2], edges[1::2]
     text_end = np.cumsum([len(e) + 1 for e in encoded])
     return Words(run_hashes(data, start, end), np.searchsorted(text_end, start, side="right"), start, end, data,
                  len(encoded))
