@@ -28,6 +28,7 @@ from balancete.llm.words import find_words, slices
 
 _FANOUT_BITS = 12
 _FANOUT = 1 << _FANOUT_BITS
+_BLOCKS = 4  # blocks of documents for each group of suffixes, in which repeats travel back
 _OPEN = -1  # a prefix whose size is not known yet
 
 
@@ -101,13 +102,19 @@ def choose_prefixes(texts: DataFrame, window: int, group_size: int) -> tuple[np.
     return trie, max(1, groups)
 
 
-def _by_document(path: np.ndarray, doc: np.ndarray, group: int | np.ndarray) -> pd.DataFrame:
-    """One row for each document with its repeated paths."""
-    order = np.lexsort((path, doc))
-    path, doc = path[order], doc[order]
-    at = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, dtype=np.int64)
-    return pd.DataFrame({"part": group, "doc": doc[at], "paths": [p.tobytes() for p in np.split(path, at[1:])][: len(at)],
-                         "docs": None})
+def _split(path: np.ndarray, doc: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, pd.DataFrame]:
+    """One row of packed suffixes for each value of ``key``, and those values."""
+    order = np.argsort(key, kind="stable")
+    path, doc, key = path[order], doc[order], key[order]
+    at = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else np.zeros(0, dtype=np.int64)
+    rows = [(_pack(p), _pack(d)) for p, d in zip(np.split(path, at[1:]), np.split(doc, at[1:]), strict=True)]
+    return key[at], pd.DataFrame(rows[: len(at)], columns=["paths", "docs"])
+
+
+def _joined(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The paths and documents of packed rows."""
+    return (np.concatenate([_unpack(x, np.uint64) for x in rows["paths"]]),
+            np.concatenate([_unpack(x, np.int64) for x in rows["docs"]]))
 
 
 def _settle(path: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +127,8 @@ def _settle(path: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suffixes(batches: Iterator[pd.DataFrame], trie: np.ndarray, groups: int, window: int,
-              block: int) -> Iterator[pd.DataFrame]:
-    """Blocks of suffixes for each group, and the repeats that a block settles by itself."""
+              block_size: int) -> Iterator[pd.DataFrame]:
+    """Packed suffixes for each group, and the repeats that this task can settle, by block of documents."""
     held: list[tuple[np.ndarray, ...]] = []
 
     def flush() -> Iterator[pd.DataFrame]:
@@ -129,16 +136,11 @@ def _suffixes(batches: Iterator[pd.DataFrame], trie: np.ndarray, groups: int, wi
         held.clear()
         order, repeated = _settle(path, doc)
         path, doc, group = path[order], doc[order], group[order]
-        settled = _by_document(path[repeated], doc[repeated], 0)
-        settled["part"] = settled["doc"] % groups
-        yield settled
+        block, rows = _split(path[repeated], doc[repeated], doc[repeated] % (_BLOCKS * groups))
+        yield rows.assign(part=block % groups, block=block)
         first = ~repeated & np.concatenate(([True], path[1:] != path[:-1]))
-        path, doc, group = path[first], doc[first], group[first]
-        order = np.argsort(group, kind="stable")
-        path, doc, group = path[order], doc[order], group[order]
-        at = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        yield pd.DataFrame({"part": group[at], "doc": None, "paths": [_pack(x) for x in np.split(path, at[1:])],
-                            "docs": [_pack(x) for x in np.split(doc, at[1:])]})
+        group, rows = _split(path[first], doc[first], group[first])
+        yield rows.assign(part=group, block=-1)
 
     for batch in batches:
         for part in slices(batch["text"].tolist()):
@@ -147,23 +149,31 @@ def _suffixes(batches: Iterator[pd.DataFrame], trie: np.ndarray, groups: int, wi
             if len(path):
                 _, group = _place(trie, words.hash, first, window)
                 held.append((path, batch["id"].iloc[part].to_numpy(np.int64)[words.text[first]], group))
-            if sum(len(x[0]) for x in held) >= block:
+            if sum(len(x[0]) for x in held) >= block_size:
                 yield from flush()
     if held:
         yield from flush()
 
 
-def _repeats(group: pd.DataFrame) -> pd.DataFrame:
-    """Documents below the deep nodes of one subtree, but for the smallest of each node."""
-    settled = group[group["docs"].isna()]
-    blocks = group[group["docs"].notna()]
-    if len(blocks):
-        path = np.concatenate([_unpack(x, np.uint64) for x in blocks["paths"]])
-        doc = np.concatenate([_unpack(x, np.int64) for x in blocks["docs"]])
+def _repeats(rows: pd.DataFrame, groups: int) -> pd.DataFrame:
+    """Documents below the deep nodes of one subtree, but for the smallest of each node, by block."""
+    settled, suffixes = rows[rows["block"] >= 0], rows[rows["block"] < 0]
+    if len(suffixes):
+        path, doc = _joined(suffixes)
         order, repeated = _settle(path, doc)
-        found = _by_document(path[order][repeated], doc[order][repeated], 0)
-        settled = pd.concat([settled[["doc", "paths"]], found[["doc", "paths"]]])
-    return settled[["doc", "paths"]].astype({"doc": "int64"})
+        path, doc = path[order][repeated], doc[order][repeated]
+        block, found = _split(path, doc, doc % (_BLOCKS * groups))
+        settled = pd.concat([settled, found.assign(block=block)])
+    return settled[["block", "paths", "docs"]]
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a block, with all its repeated paths."""
+    path, doc = _joined(rows)
+    order = np.argsort(doc, kind="stable")
+    path, doc = path[order], doc[order]
+    at = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
+    return pd.DataFrame({"doc": doc[at], "repeats": [p.tobytes() for p in np.split(path, at[1:])]})
 
 
 def _cut(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
@@ -176,9 +186,9 @@ def _cut(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]
             for i, repeats in enumerate(batch["repeats"].iloc[part]):
                 kept = (texts[part.start + i] or "").encode("utf-8").split()
                 n = len(kept)
-                if repeats is not None and len(repeats):
+                if repeats is not None:
                     mine = slice(starts[i], starts[i + 1])
-                    hit = first[mine][np.isin(path[mine], np.frombuffer(b"".join(repeats), dtype=np.uint64))] - bounds[i]
+                    hit = first[mine][np.isin(path[mine], np.frombuffer(repeats, dtype=np.uint64))] - bounds[i]
                     cover = np.cumsum(np.bincount(hit, minlength=n + 1) - np.bincount(hit + window, minlength=n + 1)[: n + 1])
                     kept = [w for w, c in zip(kept, cover, strict=False) if not c]
                 out.append((n, n - len(kept), b" ".join(kept).decode("utf-8")))
@@ -201,10 +211,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = texts.where(F.col("id").isNotNull())
     trie, groups = choose_prefixes(known, window, group_size)
-    suffixes = known.mapInPandas(partial(_suffixes, trie=trie, groups=groups, window=window, block=group_size),
-                                 "part long, doc long, paths binary, docs binary")
-    repeats = (suffixes.groupBy("part").applyInPandas(_repeats, "doc long, paths binary")
-               .groupBy("doc").agg(F.collect_list("paths").alias("repeats")))
+    suffixes = known.mapInPandas(
+        partial(_suffixes, trie=trie, groups=groups, window=window, block_size=group_size),
+        "paths binary, docs binary, part long, block long")
+    repeats = (suffixes.groupBy("part").applyInPandas(partial(_repeats, groups=groups),
+                                                      "block long, paths binary, docs binary")
+               .groupBy("block").applyInPandas(_by_document, "doc long, repeats binary"))
     return (texts.join(repeats, F.col("id") == F.col("doc"), "left").select("id", "text", "repeats")
             .mapInPandas(partial(_cut, window=window), "id long, n_words long, n_removed long, kept string")
             .withColumnRenamed("id", id_col))
