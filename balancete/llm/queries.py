@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from balancete.llm.embeddings import link_vectors
 from balancete.llm.fingerprints import fingerprint_edits
 from balancete.llm.jaccard import ngram_jaccard_join
+from balancete.llm.lines import repeated_lines
 from balancete.llm.mixing import mix_sources
+from balancete.llm.pieces import encode_documents
 from balancete.llm.quality import score_quality
 from balancete.llm.sharding import shard_of, write_shards
 from balancete.llm.substrings import remove_repeated_passages
@@ -72,3 +74,13 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and component of each vector (cosine 0.9), and whether deduplication keeps it."""
     linked = link_vectors(_table(spark, root, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that repeat a line of their group, exactly or nearly, and the occurrence that stays."""
+    return repeated_lines(_table(spark, root, "documents")).drop("doc")
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of each document, and whether they decode to its text."""
+    return encode_documents(_table(spark, root, "documents"), verify=True)
