@@ -72,9 +72,9 @@ def reported_in_thousands(unit: Column) -> Column:
 
 
 def scale_units(amount: Column, unit: Column) -> tuple[Column, Column]:
-    """(amount, unit) scaled to units when reported in thousands, else unchanged."""
+    """(amount, unit) scaled to units when reported in thousands, else unchanged; null when it gets too large."""
     thousands = F.coalesce(reported_in_thousands(unit), F.lit(False))
     return (
-        F.when(thousands, amount * F.lit(1000)).otherwise(amount),
+        F.when(thousands, F.try_multiply(amount, F.lit(1000))).otherwise(amount),
         F.when(thousands, F.lit("UNIDADE")).otherwise(unit),
     )

@@ -26,13 +26,15 @@ _SINGLE_LETTER_FOLDS = {
 
 
 def _latin_fold_table() -> tuple[str, str]:
-    """Accented Latin letters (Latin-1 Supplement to Latin Extended-B) and their base letter.
+    """Accented Latin letters (Latin-1 Supplement to Latin Extended Additional) and their base letter.
 
     Built by rule from the Unicode decomposition: a letter whose decomposition
     starts with an ASCII letter followed only by combining marks folds to it.
+    Combining marks stored apart from their letter stand last, without a
+    counterpart, so that ``translate`` deletes them.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         decomposed = unicodedata.normalize("NFKD", ch)
         base, marks = decomposed[:1], decomposed[1:]
@@ -42,6 +44,7 @@ def _latin_fold_table() -> tuple[str, str]:
     for ch, base in _SINGLE_LETTER_FOLDS.items():
         src.append(ch)
         dst.append(base)
+    src += [chr(code) for code in range(0x0300, 0x0370)]
     return "".join(src), "".join(dst)
 
 

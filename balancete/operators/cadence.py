@@ -81,7 +81,7 @@ def forecast_id_range(filings: DataFrame, as_of: dt.date | None = None) -> DataF
     mark = high_water_mark(filings)
     stats = daily_filing_stats(filings)
     days = F.datediff(_as_of(as_of), F.col("last_date")) + 1
-    ahead = F.floor(F.col("mean_per_day") * days * F.lit(SAFETY_FACTOR)).cast("bigint")
+    ahead = (F.col("mean_per_day") * days * F.lit(SAFETY_FACTOR)).cast("bigint")  # toward zero
     return mark.crossJoin(stats).select(
         F.col("next_id").alias("start_id"),
         (F.col("next_id") + F.coalesce(ahead, F.lit(FIRST_RUN_IDS))).cast("bigint").alias("end_id"),
@@ -92,7 +92,7 @@ def forecast_id_range_sql(as_of: dt.date = DEFAULT_AS_OF) -> str:
     return f"""
 WITH m AS ({HIGH_WATER_MARK_SQL}), s AS ({DAILY_FILING_STATS_SQL})
 SELECT next_id AS start_id,
-       CAST(next_id + coalesce(CAST(floor(mean_per_day * (date_diff('day', last_date, DATE '{as_of}') + 1) * {SAFETY_FACTOR}) AS BIGINT), {FIRST_RUN_IDS}) AS BIGINT) AS end_id
+       CAST(next_id + coalesce(CAST(trunc(mean_per_day * (date_diff('day', last_date, DATE '{as_of}') + 1) * {SAFETY_FACTOR}) AS BIGINT), {FIRST_RUN_IDS}) AS BIGINT) AS end_id
 FROM m, s
 """
 

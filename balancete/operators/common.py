@@ -56,7 +56,9 @@ def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "
 
     Rows are range-partitioned and sorted within partitions, numbered locally,
     and shifted by the row counts of the preceding partitions (one small row
-    per partition, broadcast).
+    per partition, broadcast).  The numbered rows are checkpointed first, so
+    that counts and rows come from the same partitions; the session needs a
+    checkpoint folder.
     """
     order = [F.col(o) if isinstance(o, str) else o for o in order]
     ranked = (
@@ -65,6 +67,7 @@ def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "
         .withColumn("_row_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_row_id", _LOCAL_BITS))
         .withColumn("_local", F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint()
     )
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -106,8 +106,7 @@ def attach_price_asof(rows: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def market_value(rows: DataFrame) -> DataFrame:
-    """Add ``market_value`` (close times common shares only; preferred shares are left out,
-    as the dashboard always did) and ``roe_pct``."""
+    """Add ``market_value`` (close times common shares only; preferred shares are left out) and ``roe_pct``."""
     return rows.withColumns({
         "market_value": F.col("adj_close") * F.col("common_shares").cast("double"),
         "roe_pct": F.col("roe") * F.lit(100.0),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from balancete.operators.common import broadcast_if_small
+from balancete.functions.text import normalize_names
+from balancete.operators.common import broadcast_if_small, with_position
 
 
 def _plan(df, capsys) -> str:
@@ -26,3 +27,20 @@ def test_broadcast_only_within_rows_and_bytes(spark, capsys):
         assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, max_rows=100), "k"), capsys)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_positions_are_exact_on_many_rows(spark):
+    rows = spark.range(400_000).select((F.xxhash64("id") % 1_000_000).alias("k"), F.repeat(F.lit("wide"), 20).alias("text"))
+    for merge in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+        placed = with_position(rows, ["k"])
+        got = placed.agg(F.count("pos"), F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()
+        assert tuple(got) == (400_000, 400_000, 1, 400_000)
+        a, b = placed.alias("a"), placed.alias("b")
+        assert a.join(b, F.col("a.pos") + 1 == F.col("b.pos")).where("a.k > b.k").count() == 0
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_letters_with_separate_or_rare_accents_fold(spark):
+    row = spark.createDataFrame([("ẽ ễ Açúcar",)], "name string").select(normalize_names(F.col("name"))).first()
+    assert row[0] == "E E ACUCAR"
