@@ -1,14 +1,18 @@
 """Remove lines that repeat another line, exactly or nearly, with DataFrame operations only.
 
 Lines are compared by their words in lower case, without punctuation.  Each gets
-a SimHash, cut into four blocks.  Signatures that differ in at most two bits
+two SimHashes of its different words, cut into four blocks each.  (Repeats would
+give common words so much weight that unrelated lines get like signatures.)  Signatures that differ in at most two bits
 agree in two whole blocks, so lines meet on every pair of blocks.  Lines that
-meet are compared by edit distance.  Groups of linked lines keep their first
-occurrence.
+meet are compared by edit distance, unless their lengths alone rule it out.
+Groups of linked lines keep their first occurrence.
 
 Where many lines meet, each is compared with one of them first.  Only those
 that are unlike it are compared with all the others, which finds the same
 groups without trying all pairs.
+
+Most lines meet no other.  A table of marks, whose size is fixed, lets scans
+leave out most of those before a shuffle; the exact join that follows decides.
 """
 
 from __future__ import annotations
@@ -21,7 +25,10 @@ from pyspark.sql import functions as F
 from balancete.llm.groups import connected_components
 from balancete.llm.storage import stored
 
-_BITS, _BLOCKS = 60, 4
+_SIGNATURES, _BITS, _BLOCKS = 2, 60, 4
+_BLOCK_PAIRS = list(combinations(range(_BLOCKS), 2))
+_BLOCK_BITS = _BITS // _BLOCKS
+_MARKS = 1 << 24  # in numbers of 64 bits: at most 262,144 rows
 
 
 def _majority_bits(hashes: Column, words: Column, width: int) -> Column:
@@ -40,25 +47,99 @@ def _majority_bits(hashes: Column, words: Column, width: int) -> Column:
     return bits
 
 
+def _signature(hashes: Column) -> Column:
+    """SimHash, with counters that are wide enough for the number of words."""
+    n = F.size(hashes)
+    return (F.when(n < 32, _majority_bits(hashes, n, 6)).when(n < 512, _majority_bits(hashes, n, 10))
+            .otherwise(_majority_bits(hashes, n, 30)))
+
+
+def _marks(df: DataFrame, key: Column) -> DataFrame:
+    """One bit for each possible cell of a hashed ``key``, set where ``df`` has it."""
+    cell = F.xxhash64(key).bitwiseAND(F.lit(_MARKS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), cell.bitwiseAND(F.lit(63)).cast("int"))
+    return df.groupBy(F.shiftright(cell, 6).alias("_cells")).agg(F.bit_or(bit).alias("_set"))
+
+
+def _marked(df: DataFrame, key: Column, marks: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is marked: all that have a marked key, and a few others."""
+    cell = F.xxhash64(key).bitwiseAND(F.lit(_MARKS - 1))
+    met = df.join(F.broadcast(marks), F.shiftright(cell, 6) == F.col("_cells"))
+    return met.where(F.getbit("_set", cell.bitwiseAND(F.lit(63)).cast("int")) == 1).select(*df.columns)
+
+
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every line that has words: its document, place and words."""
-    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-    return lines.select("id", "doc", "line", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line that has words: its document and place, and its text as it stands."""
+    lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "raw"))
+    return lines.where(F.col("raw").rlike(r"[\p{L}\p{N}]"))
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose edit distance is small for their length."""
-    longer = F.greatest(F.length("x"), F.length("y"))
-    return (
-        pairs.join(texts.select(F.col("same").alias("a"), F.col("text").alias("x")), "a")
-        .join(texts.select(F.col("same").alias("b"), F.col("text").alias("y")), "b")
-        .withColumn("most", F.floor(longer * (1 - similarity) + 1e-9).cast("int"))
-        .where((F.abs(F.length("x") - F.length("y")) <= F.col("most")) & F.expr("levenshtein(x, y, most) >= 0"))
-        .select("a", "b"))
+def _edits(x: Column, y: Column, similarity: float) -> Column:
+    """Most edits between alike lines of lengths ``x`` and ``y``."""
+    return F.floor(F.greatest(x, y) * (1 - similarity) + 1e-9).cast("int")
+
+
+def _close(x: Column, y: Column, similarity: float) -> Column:
+    """Whether lines of lengths ``x`` and ``y`` can be alike."""
+    return F.abs(x - y) <= _edits(x, y, similarity)
+
+
+def _alike(x: Column, y: Column, similarity: float) -> Column:
+    """Whether the edit distance of two texts is small for their length.
+
+    The time rises with the limit, so a low limit is tried first: most alike lines differ in a word or two.
+    """
+    most = _edits(F.length(x), F.length(y), similarity)
+    within = lambda limit: F.call_function("levenshtein", x, y, limit) >= 0
+    return _close(F.length(x), F.length(y), similarity) & (within(F.least(most, F.lit(20))) | within(most))
+
+
+def _block_keys(bits: Column) -> Column:
+    """A key for each pair of blocks of each signature; the number of the pair stands above the two blocks."""
+    keys = []
+    for at in range(_SIGNATURES):
+        block = [F.shiftrightunsigned(bits[at], _BLOCK_BITS * k).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)) for k in range(_BLOCKS)]
+        keys += [F.lit((len(_BLOCK_PAIRS) * at + t) << (2 * _BLOCK_BITS)) + F.shiftleft(block[i], _BLOCK_BITS) + block[j]
+                 for t, (i, j) in enumerate(_BLOCK_PAIRS)]
+    return F.array(*keys)
+
+
+def _first_shared_pair(x: Column, y: Column) -> Column:
+    """Number of the first pair of blocks on which two lines agree, so that they are compared in one place."""
+    mask = [((1 << _BLOCK_BITS) - 1) << (_BLOCK_BITS * k) for k in range(_BLOCKS)]
+    return F.coalesce(*[F.when(x[at].bitwiseXOR(y[at]).bitwiseAND(F.lit(mask[i] | mask[j])) == 0, F.lit(len(_BLOCK_PAIRS) * at + t))
+                        for at in range(_SIGNATURES) for t, (i, j) in enumerate(_BLOCK_PAIRS)])
+
+
+def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of alike lines that connect every group."""
+    keys = distinct.select("same", "n", F.explode(_block_keys(F.col("bits"))).alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+    keys = stored(_marked(keys, F.col("key"), _marks(shared, F.col("key"))), "block-keys")
+    x, y = keys.alias("x"), keys.alias("y")
+    met = stored(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.same") != F.col("y.same"))
+                        & _close(F.col("x.n"), F.col("y.n"), similarity), "left_semi").select("key", "same"), "meetings")
+
+    near = stored(met.select("same").distinct().join(distinct, "same").select("same", "bits", "first.doc", "first.line"), "near-lines")
+    place = F.struct("doc", "line")
+    texts = (_marked(_lines(docs, id_col, text_col).drop("id"), place, _marks(near, place)).join(near, ["doc", "line"])
+             .dropDuplicates(["doc", "line"]).select("same", "bits", F.array_join(_words(F.col("raw")), " ").alias("text")))
+    heads = met.groupBy("key").agg(F.min("same").alias("head"))
+    members = stored(met.join(heads, "key").join(texts, "same"), "members")
+    first = members.where("same = head").select("key", F.col("text").alias("head_text"))
+    members = stored(members.where("same <> head").join(first, "key")
+                     .withColumn("linked", _alike(F.col("text"), F.col("head_text"), similarity)).drop("head_text"), "compared")
+    a, b = members.where("not linked").alias("a"), members.alias("b")
+    others = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.same") != F.col("b.same"))
+                    & (F.col("b.linked") | (F.col("a.same") > F.col("b.same")))
+                    & (_first_shared_pair(F.col("a.bits"), F.col("b.bits")) == F.shiftright("a.key", 2 * _BLOCK_BITS))
+                    & _alike(F.col("a.text"), F.col("b.text"), similarity))
+    return (members.where("linked").select(F.col("same").alias("a"), F.col("head").alias("b"))
+            .union(others.select("a.same", "b.same")))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -70,29 +151,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     letters or digits always stay.  Rows equal in id and text count as one
     document; a null id comes before all others.
     """
-    found = stored(_occurrences(docs, id_col, text_col).select(
-        "id", "doc", "line", F.xxhash64("words").alias("same"), F.size("words").alias("n"),
-        F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-        .select("id", "doc", "line", "same", F.when(F.col("n") < 512, _majority_bits(F.col("hashes"), F.col("n"), 10))
-                .otherwise(_majority_bits(F.col("hashes"), F.col("n"), 30)).alias("bits")), "lines")
+    words = _lines(docs, id_col, text_col).select("id", "doc", "line", _words(F.col("raw")).alias("words"))
+    found = stored(words.select(
+        "id", "doc", "line", F.xxhash64("words").alias("same"), F.length(F.array_join("words", " ")).alias("n"),
+        F.transform(F.array_distinct("words"), lambda w: F.xxhash64(w)).alias("hashes"))
+        .withColumn("other_hashes", F.transform("hashes", lambda h: F.xxhash64(h)))
+        .select("id", "doc", "line", "same", "n", F.array(_signature(F.col("hashes")), _signature(F.col("other_hashes"))).alias("bits")), "lines")
     place = F.struct("id", "doc", "line")
-    distinct = stored(found.groupBy("same").agg(F.min("bits").alias("bits"), F.min(place).alias("first")), "distinct-lines")
-    size = _BITS // _BLOCKS
-    block = [F.shiftrightunsigned("bits", size * k).bitwiseAND(F.lit((1 << size) - 1)) for k in range(_BLOCKS)]
-    keys = F.array(*[F.shiftleft(F.lit(t).cast("long"), 2 * size) + F.shiftleft(block[i], size) + block[j]
-                     for t, (i, j) in enumerate(combinations(range(_BLOCKS), 2))])
-    met = distinct.select("same", F.explode(keys).alias("key"))
-    heads = met.groupBy("key").agg(F.min("same").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    met = stored(met.join(heads, "key"), "meetings")
-    near = met.select("same").distinct().join(distinct.select("same", "first.*"), "same")
-    texts = stored(_occurrences(docs, id_col, text_col).select("doc", "line", F.array_join("words", " ").alias("text"))
-                   .join(near.select("same", "doc", "line"), ["doc", "line"]).select("same", "text").dropDuplicates(["same"]), "line-texts")
-    to_head = met.where("same <> head").select(F.col("same").alias("a"), F.col("head").alias("b")).distinct()
-    linked = stored(_alike(to_head, texts, similarity), "links")
-    apart = met.where("same <> head").join(linked.select(F.col("a").alias("same"), F.col("b").alias("head")), ["same", "head"], "left_anti")
-    others = (apart.select("key", F.col("same").alias("a")).join(met.select("key", "head", F.col("same").alias("b")), "key")
-              .where("a <> b and b <> head").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    groups = connected_components(linked.union(_alike(others, texts, similarity))).withColumnRenamed("id", "same")
+    distinct = stored(found.groupBy("same").agg(F.min("bits").alias("bits"), F.min("n").alias("n"), F.min(place).alias("first")), "distinct-lines")
+    groups = connected_components(_links(docs, distinct, id_col, text_col, similarity)).withColumnRenamed("id", "same")
     group = F.coalesce("component", "same").alias("group")
     kept = (distinct.join(groups, "same", "left").groupBy(group).agg(F.min("first").alias("kept")))
     stays = distinct.join(groups, "same", "left").select("same", group).join(kept, "group").select("same", "kept")
