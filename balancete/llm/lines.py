@@ -91,11 +91,12 @@ def _close(x: Column, y: Column, similarity: float) -> Column:
 def _alike(x: Column, y: Column, similarity: float) -> Column:
     """Whether the edit distance of two texts is small for their length.
 
-    The time rises with the limit, so a low limit is tried first: most alike lines differ in a word or two.
+    The time rises with the limit, so low limits are tried first: most alike lines differ in few words.
     """
     most = _edits(F.length(x), F.length(y), similarity)
     within = lambda limit: F.call_function("levenshtein", x, y, limit) >= 0
-    return _close(F.length(x), F.length(y), similarity) & (within(F.least(most, F.lit(20))) | within(most))
+    return _close(F.length(x), F.length(y), similarity) & (within(F.least(most, F.lit(20))) | within(F.floor(most / 16).cast("int"))
+                                                             | within(F.floor(most / 4).cast("int")) | within(most))
 
 
 def _block_keys(bits: Column) -> Column:
