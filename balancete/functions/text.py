@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from functools import reduce
+from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,10 +73,8 @@ LISTING_TIERS = [
     ("DRN", "BDR Não Patrocinado"),
 ]
 
-_NAMED_ENTITIES = [
-    ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-    ("&ordm;", "º"), ("&ordf;", "ª"),
-]
+# Characters of the named references; the ampersand is decoded last, on its own.
+_NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items() if name != "amp"} | {"apos": "'"}
 
 
 def fold_letters(c: Column) -> Column:
@@ -123,7 +122,7 @@ def expand_listing_tier(c: Column) -> Column:
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references: the common named ones and numeric ones.
+    """Decode HTML character references: named ones and numeric ones; unknown names stay.
 
     Text without an ampersand is returned as it is, without running the decoders.
     """
@@ -131,9 +130,13 @@ def decode_entities(c: Column) -> Column:
 
 
 def _decode_references(c: Column) -> Column:
-    out = c
-    for entity, char in _NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
+    characters = F.create_map(*[F.lit(part) for item in _NAMED_ENTITIES.items() for part in item])
+    named = F.regexp_extract_all(c, F.lit(r"&([A-Za-z]+[0-9]*);"), 1)
+    out = F.aggregate(
+        F.array_distinct(named), c,
+        lambda acc, n: F.replace(acc, F.concat(F.lit("&"), n, F.lit(";")),
+                                 F.coalesce(F.try_element_at(characters, n), F.concat(F.lit("&"), n, F.lit(";")))),
+    )
     decimal = F.regexp_extract_all(out, F.lit(r"&#([0-9]{1,7});"), 1)
     out = F.aggregate(
         F.array_distinct(decimal), out,

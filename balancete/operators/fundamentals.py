@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.functions import expand_listing_tier, normalize_names, strip_legal_status
 from balancete.operators.common import broadcast_if_small
 from balancete.operators.versions import CURRENT_LINES_SQL, current_lines
 from balancete.schemas import CONSOLIDATED, INDIVIDUAL, KEY
@@ -278,6 +279,24 @@ def company_snapshot(priced: DataFrame) -> DataFrame:
     ).select("company", "first_period", "last_period", *[F.col(f"_latest.{f}").alias(f) for f in SNAPSHOT_FIELDS])
 
 
+def company_profile(companies: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Every registered company with its register details and, where it has any, its latest figures.
+
+    Names match when they are equal after cleaning and without legal-status
+    phrases.  Of several snapshot companies with one such name, the one with the
+    latest period counts, then the first in order.
+    """
+    figures = F.struct(*snapshot.columns)
+    latest_first = F.struct(-F.unix_date("last_period"), "company")
+    by_name = (snapshot.groupBy(strip_legal_status(F.col("company")).alias("_name"))
+               .agg(F.min_by(figures, latest_first).alias("_figures")))
+    register = companies.select(
+        "regulator_code", "company_name", "trading_name", "activity",
+        expand_listing_tier(F.col("listing_tier")).alias("listing_tier"), "tax_id", "site", "registrar",
+        strip_legal_status(normalize_names(F.col("company_name"))).alias("_name"))
+    return register.join(by_name, "_name", "left").select(*register.drop("_name").columns, "_figures.*")
+
+
 def placed_in_hierarchy(snapshot: DataFrame, companies: DataFrame, taxonomy: DataFrame,
                         figures: list[str]) -> DataFrame:
     """Distinct (sector, subsector, segment, company, *figures) of snapshot companies found in the hierarchy.
@@ -286,8 +305,6 @@ def placed_in_hierarchy(snapshot: DataFrame, companies: DataFrame, taxonomy: Dat
     on trading names; the register and the hierarchy are one row per company,
     broadcast when their checked size allows.  Unmatched companies drop out.
     """
-    from balancete.functions import normalize_names
-
     register = companies.select(normalize_names(F.col("company_name")).alias("company"), "trading_name")
     return (
         snapshot.select("company", *figures)

@@ -75,6 +75,11 @@ def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return ops.company_snapshot(_priced(spark, root))
 
 
+def company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Register details of every company beside its latest figures."""
+    return ops.company_profile(_t(spark, root, "companies"), company_snapshot(spark, root))
+
+
 def company_history(spark: SparkSession, root: str, company: str = ops.HOT_COMPANY) -> DataFrame:
     """Wide rows of one company; the company filter reaches the Parquet scan."""
     lines = _t(spark, root, "statement_lines").where(F.col("company") == F.lit(company))

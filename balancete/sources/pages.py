@@ -46,9 +46,16 @@ CAPITAL_MIN_ROWS, CAPITAL_MIN_COLS = 8, 2
 
 # ---------------------------------------------------------------- text helpers
 
+_PARTING_TAG = r"(?i)</?(?:br|hr|p|div|h[1-6]|ul|ol|li|dl|dt|dd|table|thead|tbody|tfoot|tr|td|th|section|article|pre)\b[^>]*>"
+
+
 def element_text(inner: Column) -> Column:
-    """Visible text of an HTML fragment: tags removed, entities decoded, spaces collapsed."""
-    return collapse_spaces(decode_entities(F.regexp_replace(inner, r"<[^>]*>", " ")))
+    """Visible text of an HTML fragment: tags removed, entities decoded, spaces collapsed.
+
+    Line breaks and block elements part words; inline elements such as ``<b>`` do not.
+    """
+    parted = F.regexp_replace(inner, _PARTING_TAG, " ")
+    return collapse_spaces(decode_entities(F.regexp_replace(parted, r"<[^>]*>", "")))
 
 
 def _by_id_pattern(tag: str, element_id: str) -> str:

@@ -64,12 +64,13 @@ def scan_with_fallback(spark: SparkSession, name: str, roots: Sequence[str]) ->
     """The table at the first root where its path exists, else zero rows with its declared columns.
 
     Only a missing path falls through to the next root; a path that exists but
-    cannot be read raises.
+    cannot be read, or holds no Parquet file, raises.
     """
     for root in roots:
         if path_exists(spark, table_path(root, name)):
             df = scan_table(spark, root, name)
-            df.schema  # resolve now so an unreadable path fails here, not later
+            if not df.inputFiles():
+                raise ValueError(f"no Parquet file in {table_path(root, name)}")
             return df
     return spark.createDataFrame([], TABLES[name])
 

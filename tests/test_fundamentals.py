@@ -174,3 +174,18 @@ def test_price_drawdown_edges(spark):
     got = {r.company: tuple(r)[1:] for r in f.price_drawdown(prices).collect()}
     assert got["ALFA SA"] == (d(2020, 1, 3), 10.0, d(2020, 1, 6), 5.0, -0.5)
     assert got["BETA SA"] == (d(2020, 1, 1), 1.0, d(2020, 1, 1), 1.0, 0.0)
+
+
+def test_company_profile_matches_cleaned_names(spark):
+    d = dt.date
+    companies = spark.createDataFrame([
+        (1, "Açúcar União S.A.", "UNIAO", "Sugar", "NM", None, "x.example", "Bank"),
+        (2, "Sem Números S/A", "SEM", None, "", "1", None, "Bank"),
+    ], "regulator_code long, company_name string, trading_name string, activity string, listing_tier string, "
+       "tax_id string, site string, registrar string")
+    snapshot = spark.createDataFrame([
+        ("ACUCAR UNIAO SA", d(2019, 3, 31), 5), ("ACUCAR UNIAO SA EM RECUPERACAO JUDICIAL", d(2020, 3, 31), 7),
+    ], "company string, last_period date, total_assets long")
+    got = {r.regulator_code: r for r in f.company_profile(companies, snapshot).collect()}
+    assert (got[1].total_assets, got[1].site, got[1].tax_id) == (7, "x.example", None)
+    assert got[2].company is None and got[2].total_assets is None and len(got) == 2

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from balancete.schemas import FILINGS, RAW_PAGES
 from balancete.sources import pages as P
 
@@ -154,3 +156,9 @@ def test_unparsed_pages(spark):
         (URL.format(20), "DFs Individuais", "Demonstração do Resultado", "statement", "no_lines"),
         (URL.format(21), None, None, "capital", "short_table"),
     ]
+
+
+def test_text_of_inline_tags_and_named_entities(spark):
+    rows = [("<b>1</b>.234", "1.234"), ("A&ccedil;&uacute;car<br>S.A.", "Açúcar S.A."), ("a &amp;lt; &unknown; &frac12;", "a &lt; &unknown; ½")]
+    df = spark.createDataFrame(rows, "html string, expected string")
+    assert [r.text for r in df.select(P.element_text(F.col("html")).alias("text")).collect()] == [e for _, e in rows]
