@@ -127,19 +127,23 @@ def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, sim
 
     near = stored(met.select("same").distinct().join(distinct, "same").select("same", "bits", "first.doc", "first.line"), "near-lines")
     place = F.struct("doc", "line")
-    texts = (_marked(_lines(docs, id_col, text_col).drop("id"), place, _marks(near, place)).join(near, ["doc", "line"])
-             .dropDuplicates(["doc", "line"]).select("same", "bits", F.array_join(_words(F.col("raw")), " ").alias("text")))
+    texts = stored(_marked(_lines(docs, id_col, text_col).drop("id"), place, _marks(near, place)).join(near, ["doc", "line"])
+                   .dropDuplicates(["doc", "line"]).select("same", "bits", F.array_join(_words(F.col("raw")), " ").alias("text")), "texts")
     heads = met.groupBy("key").agg(F.min("same").alias("head"))
-    members = stored(met.join(heads, "key").join(texts, "same"), "members")
-    first = members.where("same = head").select("key", F.col("text").alias("head_text"))
-    members = stored(members.where("same <> head").join(first, "key")
-                     .withColumn("linked", _alike(F.col("text"), F.col("head_text"), similarity)).drop("head_text"), "compared")
-    a, b = members.where("not linked").alias("a"), members.alias("b")
+    members = stored(met.join(heads, "key").where("same <> head"), "members")
+    # two lines can meet on many keys, and are compared once
+    head_texts = texts.select(F.col("same").alias("head"), F.col("text").alias("head_text"))
+    compared = stored(members.select("same", "head").distinct().join(texts, "same").join(head_texts, "head").select(
+        "same", "head", _alike(F.col("text"), F.col("head_text"), similarity).alias("linked")), "compared")
+    judged = stored(members.join(compared, ["same", "head"]), "judged")
+    unlike = judged.where("not linked").select("key").distinct()
+    rest = judged.join(unlike, "key", "left_semi").join(texts, "same")
+    a, b = rest.where("not linked").alias("a"), rest.alias("b")
     others = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.same") != F.col("b.same"))
                     & (F.col("b.linked") | (F.col("a.same") > F.col("b.same")))
                     & (_first_shared_pair(F.col("a.bits"), F.col("b.bits")) == F.shiftright("a.key", 2 * _BLOCK_BITS))
                     & _alike(F.col("a.text"), F.col("b.text"), similarity))
-    return (members.where("linked").select(F.col("same").alias("a"), F.col("head").alias("b"))
+    return (compared.where("linked").select(F.col("same").alias("a"), F.col("head").alias("b"))
             .union(others.select("a.same", "b.same")))
 
 
