@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from balancete.operators.common import id_positions, max_consecutive_gap, next_value
+from balancete.operators.common import id_positions, max_consecutive_gap, next_position
 from balancete.operators.versions import financial_filings
 
 DEFAULT_AS_OF = dt.date(2026, 1, 5)
@@ -171,7 +171,7 @@ def miss_run_cutoff(probe_log: DataFrame, filings: DataFrame, start: int | None
     anchors = ranked.where(F.col("found")).select("pos").unionByName(
         ranked.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("pos"))
     )
-    runs = next_value(anchors, "pos", "next_pos").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(params))
+    runs = next_position(anchors, "pos", "next_pos").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(params))
     run_length = F.coalesce(F.col("next_pos"), F.col("_total") + 1) - F.col("pos") - 1
     cutoff_pos = (
         runs.where((run_length >= F.col("max_gap")) & (F.col("last_date") > F.col("limit_date")))

@@ -15,7 +15,9 @@ from pyspark.sql import types as T
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
+QUANTILE_ACCURACY = 10_000  # edges of id buckets are off by at most 1/10,000 of the ids
+
+_LOCAL_BITS = 33 # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
 def _row_bytes(df: DataFrame) -> Column:
@@ -88,16 +90,29 @@ def ranked_output(df: DataFrame, order: Sequence[str], columns: Sequence[str], p
     return with_position(df, order, pos_col).select(pos_col, *columns)
 
 
-def id_buckets(ids: DataFrame, id_col: str, target_buckets: int = 4096) -> DataFrame:
-    """Add ``_bucket``: contiguous id ranges sized so there are at most ~``target_buckets`` of them.
+def id_buckets(ids: DataFrame, id_col: str, target_buckets: int = 1024) -> DataFrame:
+    """Add ``_bucket``: contiguous id ranges that hold about equally many of the distinct ids in ``ids``.
 
-    The width comes from the id range, so each bucket is a bounded slice of ids
-    and the table of per-bucket extremes stays small however large the ids get.
+    The edges are approximate quantiles, read once (fewer than ``target_buckets``
+    numbers), so a few far-off ids cannot gather all others in one range.
     """
-    bounds = ids.agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
+    shares = [i / target_buckets for i in range(1, target_buckets)]
+    edges = sorted(set(ids.agg(F.percentile_approx(id_col, shares, QUANTILE_ACCURACY)).first()[0] or []))
+    if not edges:
+        return ids.withColumn("_bucket", F.lit(0))
+    # binary search for the number of edges below the id
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(edges).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(F.lit(edges), at + step - 1) < F.col(id_col), at + step).otherwise(at))
+    return ids.withColumn("_bucket", below)
+
+
+def position_buckets(positions: DataFrame, col: str, target_buckets: int = 4096) -> DataFrame:
+    """Add ``_bucket``: ranges of equal width, for positions, of which each range holds at most its width."""
+    bounds = positions.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
     width = F.greatest(F.lit(1).cast("bigint"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(target_buckets)))
-    return ids.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.floor((F.col(id_col) - F.col("_lo")) / width).cast("bigint")
+    return positions.crossJoin(F.broadcast(bounds)).withColumn(
+        "_bucket", F.floor((F.col(col) - F.col("_lo")) / width).cast("bigint")
     ).drop("_lo", "_hi")
 
 
@@ -139,9 +154,9 @@ def id_positions(ids: DataFrame, id_col: str, pos_col: str = "pos") -> DataFrame
     )
 
 
-def next_value(values: DataFrame, col: str, next_col: str = "next") -> DataFrame:
-    """Add the next larger distinct value of ``col`` (null for the largest), bucket by bucket."""
-    bucketed = id_buckets(values.select(col).distinct(), col)
+def next_position(positions: DataFrame, col: str, next_col: str = "next") -> DataFrame:
+    """Add the next larger distinct position in ``col`` (null for the largest), bucket by bucket."""
+    bucketed = position_buckets(positions.select(col).distinct(), col)
     inner = bucketed.withColumn(next_col, F.lead(col).over(Window.partitionBy("_bucket").orderBy(col)))
     edges = bucketed.groupBy("_bucket").agg(F.min(col).alias("_lo"))
     following = edges.select("_bucket", F.lead("_lo").over(Window.orderBy("_bucket")).alias("_next_lo"))

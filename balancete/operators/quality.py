@@ -56,11 +56,12 @@ def magnitude_repair(lines: DataFrame) -> DataFrame:
     Step 2 compares each amount with the median magnitude of its series
     (company, scope, statement, account over all periods and versions); an
     amount about a thousand (or a million) times off the median is scaled back
-    by that power of a thousand.  Series with fewer than three nonzero amounts
-    are left alone.
+    by that power of a thousand: ``detected_factor``, with ``direction`` 'down'
+    (divided) or 'up' (multiplied), 1 and null elsewhere.  Series with fewer than
+    three nonzero amounts are left alone.  A result beyond 64 bits is null.
     """
     base = lines.withColumn("_declared", declared_factor(F.col("unit")))
-    base = base.withColumn("_in_units", F.col("amount") * F.col("_declared"))
+    base = base.withColumn("_in_units", F.try_multiply("amount", "_declared"))
     series = ["company", "scope", "statement", "account"]
     magnitude = F.log10(F.abs(F.col("_in_units")).cast("double"))
     medians = (
@@ -75,9 +76,11 @@ def magnitude_repair(lines: DataFrame) -> DataFrame:
     near = F.abs(shift * F.lit(step_log) - steps * F.lit(step_log)) <= F.lit(MAGNITUDE_TOLERANCE)
     outlier = (F.col("_n") >= MIN_SERIES) & (F.col("_in_units") != 0) & (steps != 0) & near
     detected = F.when(outlier, steps).otherwise(F.lit(0))
+    factor = F.pow(F.lit(MAGNITUDE_STEP), F.abs(detected)).cast("bigint")
+    exact = "decimal(20,0)"  # holds every 64-bit integer, which a double does not
     repaired = (
-        F.when(detected > 0, F.col("_in_units") / F.pow(F.lit(MAGNITUDE_STEP), detected))
-        .when(detected < 0, F.col("_in_units") * F.pow(F.lit(MAGNITUDE_STEP), -detected))
+        F.when(detected > 0, F.round(F.col("_in_units").cast(exact) / factor.cast(exact)).cast("bigint"))
+        .when(detected < 0, F.try_multiply(F.col("_in_units"), factor))
         .otherwise(F.col("_in_units"))
     )
     reason = (
@@ -86,9 +89,10 @@ def magnitude_repair(lines: DataFrame) -> DataFrame:
     )
     return joined.select(
         "company", "period_end", "account", "description", "amount", "unit", "statement", "scope", "url",
-        F.round(repaired).cast("bigint").alias("repaired_amount"),
+        repaired.alias("repaired_amount"),
         F.col("_declared").alias("declared_factor"),
-        F.pow(F.lit(MAGNITUDE_STEP), detected).cast("bigint").alias("detected_divisor"),
+        factor.alias("detected_factor"),
+        F.when(detected > 0, F.lit("down")).when(detected < 0, F.lit("up")).alias("direction"),
         reason.alias("reason"),
     )
 

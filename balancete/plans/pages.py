@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import reshape as rs
 from balancete.sources import pages as P
-from balancete.sources import materialize, read_table, scan_table, shared_dir, write_table
+from balancete.sources import materialize, scan_table, work_dir, write_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -19,10 +19,9 @@ def _filings(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_listing_cards(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Ticker table from listing pages, written as a new snapshot of ``tickers``."""
-    out_root = out_root or shared_dir(spark, "tables")
+    out_root = out_root or work_dir(spark, root, "tables")
     cards = P.extract_listing_cards(_pages(spark, root))
-    write_table(cards, out_root, "tickers")
-    return read_table(spark, out_root, "tickers")
+    return materialize(cards, out_root, "tickers")
 
 
 def extract_filing_headers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def extract_filing_headers(spark: SparkSession, root: str, out_root: str | None
     Pages are parsed once into a snapshot of parsed rows; the rejects table and
     the result are both read from it.
     """
-    out_root = out_root or shared_dir(spark, "tables")
+    out_root = out_root or work_dir(spark, root, "tables")
     parsed = materialize(P.header_rows(_pages(spark, root)), out_root, "parsed_headers")
     write_table(P.header_rejects(parsed), out_root, "header_rejects")
     return P.accepted_headers(parsed)
@@ -87,7 +86,7 @@ def extract_share_capital(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_statement_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Statement lines of every landed page; unparseable lines are written to a quarantine table."""
-    out_root = out_root or shared_dir(spark, "tables")
+    out_root = out_root or work_dir(spark, root, "tables")
     parsed = materialize(P.statement_line_candidates(_pages(spark, root)), out_root, "parsed_statement_lines")
     write_table(P.line_rejects(parsed), out_root, "line_rejects")
     return P.parsed_statement_lines(parsed, _filings(spark, root))

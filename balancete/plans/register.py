@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from balancete.operators import companies as co
 from balancete.operators import hierarchy as hi
 from balancete.operators import reshape as rs
-from balancete.sources import read_table, scan_table, shared_dir, write_table
+from balancete.sources import materialize, scan_table, work_dir
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,10 +74,9 @@ def resolve_filing_companies(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_companies(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Upsert tickers into the company register and write the result as a new snapshot."""
-    out_root = out_root or shared_dir(spark, "tables")
+    out_root = out_root or work_dir(spark, root, "tables")
     merged = co.merge_companies(_t(spark, root, "companies"), _t(spark, root, "tickers"))
-    write_table(merged, out_root, "company_tickers")
-    return read_table(spark, out_root, "company_tickers", schema=merged.schema)
+    return materialize(merged, out_root, "company_tickers")
 
 
 # stored tables as they are

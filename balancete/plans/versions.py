@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from balancete.operators import versions as ops
 from balancete.operators.common import ranked_output
@@ -30,8 +31,10 @@ def sort_company_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_work_batch(spark: SparkSession, root: str, n: int = 501) -> DataFrame:
-    """The first ``n`` pending filings in company, period order."""
-    return sort_company_period(spark, root).where(f"pos <= {int(n)}")
+    """The first ``n`` pending filings in company, period order; only those are gathered and numbered."""
+    first = ops.pending_filings(_filings(spark, root), _lines(spark, root)).orderBy(*KEY).limit(int(n))
+    position = F.row_number().over(Window.orderBy(*KEY)).cast("bigint")
+    return first.select(position.alias("pos"), *KEY, "url")
 
 
 def current_lines(spark: SparkSession, root: str) -> DataFrame:

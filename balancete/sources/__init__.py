@@ -8,10 +8,11 @@ from balancete.sources.tables import (
     scan_with_fallback,
     shared_dir,
     table_path,
+    work_dir,
     write_table,
 )
 
 __all__ = [
     "materialize", "mirror_table", "read_table", "scan_table", "scan_with_fallback", "shared_dir",
-    "table_path", "write_table",
+    "table_path", "work_dir", "write_table",
 ]

@@ -9,6 +9,7 @@ a failed write.  Roots are any Hadoop filesystem URI (local, HDFS, object stores
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -51,6 +52,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def work_dir(spark: SparkSession, root: str, job: str) -> str:
+    """Shared work folder of ``job`` for the tables under ``root``; each root has its own."""
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return shared_dir(spark, "balancete", job, key)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -60,21 +67,40 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
-def scan_with_fallback(spark: SparkSession, name: str, roots: Sequence[str]) -> DataFrame:
-    """The table at the first root where its path exists, else zero rows with its declared columns.
+def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table at ``root`` in either layout, or None where it has neither.
 
-    Only a missing path falls through to the next root; a path that exists but
-    cannot be read, or holds no Parquet file, raises.
+    Jobs write snapshots, so the newest complete one comes before a landed
+    table.  A landed path that cannot be read, or holds no Parquet file, raises.
     """
+    if latest_snapshot(spark, root, name):
+        return read_table(spark, root, name)
+    if not path_exists(spark, table_path(root, name)):
+        return None
+    df = scan_table(spark, root, name)
+    if not df.inputFiles():
+        raise ValueError(f"no Parquet file in {table_path(root, name)}")
+    return df
+
+
+def scan_with_fallback(spark: SparkSession, name: str, roots: Sequence[str]) -> DataFrame:
+    """The table at the first root that has it, else zero rows with its declared columns."""
     for root in roots:
-        if path_exists(spark, table_path(root, name)):
-            df = scan_table(spark, root, name)
-            if not df.inputFiles():
-                raise ValueError(f"no Parquet file in {table_path(root, name)}")
+        df = find_table(spark, root, name)
+        if df is not None:
             return df
     return spark.createDataFrame([], TABLES[name])
 
 
+def file_version(spark: SparkSession, root: str, name: str) -> str:
+    """Time and length of a landed table stored as one file; empty for a folder, which grows by new files."""
+    fs, jpath = _fs(spark, table_path(root, name))
+    if not fs.exists(jpath) or fs.getFileStatus(jpath).isDirectory():
+        return ""
+    status = fs.getFileStatus(jpath)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def _version(snapshot: str) -> int:
     """The version number of a snapshot path or name ('v<20 digits>-<tag>'); 0 when it has none."""
     tail = snapshot.rstrip("/").rsplit("/", 1)[-1]
@@ -149,10 +175,13 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
 
 
 def mirror_table(spark: SparkSession, name: str, source_root: str, target_root: str) -> DataFrame:
-    """Copy a landed table to another root as a managed snapshot and return the copy.
+    """Copy a table to another root as a managed snapshot and return the copy.
 
-    The copy holds exactly the source rows, repeats included, with the same
-    columns and types; the source is not touched.
+    The source may have either layout, so a copy can be mirrored back.  The copy
+    holds exactly the source rows, repeats included, with the same columns and
+    types; the source is not touched.
     """
-    write_table(scan_table(spark, source_root, name), target_root, name)
-    return read_table(spark, target_root, name)
+    source = find_table(spark, source_root, name)
+    if source is None:
+        raise FileNotFoundError(f"no table {name} under {source_root}")
+    return materialize(source, target_root, name)

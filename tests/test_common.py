@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from balancete.functions.text import normalize_names
-from balancete.operators.common import broadcast_if_small, with_position
+from balancete.operators.common import broadcast_if_small, id_buckets, max_consecutive_gap, with_position
 
 
 def _plan(df, capsys) -> str:
@@ -44,3 +44,12 @@ def test_positions_are_exact_on_many_rows(spark):
 def test_letters_with_separate_or_rare_accents_fold(spark):
     row = spark.createDataFrame([("ẽ ễ Açúcar",)], "name string").select(normalize_names(F.col("name"))).first()
     assert row[0] == "E E ACUCAR"
+
+
+def test_one_far_id_leaves_buckets_even(spark):
+    ids = spark.range(200_000).where("id <> 77 and id <> 78").union(spark.createDataFrame([(10**15,)], "id long"))
+    largest = id_buckets(ids, "id", 100).groupBy("_bucket").count().agg(F.max("count")).first()[0]
+    assert largest < 4 * 2_000
+    assert max_consecutive_gap(ids, "id").first()[0] == 10**15 - 199_999
+    assert max_consecutive_gap(ids.where("id < 200000"), "id").first()[0] == 3
+    assert max_consecutive_gap(ids.where("id is null"), "id").first()[0] is None

@@ -64,6 +64,17 @@ def test_magnitude_repair(spark):
     assert got[("9", dt.date(2023, 4, 1))] == (5, None)
 
 
+def test_magnitude_repair_keeps_exact_amounts(spark):
+    days = [dt.date(2020, 3, d) for d in range(1, 7)]
+    amounts = [9_007_199_254_740_993, 9_007_199_254_740_995, 9_007_199_254_740_997, 9_007_199_254_741, None]
+    rows = [_line(d, a) for d, a in zip(days, amounts)] + [_line(days[5], 9 * 10**18, account="2", unit="Reais Mil")]
+    got = {r.period_end: r for r in q.magnitude_repair(spark.createDataFrame(rows, STATEMENT_LINES)).collect()}
+    assert [got[d].repaired_amount for d in days[:3]] == amounts[:3]
+    assert (got[days[0]].detected_factor, got[days[0]].direction) == (1, None)
+    assert (got[days[3]].repaired_amount, got[days[3]].detected_factor, got[days[3]].direction) == (9_007_199_254_741_000, 1000, "up")
+    assert got[days[4]].repaired_amount is None and got[days[5]].repaired_amount is None
+
+
 def test_statement_completeness_matches_reference_sql(spark, mid_root):
     assert_same(plans.statement_completeness(spark, mid_root), duck(mid_root), q.STATEMENT_COMPLETENESS_SQL)
 
