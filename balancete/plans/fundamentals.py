@@ -71,6 +71,12 @@ def price_returns(spark: SparkSession, root: str) -> DataFrame:
     return ops.price_returns(_priced(spark, root))
 
 
+def snapshot_of(lines: DataFrame, filings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Latest figures of each company from given tables, such as refreshed ones."""
+    wide = ops.derived_indicators(ops.pivot_fundamentals(lines, filings))
+    return ops.company_snapshot(ops.attach_price_asof(wide, prices))
+
+
 def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return ops.company_snapshot(_priced(spark, root))
 

@@ -143,3 +143,9 @@ def test_restatement_lag_edges(spark):
     assert (alfa.n_versions, alfa.first_doc_id, alfa.latest_doc_id, alfa.lag_days) == (3, 1, 7, 365)
     assert alfa.latest_reason == "Reapresentação espontânea"
     assert (got["GAMA SA"].n_versions, got["GAMA SA"].lag_days) == (2, None)
+
+
+def test_work_list_positions_match_reference_sql(spark, mid_root):
+    con = duck(mid_root)
+    assert_same(plans.sort_company_period(spark, mid_root), con, v.SORT_COMPANY_PERIOD_SQL)
+    assert_same(plans.next_work_batch(spark, mid_root), con, v.NEXT_WORK_BATCH_SQL)
