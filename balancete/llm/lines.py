@@ -1,15 +1,17 @@
 """Remove lines that repeat another line, exactly or nearly, with DataFrame operations only.
 
-Lines are compared by their words in lower case, without punctuation.  Each gets
-two SimHashes of its different words, cut into four blocks each.  (Repeats would
-give common words so much weight that unrelated lines get like signatures.)  Signatures that differ in at most two bits
-agree in two whole blocks, so lines meet on every pair of blocks.  Lines that
-meet are compared by edit distance, unless their lengths alone rule it out.
-Groups of linked lines keep their first occurrence.
+Lines are compared by their words in lower case, without punctuation.  Lines meet
+when they share a passage: some letters in a row, from the start of a word.  Edits
+that change a fifth of a line leave such passages whole unless they are spread
+evenly over it.  Passages are longer in longer lines, which have more of them and
+would meet by chance more often.  Of many passages, those with the smallest hashes
+count, so that alike lines choose the same ones.  Lines that meet are compared by
+edit distance, unless their lengths alone rule it out.  Groups of linked lines keep
+their first occurrence.
 
 Where many lines meet, each is compared with one of them first.  Only those
 that are unlike it are compared with all the others, which finds the same
-groups without trying all pairs.
+groups without trying all pairs.  Lines linked to the same one are not compared.
 
 Most lines meet no other.  A table of marks, whose size is fixed, lets scans
 leave out most of those before a shuffle; the exact join that follows decides.
@@ -17,41 +19,33 @@ leave out most of those before a shuffle; the exact join that follows decides.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.groups import connected_components
 from balancete.llm.storage import stored
 
-_SIGNATURES, _BITS, _BLOCKS = 2, 60, 4
-_BLOCK_PAIRS = list(combinations(range(_BLOCKS), 2))
-_BLOCK_BITS = _BITS // _BLOCKS
+# For lines of fewer letters than the first number: letters of a passage, and most passages of a line.
+_PASSAGES = [(25, 6, 32), (40, 8, 32), (100, 10, 32), (250, 12, 32), (500, 14, 16), (None, 20, 16)]
+# Scripts without spaces between words: a passage can start at each letter.
+_STARTS = r"(?<![^ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 _MARKS = 1 << 24  # in numbers of 64 bits: at most 262,144 rows
 
 
-def _majority_bits(hashes: Column, words: Column, width: int) -> Column:
-    """For each of 60 bits, whether most word hashes have it.
+def _passages(text: Column, similarity: float) -> Column:
+    """Hashes of the passages on which a line meets others.
 
-    Counters of ``width`` bits stand side by side in one number, so each pass
-    over the words counts several bits; a count above half sets its top bit.
+    An alike line can be longer and have longer passages, so a line just below a limit has those too.
     """
-    ones = sum(1 << at for at in range(0, _BITS, width))
-    half = (F.lit((1 << (width - 1)) - 1) - F.floor(words / 2)).cast("long") * F.lit(ones)
-    bits = F.lit(0).cast("long")
-    for k in range(width):
-        total = F.aggregate(hashes, F.lit(0).cast("long"), lambda sum_, h: sum_ + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(ones)))
-        top = (total + half).bitwiseAND(F.lit(ones << (width - 1)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(top, width - 1 - k))
-    return bits
-
-
-def _signature(hashes: Column) -> Column:
-    """SimHash, with counters that are wide enough for the number of words."""
-    n = F.size(hashes)
-    return (F.when(n < 32, _majority_bits(hashes, n, 6)).when(n < 512, _majority_bits(hashes, n, 10))
-            .otherwise(_majority_bits(hashes, n, 30)))
+    n, shortest = F.length(text), 0
+    chosen = []
+    for limit, letters, most in _PASSAGES:
+        found = F.regexp_extract_all(text, F.lit(f"{_STARTS}(?=(.{{{letters}}}))"), F.lit(1))
+        hashes = F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))), 1, most)
+        here = n >= int(shortest * similarity)
+        chosen.append(F.when(here & (n < limit) if limit else here, hashes).otherwise(F.array().cast("array<bigint>")))
+        shortest = limit
+    return F.concat(*chosen)
 
 
 def _marks(df: DataFrame, key: Column) -> DataFrame:
@@ -99,36 +93,20 @@ def _alike(x: Column, y: Column, similarity: float) -> Column:
                                                              | within(F.floor(most / 4).cast("int")) | within(most))
 
 
-def _block_keys(bits: Column) -> Column:
-    """A key for each pair of blocks of each signature; the number of the pair stands above the two blocks."""
-    keys = []
-    for at in range(_SIGNATURES):
-        block = [F.shiftrightunsigned(bits[at], _BLOCK_BITS * k).bitwiseAND(F.lit((1 << _BLOCK_BITS) - 1)) for k in range(_BLOCKS)]
-        keys += [F.lit((len(_BLOCK_PAIRS) * at + t) << (2 * _BLOCK_BITS)) + F.shiftleft(block[i], _BLOCK_BITS) + block[j]
-                 for t, (i, j) in enumerate(_BLOCK_PAIRS)]
-    return F.array(*keys)
-
-
-def _first_shared_pair(x: Column, y: Column) -> Column:
-    """Number of the first pair of blocks on which two lines agree, so that they are compared in one place."""
-    mask = [((1 << _BLOCK_BITS) - 1) << (_BLOCK_BITS * k) for k in range(_BLOCKS)]
-    return F.coalesce(*[F.when(x[at].bitwiseXOR(y[at]).bitwiseAND(F.lit(mask[i] | mask[j])) == 0, F.lit(len(_BLOCK_PAIRS) * at + t))
-                        for at in range(_SIGNATURES) for t, (i, j) in enumerate(_BLOCK_PAIRS)])
-
-
 def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of alike lines that connect every group."""
-    keys = distinct.select("same", "n", F.explode(_block_keys(F.col("bits"))).alias("key"))
+    keys = distinct.select("same", "n", F.explode("passages").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    keys = stored(_marked(keys, F.col("key"), _marks(shared, F.col("key"))), "block-keys")
+    keys = stored(_marked(keys, F.col("key"), _marks(shared, F.col("key"))), "passages")
     x, y = keys.alias("x"), keys.alias("y")
     met = stored(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.same") != F.col("y.same"))
                         & _close(F.col("x.n"), F.col("y.n"), similarity), "left_semi").select("key", "same"), "meetings")
 
-    near = stored(met.select("same").distinct().join(distinct, "same").select("same", "bits", "first.doc", "first.line"), "near-lines")
+    near = stored(met.groupBy("same").agg(F.collect_set("key").alias("keys")).join(distinct, "same")
+                  .select("same", "keys", "first.doc", "first.line"), "near-lines")
     place = F.struct("doc", "line")
     texts = stored(_marked(_lines(docs, id_col, text_col).drop("id"), place, _marks(near, place)).join(near, ["doc", "line"])
-                   .dropDuplicates(["doc", "line"]).select("same", "bits", F.array_join(_words(F.col("raw")), " ").alias("text")), "texts")
+                   .dropDuplicates(["doc", "line"]).select("same", "keys", F.array_join(_words(F.col("raw")), " ").alias("text")), "texts")
     heads = met.groupBy("key").agg(F.min("same").alias("head"))
     members = stored(met.join(heads, "key").where("same <> head"), "members")
     # two lines can meet on many keys, and are compared once
@@ -137,11 +115,14 @@ def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, sim
         "same", "head", _alike(F.col("text"), F.col("head_text"), similarity).alias("linked")), "compared")
     judged = stored(members.join(compared, ["same", "head"]), "judged")
     unlike = judged.where("not linked").select("key").distinct()
-    rest = judged.join(unlike, "key", "left_semi").join(texts, "same")
+    roots = compared.where("linked").groupBy("same").agg(F.min("head").alias("root"))
+    rest = (judged.join(unlike, "key", "left_semi").join(texts, "same").join(roots, "same", "left")
+            .withColumn("root", F.coalesce("root", "same")))
     a, b = rest.where("not linked").alias("a"), rest.alias("b")
     others = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.same") != F.col("b.same"))
                     & (F.col("b.linked") | (F.col("a.same") > F.col("b.same")))
-                    & (_first_shared_pair(F.col("a.bits"), F.col("b.bits")) == F.shiftright("a.key", 2 * _BLOCK_BITS))
+                    & (F.col("a.root") != F.col("b.root")) & _close(F.length("a.text"), F.length("b.text"), similarity)
+                    & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key"))
                     & _alike(F.col("a.text"), F.col("b.text"), similarity))
     return (compared.where("linked").select(F.col("same").alias("a"), F.col("head").alias("b"))
             .union(others.select("a.same", "b.same")))
@@ -157,13 +138,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document; a null id comes before all others.
     """
     words = _lines(docs, id_col, text_col).select("id", "doc", "line", _words(F.col("raw")).alias("words"))
-    found = stored(words.select(
-        "id", "doc", "line", F.xxhash64("words").alias("same"), F.length(F.array_join("words", " ")).alias("n"),
-        F.transform(F.array_distinct("words"), lambda w: F.xxhash64(w)).alias("hashes"))
-        .withColumn("other_hashes", F.transform("hashes", lambda h: F.xxhash64(h)))
-        .select("id", "doc", "line", "same", "n", F.array(_signature(F.col("hashes")), _signature(F.col("other_hashes"))).alias("bits")), "lines")
+    found = stored(words.select("id", "doc", "line", F.xxhash64("words").alias("same"), F.array_join("words", " ").alias("text"))
+                   .select("id", "doc", "line", "same", F.length("text").alias("n"), _passages(F.col("text"), similarity).alias("passages")), "lines")
     place = F.struct("id", "doc", "line")
-    distinct = stored(found.groupBy("same").agg(F.min("bits").alias("bits"), F.min("n").alias("n"), F.min(place).alias("first")), "distinct-lines")
+    distinct = stored(found.groupBy("same").agg(F.any_value("passages").alias("passages"), F.min("n").alias("n"), F.min(place).alias("first")), "distinct-lines")
     groups = connected_components(_links(docs, distinct, id_col, text_col, similarity)).withColumnRenamed("id", "same")
     group = F.coalesce("component", "same").alias("group")
     kept = (distinct.join(groups, "same", "left").groupBy(group).agg(F.min("first").alias("kept")))

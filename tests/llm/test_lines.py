@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from balancete.llm.lines import drop_repeated_lines, repeated_lines
 
 
@@ -31,3 +33,25 @@ def test_repeats_and_near_repeats_go(spark):
 
 def test_no_rows(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_alike_lines_of_ordinary_length_against_brute_force(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnoprstu") for _ in range(rng.randrange(2, 10))) for _ in range(2000)]
+    lines = []
+    for n in [*range(8, 41)] * 6:
+        words = rng.choices(vocabulary, k=n)
+        swapped = [*words]
+        for i in rng.sample(range(n), max(1, n // 6)):
+            swapped[i] = rng.choice(vocabulary)
+        # made-up typing errors in one of ten letters
+        mistyped = "".join(rng.choice(["", "x", c + "x"]) if c != " " and rng.random() < 0.1 else c for c in " ".join(words))
+        lines += [" ".join(words), " ".join(swapped), mistyped]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(8)
+    x, y = docs.alias("x"), docs.alias("y")
+    edits = F.levenshtein("x.text", "y.text")
+    pairs = x.join(y, (F.col("x.doc_id") < F.col("y.doc_id")) & (edits <= 0.2 * F.greatest(F.length("x.text"), F.length("y.text")))).select("x.doc_id", "y.doc_id").collect()
+    kept = {r.doc_id: r.kept_id for r in repeated_lines(docs).collect()}
+    found = [kept.get(a, a) == kept.get(b, b) for a, b in pairs]
+    assert len(pairs) > 300 and sum(found) >= 0.98 * len(found)
+    assert all(kept_id // 3 == i // 3 for i, kept_id in kept.items())
