@@ -5,7 +5,8 @@ of codewords, so two small codebooks make a fine grid.  Every vector is stored
 in the cell of its nearest codewords.  As a query it visits cells in order of
 distance, nearest pair of codewords first (the multi-sequence order).  How many
 cells it visits follows from a measurement: sample queries are compared with
-all vectors, and the visits must cover the target share of the links found.
+all vectors, and the visits must cover the target share of each query's links,
+on average.  A query without links gets a made copy that is just similar enough.
 Every vector met in a visited cell is then checked exactly.
 """
 
@@ -84,15 +85,26 @@ def _unit(batches: Iterator[pd.DataFrame], dims: int) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["id", "vector"])
 
 
-def _link_ranks(batches: Iterator[pd.DataFrame], index: MultiIndex, queries: np.ndarray, similarity: float) -> Iterator[pd.DataFrame]:
-    """For each link of a sample query: how many cells the query visits until it meets the other vector."""
+def _link_ranks(batches: Iterator[pd.DataFrame], index: MultiIndex, ids: np.ndarray, queries: np.ndarray,
+                similarity: float) -> Iterator[pd.DataFrame]:
+    """For the links of each sample query to other vectors: how many cells the query visits until it meets them."""
     place = np.argsort(index.visits(queries, index.cells), axis=1)
-    counts = np.zeros(index.cells, dtype=np.int64)
     for batch in batches:
         x = _matrix(batch["vector"])
-        query, row = np.nonzero(queries @ x.T >= similarity)
-        counts += np.bincount(place[query, index.visits(x[row], 1)[:, 0]] if len(row) else [], minlength=index.cells).astype(np.int64)
-    yield pd.DataFrame({"rank": np.flatnonzero(counts), "n": counts[counts > 0]})
+        if len(x):
+            query, row = np.nonzero((queries @ x.T >= similarity) & (ids[:, None] != batch["id"].to_numpy()))
+            if len(row):
+                ranks = pd.DataFrame({"query": query, "rank": place[query, index.visits(x[row], 1)[:, 0]]})
+                yield ranks.groupby(["query", "rank"]).size().reset_index(name="n")
+
+
+def _copy_ranks(index: MultiIndex, queries: np.ndarray, similarity: float) -> np.ndarray:
+    """How many cells each query visits until it meets a copy of itself, changed at random down to ``similarity``."""
+    change = np.random.default_rng(3).normal(size=queries.shape)
+    change -= (change * queries).sum(1)[:, None] * queries
+    change /= np.maximum(np.sqrt((change * change).sum(1)), 1e-12)[:, None]
+    copies = similarity * queries + np.sqrt(max(0, 1 - similarity ** 2)) * change
+    return np.argmax(index.visits(queries, index.cells) == index.visits(copies, 1), axis=1)
 
 
 def fit_index(vectors: DataFrame, similarity: float, recall: float, cell_rows: int, sample_rows: int = 20_000,
@@ -100,16 +112,22 @@ def fit_index(vectors: DataFrame, similarity: float, recall: float, cell_rows: i
     """Codebooks fitted on ``sample_rows`` vectors, and the number of cells to visit for ``recall``.
 
     The number of visits is measured on ``queries`` of them against all vectors.
+    Each query has the same weight, however many links it has.
     """
     total = vectors.count()
-    sample = _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()["vector"])
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()
+    sample = _matrix(rows["vector"])
     size = int(np.clip(np.sqrt(total / cell_rows), 2, 256))
     half = sample.shape[1] // 2
     index = MultiIndex(fit_codebook(sample[:, :half], size, 1), fit_codebook(sample[:, half:], size, 2))
-    found = vectors.mapInPandas(partial(_link_ranks, index=index, queries=sample[:queries], similarity=similarity), "rank long, n long")
-    ranks = found.groupBy("rank").agg(F.sum("n").alias("n")).toPandas().sort_values("rank")
-    covered = ranks["n"].cumsum() / max(1, ranks["n"].sum())
-    needed = int(ranks["rank"][covered >= recall].iloc[0]) + 1 if len(ranks) else 1
+    asked = sample[:queries]
+    found = vectors.mapInPandas(partial(_link_ranks, index=index, ids=rows["id"].to_numpy()[:queries], queries=asked, similarity=similarity),
+                                "query long, rank long, n long")
+    links = found.groupBy("query", "rank").agg(F.sum("n").alias("n")).toPandas()
+    alone = np.setdiff1d(np.arange(len(asked)), links["query"])
+    share = np.bincount(links["rank"], links["n"] / links.groupby("query")["n"].transform("sum"), minlength=index.cells)
+    share += np.bincount(_copy_ranks(index, asked[alone], similarity), minlength=index.cells)
+    needed = int(np.argmax(share.cumsum() >= recall * len(asked) - 1e-9)) + 1
     return index, min(index.cells, max(4, needed))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from balancete.llm.embeddings import MultiIndex, link_vectors
+from balancete.llm.embeddings import MultiIndex, fit_index, link_vectors
 from tests.llm.test_jaccard import plain_groups
 
 
@@ -39,6 +39,19 @@ def test_links_against_brute_force(spark, block_rows):
     assert np.mean([got[i].component_id == root[i] for i in range(len(x))]) > 0.97
 
 
+def test_visits_find_rare_links(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(x)], "id long, vector binary")
+    index, count = fit_index(vectors, 0.9, 0.995, cell_rows=20)
+    near = x + 0.45 * rng.normal(size=x.shape) / np.sqrt(32)
+    alike = (x * near).sum(1) / np.linalg.norm(near, axis=1) >= 0.9
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    met = (index.visits(x, count) == index.visits(near, 1)).any(1)
+    assert alike.sum() > 1000 and met[alike].mean() >= 0.97
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert link_vectors(empty).collect() == []
