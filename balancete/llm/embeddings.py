@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -150,25 +150,9 @@ def _verify(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return count_links(a, b, linked, visiting["copies"].to_numpy(), own["copies"].to_numpy(), same=False)
 
 
-def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = 0.9,
-                 recall: float = 0.995, cell_rows: int = 200, block_rows: int = 2000) -> DataFrame:
-    """Link vectors whose cosine is ``similarity`` or more, in double precision.
-
-    Returns one row for each distinct id: ``n_links``, the other vectors it is
-    directly linked to, and ``component_id``, the smallest id that links lead
-    to.  Vectors that are null or zero, hold null or non-finite numbers, or have
-    another length than most link with nothing.  Rows that share an id need the
-    same vector; rows without an id are left out.
-
-    Equal vectors are compared once.  Crowded cells are cut into blocks, and
-    each task compares one block of visitors with one block of stored vectors.
-    """
-    given = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where("id is not null")
-    usual = given.groupBy(F.size("vector").alias("dims")).count().where("dims > 0").orderBy(F.desc("count"), "dims").first()
-    everyone = given.select("id").distinct()
-    if usual is None:
-        return everyone.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    unit = stored(given.mapInPandas(partial(_unit, dims=usual["dims"]), "id long, vector binary"), "vectors")
+def _link_length(given: DataFrame, dims: int, similarity: float, recall: float, cell_rows: int, block_rows: int) -> DataFrame:
+    """``id``, ``n_links`` and ``component_id`` of the vectors with ``dims`` numbers."""
+    unit = stored(given.where(F.size("vector") == dims).mapInPandas(partial(_unit, dims=dims), "id long, vector binary"), "vectors")
     members = unit.select("id", F.xxhash64("vector").alias("same"), F.crc32("vector").alias("check")).distinct()
     classes = stored(unit.groupBy(F.xxhash64("vector").alias("same"), F.crc32("vector").alias("check"))
                      .agg(F.min("id").alias("id"), F.count_distinct("id").alias("copies"), F.any_value("vector").alias("vector")), "classes")
@@ -189,12 +173,34 @@ def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         links = stored(dealt.select("cell", "a", "b", "id", "vector", "copies", "stored").groupBy("cell", "a", "b")
                        .applyInPandas(lambda x: _verify(x, similarity), LINKS), "links")
     else:
-        links = rows.sparkSession.createDataFrame([], LINKS)
+        links = given.sparkSession.createDataFrame([], LINKS)
     linked = (classes.select("id", "same", "check", "copies")
               .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
               .join(connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))), "id", "left")
               .select("same", "check", F.coalesce("component", "id").alias("component_id"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return everyone.join(members.join(linked, ["same", "check"]), "id", "left").select(
+    return members.join(linked, ["same", "check"]).select("id", "n_links", "component_id")
+
+
+def link_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = 0.9,
+                 recall: float = 0.995, cell_rows: int = 200, block_rows: int = 2000) -> DataFrame:
+    """Link vectors whose cosine is ``similarity`` or more, in double precision.
+
+    Returns one row for each distinct id: ``n_links``, the other vectors it is
+    directly linked to, and ``component_id``, the smallest id that links lead
+    to.  Vectors link only with others of their length; those that are null or
+    zero, or hold null or non-finite numbers, link with nothing.  Rows that share
+    an id need the same vector; rows without an id are left out.
+
+    Equal vectors are compared once.  Crowded cells are cut into blocks, and
+    each task compares one block of visitors with one block of stored vectors.
+    """
+    given = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where("id is not null")
+    lengths = given.groupBy(F.size("vector").alias("dims")).agg(F.count_distinct("id").alias("n")).where("dims > 0 and n > 1").orderBy("dims").collect()
+    everyone = given.select("id").distinct()
+    if not lengths:
+        return everyone.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    linked = reduce(DataFrame.union, [_link_length(given, r["dims"], similarity, recall, cell_rows, block_rows) for r in lengths])
+    return everyone.join(linked, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"))

@@ -52,6 +52,12 @@ def test_visits_find_rare_links(spark):
     assert alike.sum() > 1000 and met[alike].mean() >= 0.97
 
 
+def test_each_length_links_within_itself(spark):
+    rows = [(i, [1.0, 2.0, 3.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [2.0, 4.0]), (12, [2.0, -1.0]), (13, [1.0, 2.01]), (20, [1.0, 2.0, 3.0, 0.0])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {i: (4, 0) for i in range(5)} | {10: (2, 10), 11: (2, 10), 12: (0, 12), 13: (2, 10), 20: (0, 20)}
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert link_vectors(empty).collect() == []
