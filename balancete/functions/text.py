@@ -7,6 +7,7 @@ the company register join up.  All of them are built from ``translate``,
 
 from __future__ import annotations
 
+import json
 import unicodedata
 from functools import reduce
 from html.entities import name2codepoint
@@ -31,8 +32,6 @@ def _latin_fold_table() -> tuple[str, str]:
 
     Built by rule from the Unicode decomposition: a letter whose decomposition
     starts with an ASCII letter followed only by combining marks folds to it.
-    Combining marks stored apart from their letter stand last, without a
-    counterpart, so that ``translate`` deletes them.
     """
     src, dst = [], []
     for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
@@ -45,12 +44,14 @@ def _latin_fold_table() -> tuple[str, str]:
     for ch, base in _SINGLE_LETTER_FOLDS.items():
         src.append(ch)
         dst.append(base)
-    src += [chr(code) for code in range(0x0300, 0x0370)]
     return "".join(src), "".join(dst)
 
 
 _FOLD_SRC, _FOLD_DST = _latin_fold_table()
 
+# Accents stored apart from their Latin letter; those of other scripts belong to their letters.
+_SEPARATE_ACCENTS = r"(?<=\p{IsLatin})[\u0300-\u036F]+"
+
 # Punctuation: the ASCII set plus every Unicode punctuation character.
 _PUNCTUATION = r"[\p{Punct}\p{IsPunctuation}]"
 
@@ -73,13 +74,14 @@ LISTING_TIERS = [
     ("DRN", "BDR Não Patrocinado"),
 ]
 
-# Characters of the named references; the ampersand is decoded last, on its own.
-_NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items() if name != "amp"} | {"apos": "'"}
+# Characters of the named references, as one JSON text that Spark turns into a map while it
+# plans; the ampersand is decoded last, on its own.
+_NAMED_ENTITIES = json.dumps({name: chr(code) for name, code in name2codepoint.items() if name != "amp"} | {"apos": "'"})
 
 
 def fold_letters(c: Column) -> Column:
     """Replace accented Latin letters by their ASCII base letters, keeping case."""
-    c = F.translate(c, _FOLD_SRC, _FOLD_DST)
+    c = F.regexp_replace(F.translate(c, _FOLD_SRC, _FOLD_DST), _SEPARATE_ACCENTS, "")
     return reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), _MULTI_LETTER_FOLDS.items(), c)
 
 
@@ -130,7 +132,7 @@ def decode_entities(c: Column) -> Column:
 
 
 def _decode_references(c: Column) -> Column:
-    characters = F.create_map(*[F.lit(part) for item in _NAMED_ENTITIES.items() for part in item])
+    characters = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
     named = F.regexp_extract_all(c, F.lit(r"&([A-Za-z]+[0-9]*);"), 1)
     out = F.aggregate(
         F.array_distinct(named), c,

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.operators.common import id_positions, max_consecutive_gap, next_position
+from balancete.operators.common import id_buckets, max_consecutive_gap
 from balancete.operators.versions import financial_filings
 
 DEFAULT_AS_OF = dt.date(2026, 1, 5)
@@ -152,34 +152,44 @@ FROM p
 PROBE_STOP_PARAMS_SQL = probe_stop_params_sql()
 
 
+def _miss_counts(ids: DataFrame) -> DataFrame:
+    """``doc_id``, ``found`` and ``misses``: consecutive ids missing up to this one, for bucketed distinct ids.
+
+    Misses are counted inside each id bucket; what a run brings along from lower
+    buckets comes from one small row per bucket.
+    """
+    upward = Window.partitionBy("_bucket").orderBy("doc_id")
+    placed = ids.withColumn("_pos", F.row_number().over(upward))
+    placed = placed.withColumn("_hit", F.max(F.when(F.col("found"), F.col("_pos"))).over(upward))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (placed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"), F.max("_hit").alias("_last_hit"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    last_hit_before = F.coalesce(F.max(F.col("_offset") + F.col("_last_hit")).over(before), F.lit(0))
+    carried = buckets.select("_bucket", (F.col("_offset") - last_hit_before).alias("_carried"))
+    misses = F.col("_pos") - F.coalesce(F.col("_hit"), -F.col("_carried"))
+    return placed.join(F.broadcast(carried), "_bucket").select("doc_id", "found", misses.alias("misses"))
+
+
 def miss_run_cutoff(probe_log: DataFrame, filings: DataFrame, start: int | None = None,
                     as_of: dt.date | None = None) -> DataFrame:
     """One row ``cutoff_id``: the probed id where ``max_gap`` consecutive misses are reached.
 
     Ids at or above ``start`` (default: the smallest probed id) are walked
     upwards; an id counts as found if any probe found it, and each found id
-    resets the miss count.  Applies only when the last submission is after the
-    limit date of ``probe_stop_params``; otherwise, or if never reached, null.
+    resets the miss count.  A ``max_gap`` of 0 allows no probe, so the cutoff
+    lies just below ``start``.  Applies only when the last submission is after
+    the limit date of ``probe_stop_params``; otherwise, or if never reached, null.
     """
-    params = probe_stop_params(filings, as_of)
-    probes = probe_log.where(F.col("doc_id").isNotNull())
+    params = F.broadcast(probe_stop_params(filings, as_of))
+    probes = probe_log.where(F.col("doc_id").isNotNull()).select("doc_id", "found")
     if start is not None:
         probes = probes.where(F.col("doc_id") >= F.lit(start))
-    ids = probes.groupBy("doc_id").agg(F.bool_or("found").alias("found"))
-    ranked = id_positions(ids, "doc_id")
-    total = ranked.agg(F.count(F.lit(1)).alias("_total"))
-    anchors = ranked.where(F.col("found")).select("pos").unionByName(
-        ranked.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("pos"))
-    )
-    runs = next_position(anchors, "pos", "next_pos").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(params))
-    run_length = F.coalesce(F.col("next_pos"), F.col("_total") + 1) - F.col("pos") - 1
-    cutoff_pos = (
-        runs.where((run_length >= F.col("max_gap")) & (F.col("last_date") > F.col("limit_date")))
-        .agg(F.min(F.col("pos") + F.col("max_gap")).alias("_cut"))
-    )
-    return cutoff_pos.join(ranked, cutoff_pos["_cut"] == ranked["pos"], "left").select(
-        F.col("doc_id").alias("cutoff_id")
-    )
+    ids = id_buckets(probes, "doc_id").groupBy("_bucket", "doc_id").agg(F.bool_or("found").alias("found"))
+    reached = _miss_counts(ids).crossJoin(params).where((F.col("misses") == F.col("max_gap")) & ~F.col("found"))
+    first = probes.agg((F.lit(start) if start is not None else F.min("doc_id")).alias("_start"))
+    cutoff = F.when(F.col("max_gap") == 0, F.col("_start") - 1).otherwise(F.col("_reached"))
+    return reached.agg(F.min("doc_id").alias("_reached")).crossJoin(first).crossJoin(params).select(
+        F.when(F.col("last_date") > F.col("limit_date"), cutoff).cast("bigint").alias("cutoff_id"))
 
 
 def miss_run_cutoff_sql(as_of: dt.date = DEFAULT_AS_OF) -> str:
@@ -189,8 +199,10 @@ ids AS (SELECT doc_id, bool_or(found) AS f FROM probe_log WHERE doc_id IS NOT NU
 g AS (SELECT doc_id, f, sum(CASE WHEN f THEN 1 ELSE 0 END) OVER (ORDER BY doc_id) AS grp FROM ids),
 m AS (SELECT doc_id, f, row_number() OVER (PARTITION BY grp ORDER BY doc_id)
                         - CASE WHEN grp > 0 THEN 1 ELSE 0 END AS misses FROM g)
-SELECT (SELECT min(doc_id) FROM m, p WHERE NOT f AND misses = p.max_gap AND p.last_date > p.limit_date)
-       AS cutoff_id
+SELECT CASE WHEN p.last_date > p.limit_date THEN
+         CASE WHEN p.max_gap = 0 THEN (SELECT min(doc_id) - 1 FROM ids)
+              ELSE (SELECT min(doc_id) FROM m, p WHERE NOT f AND misses = p.max_gap) END
+       END AS cutoff_id FROM p
 """
 
 

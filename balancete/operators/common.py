@@ -90,30 +90,21 @@ def ranked_output(df: DataFrame, order: Sequence[str], columns: Sequence[str], p
     return with_position(df, order, pos_col).select(pos_col, *columns)
 
 
-def id_buckets(ids: DataFrame, id_col: str, target_buckets: int = 1024) -> DataFrame:
-    """Add ``_bucket``: contiguous id ranges that hold about equally many of the distinct ids in ``ids``.
+def id_buckets(ids: DataFrame, id_col: str, target_buckets: int = 256) -> DataFrame:
+    """Add ``_bucket``: contiguous id ranges that hold about equally many rows of ``ids``.
 
-    The edges are approximate quantiles, read once (fewer than ``target_buckets``
-    numbers), so a few far-off ids cannot gather all others in one range.
+    The edges are approximate quantiles, so a few far-off ids cannot gather all
+    others in one range.  They are computed with the rest of the plan and reach
+    the rows as one broadcast array.
     """
-    shares = [i / target_buckets for i in range(1, target_buckets)]
-    edges = sorted(set(ids.agg(F.percentile_approx(id_col, shares, QUANTILE_ACCURACY)).first()[0] or []))
-    if not edges:
-        return ids.withColumn("_bucket", F.lit(0))
+    shares = ", ".join(f"{i / target_buckets}D" for i in range(1, target_buckets))
+    quantiles = F.expr(f"percentile_approx(`{id_col}`, array({shares}), {QUANTILE_ACCURACY})")
+    edges = ids.agg(F.array_distinct(quantiles).alias("_edges"))
     # binary search for the number of edges below the id
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(edges).bit_length()))])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(target_buckets.bit_length()))])
     below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        F.get(F.lit(edges), at + step - 1) < F.col(id_col), at + step).otherwise(at))
-    return ids.withColumn("_bucket", below)
-
-
-def position_buckets(positions: DataFrame, col: str, target_buckets: int = 4096) -> DataFrame:
-    """Add ``_bucket``: ranges of equal width, for positions, of which each range holds at most its width."""
-    bounds = positions.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    width = F.greatest(F.lit(1).cast("bigint"), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(target_buckets)))
-    return positions.crossJoin(F.broadcast(bounds)).withColumn(
-        "_bucket", F.floor((F.col(col) - F.col("_lo")) / width).cast("bigint")
-    ).drop("_lo", "_hi")
+        F.get("_edges", at + step - 1) < F.col(id_col), at + step).otherwise(at))
+    return ids.crossJoin(F.broadcast(edges)).withColumn("_bucket", below).drop("_edges")
 
 
 def max_consecutive_gap(ids: DataFrame, id_col: str) -> DataFrame:
@@ -122,45 +113,9 @@ def max_consecutive_gap(ids: DataFrame, id_col: str) -> DataFrame:
     Neighbours are found with a window inside each id bucket; neighbours across
     bucket edges come from the small table of bucket minima and maxima.
     """
-    distinct = id_buckets(ids.select(id_col).where(F.col(id_col).isNotNull()).distinct(), id_col)
-    inner = (
-        distinct.withColumn("_prev", F.lag(id_col).over(Window.partitionBy("_bucket").orderBy(id_col)))
-        .agg(F.max(F.col(id_col) - F.col("_prev")).alias("_inner"))
-    )
-    edges = distinct.groupBy("_bucket").agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
-    across = (
-        edges.withColumn("_prev_hi", F.lag("_hi").over(Window.orderBy("_bucket")))
-        .agg(F.max(F.col("_lo") - F.col("_prev_hi")).alias("_across"))
-    )
-    return inner.crossJoin(across).select(F.greatest("_inner", "_across").cast("bigint").alias("max_gap"))
-
-
-def id_positions(ids: DataFrame, id_col: str, pos_col: str = "pos") -> DataFrame:
-    """Add the 1-based position of each distinct id in ascending order.
-
-    Positions are numbered inside id buckets and shifted by the counts of the
-    lower buckets, taken from the small per-bucket table.
-    """
-    bucketed = id_buckets(ids, id_col)
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(id_col))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        bucketed.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
-    )
-
-
-def next_position(positions: DataFrame, col: str, next_col: str = "next") -> DataFrame:
-    """Add the next larger distinct position in ``col`` (null for the largest), bucket by bucket."""
-    bucketed = position_buckets(positions.select(col).distinct(), col)
-    inner = bucketed.withColumn(next_col, F.lead(col).over(Window.partitionBy("_bucket").orderBy(col)))
-    edges = bucketed.groupBy("_bucket").agg(F.min(col).alias("_lo"))
-    following = edges.select("_bucket", F.lead("_lo").over(Window.orderBy("_bucket")).alias("_next_lo"))
-    return (
-        inner.join(F.broadcast(following), "_bucket")
-        .select(col, F.coalesce(F.col(next_col), F.col("_next_lo")).alias(next_col))
-    )
+    distinct = id_buckets(ids.select(id_col).where(F.col(id_col).isNotNull()), id_col).distinct()
+    step = F.col(id_col) - F.lag(id_col).over(Window.partitionBy("_bucket").orderBy(id_col))
+    buckets = distinct.withColumn("_step", step).groupBy("_bucket").agg(
+        F.max("_step").alias("_inner"), F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
+    across = F.col("_lo") - F.lag("_hi").over(Window.orderBy("_bucket"))
+    return buckets.select(F.greatest("_inner", across).alias("_gap")).agg(F.max("_gap").cast("bigint").alias("max_gap"))

@@ -255,7 +255,7 @@ def evict_stale_lines(lines: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 EVICT_STALE_LINES_SQL = f"""
-SELECT company, period_end, account, amount, statement, scope, url FROM statement_lines l
+SELECT {', '.join(LINE_COLUMNS)} FROM statement_lines l
 WHERE NOT EXISTS (
   SELECT 1 FROM ({RESTATED_PERIODS_SQL}) r WHERE r.company = l.company AND r.period_end = l.period_end
 )

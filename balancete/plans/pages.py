@@ -10,7 +10,7 @@ from balancete.sources import materialize, scan_table, work_dir, write_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return scan_table(spark, root, "raw_pages")
+    return P.scan_pages(spark, root)
 
 
 def _filings(spark: SparkSession, root: str) -> DataFrame:
@@ -105,4 +105,4 @@ def merge_statement_lines(spark: SparkSession, root: str) -> DataFrame:
 def append_filings(spark: SparkSession, root: str) -> DataFrame:
     """The register plus filings parsed from header pages, incomplete rows dropped on both sides."""
     new = P.extract_filing_headers(_pages(spark, root))
-    return rs.append_filings(_filings(spark, root), new).select("doc_id", "company", "period_end", "submitted_at", "url")
+    return rs.append_filings(_filings(spark, root), new)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from balancete.operators import versions as ops
 from balancete.operators.common import ranked_output
-from balancete.schemas import KEY
+from balancete.schemas import KEY, LINE_COLUMNS
 from balancete.sources import scan_table
 
 
@@ -81,9 +81,7 @@ def restated_periods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evict_stale_lines(spark: SparkSession, root: str) -> DataFrame:
-    return ops.evict_stale_lines(_lines(spark, root), _filings(spark, root)).select(
-        *KEY, "account", "amount", "statement", "scope", "url"
-    )
+    return ops.evict_stale_lines(_lines(spark, root), _filings(spark, root)).select(*LINE_COLUMNS)
 
 
 def attach_replacement_url(spark: SparkSession, root: str) -> DataFrame:

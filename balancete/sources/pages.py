@@ -10,7 +10,10 @@ no rows and, where the job keeps one, a reject row with the reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.functions import (
@@ -30,6 +33,7 @@ from balancete.functions import (
 )
 from balancete.operators.common import broadcast_if_small
 from balancete.schemas import EQUITY_CHANGES_PREFIX, LINE_COLUMNS, SHARE_ACCOUNTS
+from balancete.sources.tables import scan_table
 
 # Span ids of a filing header page, in the order they appear.
 HEADER_SPANS = [
@@ -148,15 +152,19 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing is CPU-bound per page; a landed table stored as a few large row
     groups would otherwise be parsed by a few tasks.  A table that already
     comes in enough partitions is left as it is, so no shuffle is added at scale.
+    Meant for plain scans: asking a join for its partitions would run it.
     """
-    if df.isStreaming:
-        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+def scan_pages(spark: SparkSession, root: str, name: str = "raw_pages") -> DataFrame:
+    """A landed table of pages, spread for parsing; filters on it still reach the scan."""
+    return spread(scan_table(spark, root, name))
+
+
 def _of_kind(pages: DataFrame, *kinds: str) -> DataFrame:
-    return spread(pages.where(F.col("kind").isin(*kinds)))
+    return pages.where(F.col("kind").isin(*kinds))
 
 
 def statement_pages(pages: DataFrame) -> DataFrame:
@@ -388,27 +396,15 @@ def header_spans(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     cols = {span: element_text(_extract(html, _by_id_pattern("span", span))) for span in HEADER_SPANS}
     spans = computed_once(header_pages(pages), ["url"], cols)
-    present = [F.col(s).isNotNull() for s in HEADER_SPANS]
-    return spans.withColumns({"_all_spans": _all(present), "_any_span": _any(present)})
-
-
-def _all(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
-def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+    return spans.withColumn("_all_spans", reduce(and_, [F.col(s).isNotNull() for s in HEADER_SPANS]))
 
 
 def split_header_fields(pages: DataFrame) -> DataFrame:
-    """Raw header fields split on ' - ': type, period text, version, officer, role and auditor."""
-    spans = header_spans(pages).where("_any_span")
+    """Raw header fields split on ' - ': type, period text, version, officer, role and auditor.
+
+    One row per header page; one without any of the spans has only its url.
+    """
+    spans = header_spans(pages)
     cat, dri, aud = F.col("lblDescricaoCategoria"), F.col("lblNomeDRI"), F.col("lblAuditor")
     return spans.select(
         "url",
@@ -427,7 +423,7 @@ def parsed_periods(pages: DataFrame) -> DataFrame:
 
 
 def parsed_submission_times(pages: DataFrame) -> DataFrame:
-    spans = header_spans(pages).where("_any_span")
+    spans = header_spans(pages)
     text = F.trim(F.col("lblDataEnvio"))
     return spans.select("url", text.alias("submitted_text"), parse_submission_time(text).alias("submitted_at"))
 

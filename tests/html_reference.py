@@ -122,7 +122,7 @@ def fold(text: str | None) -> str | None:
             continue
         d = unicodedata.normalize("NFD", ch)
         out.append(d[0] if len(d) > 1 and d[0].isascii() and d[0].isalpha() else ch)
-    return "".join(out).upper()
+    return re.sub(r"(?<=[A-Za-z])[\u0300-\u036f]+", "", "".join(out)).upper()
 
 
 def clean(text: str | None) -> str | None:

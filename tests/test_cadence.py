@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
 from balancete.operators import cadence as c
+from balancete.operators.common import id_buckets
 from balancete.plans import cadence as plans
 from balancete.schemas import FILINGS, PROBE_LOG
 from tests.oracle import assert_same, duck
@@ -80,6 +82,29 @@ def test_miss_run_resets_on_hits(spark):
     assert c.miss_run_cutoff(log, filings, as_of=dt.date(2026, 3, 1)).first().cutoff_id is None
 
 
+def test_miss_runs_over_bucket_edges(spark):
+    rng = random.Random(4)
+    for share, most in ((0.3, 6), (0.02, 90), (0.0, 40)):
+        found = {i: rng.random() < share for i in sorted(rng.sample(range(10, 4000), 1500))}
+        ids = id_buckets(spark.createDataFrame(list(found.items()), "doc_id long, found boolean"), "doc_id")
+        got = {r.doc_id: r.misses for r in c._miss_counts(ids).where("not found").collect()}
+        run, want = 0, {}
+        for i, hit in found.items():
+            run = 0 if hit else run + 1
+            if not hit:
+                want[i] = run
+        assert got == want and max(want.values()) > most
+
+
+def test_no_miss_allowed(spark):
+    filings = spark.createDataFrame([_filing(i, dt.date(2026, 1, 5)) for i in (1, 2, 3)], FILINGS)
+    log = spark.createDataFrame([(i, True, dt.datetime(2026, 1, 5)) for i in range(7, 12)], PROBE_LOG)
+    assert c.miss_run_cutoff(log, filings, as_of=dt.date(2026, 1, 5)).first().cutoff_id is None
+    later = spark.createDataFrame([_filing(i, dt.date(2026, 1, 6)) for i in (1, 2, 3)], FILINGS)
+    assert c.miss_run_cutoff(log, later, as_of=dt.date(2026, 1, 5)).first().cutoff_id == 6
+    assert c.miss_run_cutoff(log, later, start=9, as_of=dt.date(2026, 1, 5)).first().cutoff_id == 8
+
+
 def test_late_filings_edges(spark):
     url = "https://filings.example.org/doc?Documento={}&tipo=1"
 

@@ -35,12 +35,11 @@ def _expected(root: str) -> dict[str, list[tuple]]:
         if reason:
             want["rejects"].append((url, reason))
         s = H.header_spans(html)
-        if any(v is not None for v in s.values()):
-            cat, dri, aud = s["lblDescricaoCategoria"], s["lblNomeDRI"], s["lblAuditor"]
-            want["split"].append((url, _strip(H.part(cat, 0)), _strip(H.part(cat, 1)), _strip(H.part(cat, -1)),
-                                  _strip(H.part(dri, 0)), _strip(H.part(dri, -1)), _strip(H.part(aud, 0))))
-            want["periods"].append((url, _strip(H.part(cat, 1)), H.period_end(H.part(cat, 1))))
-            want["times"].append((url, _strip(s["lblDataEnvio"]), H.submission_time(s["lblDataEnvio"])))
+        cat, dri, aud = s["lblDescricaoCategoria"], s["lblNomeDRI"], s["lblAuditor"]
+        want["split"].append((url, _strip(H.part(cat, 0)), _strip(H.part(cat, 1)), _strip(H.part(cat, -1)),
+                              _strip(H.part(dri, 0)), _strip(H.part(dri, -1)), _strip(H.part(aud, 0))))
+        want["periods"].append((url, _strip(H.part(cat, 1)), H.period_end(H.part(cat, 1))))
+        want["times"].append((url, _strip(s["lblDataEnvio"]), H.submission_time(s["lblDataEnvio"])))
     for r in pdf[pdf.kind.isin(["statement", "capital"])].itertuples():
         table = next((e for e in H.parse(r.html).walk() if e.tag == "table"), None)
         for i, cells in enumerate(H.table_cells(table) if table is not None else []):
@@ -136,13 +135,10 @@ def test_append_filings_matches_plain_union(spark, scale):
     root = _root(scale)
     if root not in _CACHE:
         _CACHE[root] = _expected(root)
-    cols = ["doc_id", "company", "period_end", "submitted_at", "url"]
-    names = ["doc_id", "company", "period_end", "version", "officer", "officer_role", "doc_type", "auditor",
-             "audit_partner", "restatement_reason", "protocol", "submitted_at", "url"]
-    old = [tuple(r[c] for c in cols) for r in _stored(root, "filings") if all(r[c] is not None for c in FILING_COLUMNS)]
-    new = [tuple(dict(zip(names, h))[c] for c in cols) for h in _CACHE[root]["headers"] if None not in h]
+    old = [tuple(r[c] for c in FILING_COLUMNS) for r in _stored(root, "filings")]
+    old, new = ([row for row in rows if None not in row] for rows in (old, _CACHE[root]["headers"]))
     got = Counter(tuple(r) for r in plans.append_filings(spark, root).collect())
-    assert got == Counter(old + new)
+    assert got == Counter([*old, *new])
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

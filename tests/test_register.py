@@ -61,6 +61,7 @@ def test_normalize_names(spark, raw, clean):
 
 def test_fold_keeps_punctuation_and_other_scripts(spark):
     assert _one(spark, fold_accents, "São Paulo S/A – Ωmega") == "SAO PAULO S/A – ΩMEGA"
+    assert _one(spark, fold_accents, "Sa\u0303o e\u0301\u0302 – и\u0306 α\u0301") == "SAO E – И\u0306 Α\u0301"
 
 
 def test_fold_table_covers_latin_letters(spark):
