@@ -10,9 +10,6 @@ no rows and, where the job keeps one, a reject row with the reason.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -393,10 +390,10 @@ def filing_lines(pages: DataFrame, candidates: DataFrame, filings: DataFrame) ->
 
 def header_spans(pages: DataFrame) -> DataFrame:
     """Header pages with one text column per span (null when the span is absent)."""
-    html = F.col("html")
-    cols = {span: element_text(_extract(html, _by_id_pattern("span", span))) for span in HEADER_SPANS}
-    spans = computed_once(header_pages(pages), ["url"], cols)
-    return spans.withColumn("_all_spans", reduce(and_, [F.col(s).isNotNull() for s in HEADER_SPANS]))
+    fragments = F.array(*[_extract(F.col("html"), _by_id_pattern("span", span)) for span in HEADER_SPANS])
+    texts = computed_once(header_pages(pages), ["url"], {"_texts": F.transform(fragments, element_text)})
+    return texts.select("url", *[F.get("_texts", F.lit(i)).alias(span) for i, span in enumerate(HEADER_SPANS)],
+                        (~F.exists("_texts", F.isnull)).alias("_all_spans"))
 
 
 def split_header_fields(pages: DataFrame) -> DataFrame:
