@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from balancete.llm.clusters import cluster_vectors
+from balancete.llm.codes import encode_vectors
 from balancete.llm.embeddings import link_vectors
 from balancete.llm.fingerprints import fingerprint_edits
 from balancete.llm.jaccard import ngram_jaccard_join
@@ -15,6 +19,10 @@ from balancete.llm.quality import score_quality
 from balancete.llm.sharding import shard_of, write_shards
 from balancete.llm.substrings import remove_repeated_passages
 from balancete.llm.toxicity import score_toxicity
+from balancete.llm.urls import judge_urls, page_links
+
+# Hosts and starts of paths that a crawl takes or leaves out; the longest that fits counts.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -84,3 +92,22 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text."""
     return encode_documents(_table(spark, root, "documents"), verify=True)
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, rule and verdict of each page's url; links that pages declare spread blocks to other addresses."""
+    pages = _table(spark, root, "pages")
+    return judge_urls(pages, URL_RULES, page_links(pages))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster and squared distance of each vector, with the sums of distances and a digest of the centroid."""
+    found = cluster_vectors(_table(spark, root, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of each vector, the error of its label, and a digest of all codebooks."""
+    codes, books = encode_vectors(_table(spark, root, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.withColumn("codebooks_sha256", F.lit(digest))
