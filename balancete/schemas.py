@@ -42,15 +42,30 @@ TAXONOMY = _struct(("trading_name", S), ("sector", S), ("subsector", S), ("segme
 
 PRICES = _struct(("company", S), ("day", D), ("adj_close", DBL))
 
+YEARLY_FILES = _struct(
+    ("regulator_code", L), ("company_name", S), ("downloaded_on", D), ("period_end", D), ("version", L),
+    ("scope", S), ("statement", S), ("amount_from", D), ("amount_to", D), ("account", S), ("description", S),
+    ("amount", S), ("scale", S),
+)
+
+FILER_NAMES = _struct(("name_id", L), ("name", S), ("first_filed", D), ("last_filed", D))
+
+HOLDINGS = _struct(("regulator_code", L), ("holder_id", L), ("holder", S), ("shares", L))
+
 TABLES: dict[str, T.StructType] = {
     "filings": FILINGS,
     "statement_lines": STATEMENT_LINES,
+    "balanced_lines": STATEMENT_LINES,
     "raw_pages": RAW_PAGES,
+    "loaded_pages": RAW_PAGES,
     "probe_log": PROBE_LOG,
     "companies": COMPANIES,
     "tickers": TICKERS,
     "taxonomy": TAXONOMY,
     "prices": PRICES,
+    "yearly_files": YEARLY_FILES,
+    "filer_names": FILER_NAMES,
+    "holdings": HOLDINGS,
 }
 
 LINE_COLUMNS = [f.name for f in STATEMENT_LINES.fields]

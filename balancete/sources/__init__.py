@@ -1,9 +1,11 @@
 """Reading and writing named tables, and extracting typed rows from landed HTML pages."""
 
 from balancete.sources.tables import (
+    append_table,
     materialize,
     mirror_table,
     read_table,
+    retire_snapshots,
     scan_table,
     scan_with_fallback,
     shared_dir,
@@ -13,6 +15,6 @@ from balancete.sources.tables import (
 )
 
 __all__ = [
-    "materialize", "mirror_table", "read_table", "scan_table", "scan_with_fallback", "shared_dir",
+    "append_table", "materialize", "mirror_table", "read_table", "retire_snapshots", "scan_table", "scan_with_fallback", "shared_dir",
     "table_path", "work_dir", "write_table",
 ]

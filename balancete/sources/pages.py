@@ -10,6 +10,8 @@ no rows and, where the job keeps one, a reject row with the reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -388,11 +390,11 @@ def filing_lines(pages: DataFrame, candidates: DataFrame, filings: DataFrame) ->
 
 # ---------------------------------------------------------------- headers
 
-def header_spans(pages: DataFrame) -> DataFrame:
-    """Header pages with one text column per span (null when the span is absent)."""
+def header_spans(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
+    """Columns ``keep`` of header pages with one text column per span (null when the span is absent)."""
     fragments = F.array(*[_extract(F.col("html"), _by_id_pattern("span", span)) for span in HEADER_SPANS])
-    texts = computed_once(header_pages(pages), ["url"], {"_texts": F.transform(fragments, element_text)})
-    return texts.select("url", *[F.get("_texts", F.lit(i)).alias(span) for i, span in enumerate(HEADER_SPANS)],
+    texts = computed_once(header_pages(pages), list(keep), {"_texts": F.transform(fragments, element_text)})
+    return texts.select(*keep, *[F.get("_texts", F.lit(i)).alias(span) for i, span in enumerate(HEADER_SPANS)],
                         (~F.exists("_texts", F.isnull)).alias("_all_spans"))
 
 
@@ -425,11 +427,11 @@ def parsed_submission_times(pages: DataFrame) -> DataFrame:
     return spans.select("url", text.alias("submitted_text"), parse_submission_time(text).alias("submitted_at"))
 
 
-def header_rows(pages: DataFrame) -> DataFrame:
+def header_rows(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
     """Every header page with its parsed register columns and a reject reason (null when fine)."""
-    spans = header_spans(pages)
+    spans = header_spans(pages, keep)
     cat = F.col("lblDescricaoCategoria")
-    parsed = computed_once(spans, ["url", "_all_spans"], {
+    parsed = computed_once(spans, [*keep, "_all_spans"], {
         "doc_id": doc_id_from_url(F.col("url")),
         "company": strip_legal_status(normalize_names(F.col("lblNomeCompanhia"))),
         "period_end": parse_period_end(split_part(cat, 2)),

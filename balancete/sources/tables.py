@@ -4,7 +4,8 @@ A *landed* table is one Parquet dataset at ``<root>/<name>.parquet``.  A
 *managed* table is a directory ``<root>/<name>/`` of immutable snapshots; a
 snapshot counts only once its completion marker exists, so readers always see
 the last complete contents, even while a new snapshot is being written or after
-a failed write.  Roots are any Hadoop filesystem URI (local, HDFS, object stores).
+a failed write.  Rows appended later lie in snapshots of their own, under
+``<root>/<name>_deltas/``, and are read with the snapshot they follow.  Roots are any Hadoop filesystem URI (local, HDFS, object stores).
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from balancete.schemas import TABLES
 
 _MARKER = "_COMPLETE"
 
+# Snapshots that this process has written.
+_written: set[str] = set()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -62,22 +66,28 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Every row of a landed table, read with its declared schema (no inference)."""
+def _landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Every row of a table, read with its declared schema (no inference).
+
+    Jobs write snapshots, so a complete one comes before a landed table.
+    """
+    return read_table(spark, root, name) if latest_snapshot(spark, root, name) else _landed(spark, root, name)
+
+
 def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The table at ``root`` in either layout, or None where it has neither.
 
-    Jobs write snapshots, so the newest complete one comes before a landed
-    table.  A landed path that cannot be read, or holds no Parquet file, raises.
+    A landed path that cannot be read, or holds no Parquet file, raises.
     """
     if latest_snapshot(spark, root, name):
         return read_table(spark, root, name)
     if not path_exists(spark, table_path(root, name)):
         return None
-    df = scan_table(spark, root, name)
+    df = _landed(spark, root, name)
     if not df.inputFiles():
         raise ValueError(f"no Parquet file in {table_path(root, name)}")
     return df
@@ -128,9 +138,41 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str]
         writer = writer.partitionBy(*partition_by)
     writer.parquet(snapshot)
     _touch(spark, f"{snapshot}/{_MARKER}")
+    _written.add(snapshot)
     return snapshot
 
 
+def deltas_of(name: str) -> str:
+    """Name of the table that holds the rows appended to managed table ``name``."""
+    return f"{name}_deltas"
+
+
+def append_table(df: DataFrame, root: str, name: str) -> str:
+    """Add the rows of ``df`` to a managed table without rewriting it; the first rows make the table."""
+    base = latest_snapshot(df.sparkSession, root, name)
+    return write_table(df, root, deltas_of(name), after=base) if base else write_table(df, root, name)
+
+
+def retire_snapshots(spark: SparkSession, root: str, name: str, keep: int = 2) -> list[str]:
+    """Remove the older complete snapshots of a managed table, all but the newest ``keep``; return their paths.
+
+    What readers get stays the same.  Keep at least two where jobs may still read
+    the snapshot before the newest.  Only snapshots that this process wrote are
+    removed: those of other runs may be in use there, and unfinished ones may
+    still be written.
+    """
+    if keep < 1:
+        raise ValueError("at least one snapshot has to stay")
+    retired = [path for path in snapshots_after(spark, root, name)[:-keep] if path in _written]
+    for path in retired:
+        fs, snapshot = _fs(spark, path)
+        # without its marker the snapshot is out of use, even if the removal stops halfway
+        fs.delete(_fs(spark, f"{path}/{_MARKER}")[1], False)
+        fs.delete(snapshot, True)
+        _written.discard(path)
+    return retired
+
+
 def materialize(df: DataFrame, root: str, name: str) -> DataFrame:
     """Write ``df`` as a new snapshot of a managed table and read exactly that snapshot back.
 
@@ -163,7 +205,7 @@ def snapshots_after(spark: SparkSession, root: str, name: str, after: str | None
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """The newest complete snapshot of a managed table; empty with the schema when none exists."""
+    """The newest complete snapshot of a managed table and what was appended to it; empty with the schema when none exists."""
     schema = schema if schema is not None else TABLES.get(name)
     snap = latest_snapshot(spark, root, name)
     if snap is None:
@@ -171,7 +213,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFr
             raise FileNotFoundError(f"no complete snapshot of {name} under {root}")
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(snap)
+    return reader.parquet(snap, *snapshots_after(spark, root, deltas_of(name), after=snap))
 
 
 def mirror_table(spark: SparkSession, name: str, source_root: str, target_root: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Incremental jobs: resumable refresh of the register and the line table, and streaming counts."""
 
-from balancete.streaming.refresh import filing_stream_counts, refresh_filings, refresh_statements, stream_table
+from balancete.streaming.refresh import extend_register, filing_stream_counts, refresh_filings, refresh_statements, stream_table
 
-__all__ = ["filing_stream_counts", "refresh_filings", "refresh_statements", "stream_table"]
+__all__ = ["extend_register", "filing_stream_counts", "refresh_filings", "refresh_statements", "stream_table"]

@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["filings", "statement_lines", "raw_pages", "probe_log", "companies", "tickers", "taxonomy", "prices"]
+TABLES = ["filings", "statement_lines", "raw_pages", "probe_log", "companies", "tickers", "taxonomy", "prices",
+          "balanced_lines", "loaded_pages", "yearly_files", "filer_names", "holdings"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
