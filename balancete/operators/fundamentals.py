@@ -1,11 +1,11 @@
 """Fundamentals: from the long line table to one wide row per company and period.
 
-The chain is ``current_lines -> pivot_fundamentals -> derived_indicators ->
-attach_price_asof -> company_snapshot``.  The pivot is one conditional
-aggregation over the current lines (partial aggregation happens map-side, so a
-company holding a large share of the lines does not overload one task).  Per
-company windows are bounded by the number of periods or trading days of one
-company, never by the size of the market.
+The chain is ``pivot_fundamentals -> derived_indicators -> attach_price_asof ->
+company_snapshot``.  The pivot aggregates the lines of each filing, then keeps the
+current filings (partial aggregation happens map-side, so a company holding a large
+share of the lines does not overload one task).  Per company windows are bounded by
+the number of periods or trading days of one company, never by the size of the
+market.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.functions import expand_listing_tier, normalize_names, strip_legal_status
+from balancete.functions import doc_id_from_url, expand_listing_tier, normalize_names, strip_legal_status
 from balancete.operators.common import broadcast_if_small
-from balancete.operators.versions import CURRENT_LINES_SQL, current_lines
+from balancete.operators.versions import CURRENT_LINES_SQL, max_id_per_period
 from balancete.schemas import CONSOLIDATED, INDIVIDUAL, KEY
 
 LIABILITIES = "Balanço Patrimonial Passivo"
@@ -43,26 +43,25 @@ def _match(account: str, statement: str | None) -> Column:
     return cond & (F.col("statement") == F.lit(statement)) if statement else cond
 
 
-def pivot_lines(current: DataFrame) -> DataFrame:
-    """Wide key accounts per (company, period_end) of already-current lines.
+def pivot_fundamentals(lines: DataFrame, filings: DataFrame) -> DataFrame:
+    """One wide row of key accounts per company and period, from the current version's lines.
 
-    Consolidated figures win over individual ones; repeats take the largest.
+    Consolidated figures win over individual ones; repeats take the largest.  The
+    lines are first reduced to one row per filing, and only those meet the
+    register, so the line table itself is never joined.
     """
-    aggs = []
+    figures = {}
     for name, (account, statement) in STATEMENT_ACCOUNTS.items():
-        hit = _match(account, statement)
-        consolidated = F.max(F.when(hit & (F.col("scope") == CONSOLIDATED), F.col("amount")))
-        individual = F.max(F.when(hit & (F.col("scope") == INDIVIDUAL), F.col("amount")))
-        aggs.append(F.coalesce(consolidated, individual).alias(name))
+        for scope in (CONSOLIDATED, INDIVIDUAL):
+            figures[f"{name} {scope}"] = F.when(_match(account, statement) & (F.col("scope") == scope), F.col("amount"))
     scaled = F.when(F.col("unit") == "MIL", F.col("amount") * F.lit(1000)).otherwise(F.col("amount"))
     for name, account in SHARE_ACCOUNTS.items():
-        aggs.append(F.max(F.when(F.col("account") == F.lit(account), scaled)).alias(name))
-    return current.groupBy(*KEY).agg(*aggs)
-
-
-def pivot_fundamentals(lines: DataFrame, filings: DataFrame) -> DataFrame:
-    """One wide row per company and period of the current version's lines."""
-    return pivot_lines(current_lines(lines, filings))
+        figures[name] = F.when(F.col("account") == F.lit(account), scaled)
+    per_filing = lines.groupBy(*KEY, doc_id_from_url(F.col("url")).alias("_doc_id")).agg(*[F.max(c).alias(name) for name, c in figures.items()])
+    current = per_filing.join(max_id_per_period(filings), KEY).where(F.col("_doc_id") >= F.col("max_id"))
+    wide = current.groupBy(*KEY).agg(*[F.max(name).alias(name) for name in figures])
+    return wide.select(*KEY, *[F.coalesce(f"{name} {CONSOLIDATED}", f"{name} {INDIVIDUAL}").alias(name) for name in STATEMENT_ACCOUNTS],
+                       *SHARE_ACCOUNTS)
 
 
 def derived_indicators(wide: DataFrame) -> DataFrame:

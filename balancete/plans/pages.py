@@ -102,6 +102,11 @@ def merge_statement_lines(spark: SparkSession, root: str) -> DataFrame:
     return rs.merge_statement_lines(scan_table(spark, root, "statement_lines"), new)
 
 
+def recheck_loaded_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that the line table lost, invented or changed, by the landed pages of loaded filings."""
+    return P.recheck_lines(P.scan_pages(spark, root, "loaded_pages"), scan_table(spark, root, "statement_lines"))
+
+
 def append_filings(spark: SparkSession, root: str) -> DataFrame:
     """The register plus filings parsed from header pages, incomplete rows dropped on both sides."""
     new = P.extract_filing_headers(_pages(spark, root))

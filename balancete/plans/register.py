@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import companies as co
+from balancete.operators import control
 from balancete.operators import hierarchy as hi
+from balancete.operators import names
 from balancete.operators import reshape as rs
 from balancete.sources import materialize, scan_table, work_dir
 
@@ -72,6 +74,16 @@ def resolve_filing_companies(spark: SparkSession, root: str) -> DataFrame:
     return co.resolve_filing_companies(_t(spark, root, "filings"), _t(spark, root, "companies"))
 
 
+def changed_names(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of filer names where a company probably changed its name slightly."""
+    return names.changed_names(scan_table(spark, root, "filer_names"))
+
+
+def company_control(spark: SparkSession, root: str) -> DataFrame:
+    """Companies that each holder controls, at any depth."""
+    return control.company_control(scan_table(spark, root, "holdings"))
+
+
 def merge_companies(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Upsert tickers into the company register and write the result as a new snapshot."""
     out_root = out_root or work_dir(spark, root, "tables")

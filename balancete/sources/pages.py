@@ -388,6 +388,25 @@ def filing_lines(pages: DataFrame, candidates: DataFrame, filings: DataFrame) ->
     return _tagged(share_lines(pages).unionByName(_good_lines(candidates)), filings)
 
 
+def recheck_lines(pages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Differences between the lines that landed pages give and the loaded lines of the same urls.
+
+    One row per url, scope, statement and account that one side lacks
+    ('not_loaded', 'not_on_page') or whose amounts differ ('different').  Of
+    repeats the largest amount counts.  Both sides meet in one aggregation.
+    """
+    key = ["url", "scope", "statement", "account"]
+    on_page = share_lines(pages).unionByName(_good_lines(statement_line_candidates(pages)))
+    loaded = lines.join(broadcast_if_small(pages.select("url").distinct()), "url", "left_semi")
+    sides = on_page.select(*key, F.col("amount").alias("page_amount")).unionByName(
+        loaded.select(*key, F.col("amount").alias("loaded_amount")), allowMissingColumns=True)
+    both = sides.where(F.col("account").isNotNull()).groupBy(*key).agg(
+        F.max("page_amount").alias("page_amount"), F.max("loaded_amount").alias("loaded_amount"))
+    page, stored = F.col("page_amount"), F.col("loaded_amount")
+    problem = F.when(page.isNull(), "not_on_page").when(stored.isNull(), "not_loaded").otherwise("different")
+    return both.where(~page.eqNullSafe(stored)).withColumn("problem", problem)
+
+
 # ---------------------------------------------------------------- headers
 
 def header_spans(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:

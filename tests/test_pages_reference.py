@@ -150,3 +150,33 @@ def test_merge_statement_lines_matches_plain_union(spark, scale):
     want = set(old) | set(_CACHE[root]["lines"]) | set(_CACHE[root]["shares"])
     got = Counter(tuple(r) for r in plans.merge_statement_lines(spark, root).collect())
     assert got == Counter(want)
+
+
+def _page_amounts(root: str) -> tuple[set[str], dict[tuple, int]]:
+    """Urls of the landed pages of loaded filings, and the largest amount of each line on them."""
+    urls, amounts = set(), {}
+    for r in _stored(root, "loaded_pages"):
+        urls.add(r["url"])
+        lines = [(scope, statement, account, amount) for account, _, amount, _, statement, scope in H.share_lines(r["html"])] if r["kind"] == "capital" else []
+        if r["kind"] == "statement" and not (r["statement"] or "").startswith("Demonstração das Mutações"):
+            unit, rows = H.statement_table(r["html"])
+            lines = [(r["scope"], r["statement"], c[0], H.scale(H.statement_value(c[2]), unit)[0]) for c in (rows or [])[1:] if len(c) == 3]
+        for *key, amount in lines:
+            if amount is not None:
+                amounts[(r["url"], *key)] = max(amount, amounts.get((r["url"], *key), amount))
+    return urls, amounts
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_recheck_lists_every_difference(spark, scale):
+    root = _root(scale)
+    urls, page = _page_amounts(root)
+    loaded: dict[tuple, int] = {}
+    for r in _stored(root, "statement_lines"):
+        if r["url"] in urls and r["account"] is not None:
+            key = (r["url"], r["scope"], r["statement"], r["account"])
+            loaded[key] = max(r["amount"], loaded.get(key, r["amount"]))
+    want = {(*k, page.get(k), loaded.get(k), "not_on_page" if k not in page else "not_loaded" if k not in loaded else "different")
+            for k in page.keys() | loaded.keys() if page.get(k) != loaded.get(k)}
+    got = plans.recheck_loaded_lines(spark, root).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want and want
