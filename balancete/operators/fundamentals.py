@@ -57,8 +57,8 @@ def pivot_fundamentals(lines: DataFrame, filings: DataFrame) -> DataFrame:
     scaled = F.when(F.col("unit") == "MIL", F.col("amount") * F.lit(1000)).otherwise(F.col("amount"))
     for name, account in SHARE_ACCOUNTS.items():
         figures[name] = F.when(F.col("account") == F.lit(account), scaled)
-    per_filing = lines.groupBy(*KEY, doc_id_from_url(F.col("url")).alias("_doc_id")).agg(*[F.max(c).alias(name) for name, c in figures.items()])
-    current = per_filing.join(max_id_per_period(filings), KEY).where(F.col("_doc_id") >= F.col("max_id"))
+    per_filing = lines.groupBy(*KEY, "url").agg(*[F.max(c).alias(name) for name, c in figures.items()])
+    current = per_filing.join(max_id_per_period(filings), KEY).where(doc_id_from_url(F.col("url")) >= F.col("max_id"))
     wide = current.groupBy(*KEY).agg(*[F.max(name).alias(name) for name in figures])
     return wide.select(*KEY, *[F.coalesce(f"{name} {CONSOLIDATED}", f"{name} {INDIVIDUAL}").alias(name) for name in STATEMENT_ACCOUNTS],
                        *SHARE_ACCOUNTS)
