@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from balancete.functions import decode_entities
 from balancete.llm.groups import connected_components
+from balancete.llm.storage import stored
 
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _HREF = r"""\bhref\s*=\s*(["']?)\s*(.*?)\s*\1(?=\s|/?>)"""
@@ -93,6 +94,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], links: DataFr
     unreadable url.  Each row is judged by itself, so repeated rows stay.  Other
     columns of ``pages`` play no part.
     """
+    links = stored(links.select("url", "target"), "page-links")
+
     def judged(url: Column) -> list[Column]:
         return [url_address(url).alias("address"), matching_rule(url_host(url), url_path(url), rules).alias("found")]
 
