@@ -6,7 +6,7 @@ that change a fifth of a line leave such passages whole unless they are spread
 evenly over it.  Passages are longer in longer lines, which have more of them and
 would meet by chance more often.  Of many passages, those with the smallest hashes
 count, so that alike lines choose the same ones.  Lines that meet are compared by
-edit distance, unless their lengths alone rule it out.  Groups of linked lines keep
+edit distance, unless their lengths or words rule it out.  Groups of linked lines keep
 their first occurrence.
 
 Where many lines meet, each is compared with one of them first.  Only those
@@ -27,8 +27,12 @@ from balancete.llm.storage import stored
 
 # For lines of fewer letters than the first number: letters of a passage, and most passages of a line.
 _PASSAGES = [(25, 6, 32), (40, 8, 32), (100, 10, 32), (250, 12, 32), (500, 14, 16), (None, 20, 16)]
-# Scripts without spaces between words: a passage can start at each letter.
-_STARTS = r"(?<![^ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_STARTS = r"(?:^| )"
+# Scripts without spaces between words: a passage can start at each letter.  They all lie above U+0E00.
+_UNSPACED_STARTS = r"(?<![^ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_MAY_BE_UNSPACED = r"[\x{0E00}-\x{10FFFF}]"
+# Of lines with so many letters all or most passages count, and there are enough that alike lines share several.
+_SEVERAL_SHARED = (150, 250)
 _MARKS = 1 << 24  # in numbers of 64 bits: at most 262,144 rows
 
 
@@ -40,7 +44,8 @@ def _passages(text: Column, similarity: float) -> Column:
     n, shortest = F.length(text), 0
     chosen = []
     for limit, letters, most in _PASSAGES:
-        found = F.regexp_extract_all(text, F.lit(f"{_STARTS}(?=(.{{{letters}}}))"), F.lit(1))
+        starts = [F.regexp_extract_all(text, F.lit(f"{start}(?=(.{{{letters}}}))"), F.lit(1)) for start in (_UNSPACED_STARTS, _STARTS)]
+        found = F.when(text.rlike(_MAY_BE_UNSPACED), starts[0]).otherwise(starts[1])
         hashes = F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))), 1, most)
         here = n >= int(shortest * similarity)
         chosen.append(F.when(here & (n < limit) if limit else here, hashes).otherwise(F.array().cast("array<bigint>")))
@@ -66,6 +71,10 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _normalised(raw: Column) -> Column:
+    return F.array_join(_words(raw), " ")
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that has words: its document and place, and its text as it stands."""
     lines = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "raw"))
@@ -93,29 +102,57 @@ def _alike(x: Column, y: Column, similarity: float) -> Column:
                                                              | within(F.floor(most / 4).cast("int")) | within(most))
 
 
+def _enough_shared(passages: Column, x: Column, y: Column) -> Column:
+    """Whether lines of lengths ``x`` and ``y`` share as many passages as alike lines do."""
+    least, most = _SEVERAL_SHARED
+    return (passages > 1) | ~F.least(x, y).between(least, most - 1)
+
+
+def _long_words(text: Column) -> Column:
+    """Words of five letters or more: unlike lines of one language share mostly shorter ones."""
+    return F.filter(F.split(text, " "), lambda w: F.length(w) > 4)
+
+
+def _share_words(x: str, y: str) -> Column:
+    """Whether two rows of texts have a quarter of their different long words in common, if they have a dozen.
+
+    Alike ones do, even with errors in many words.  This is found much faster than edits are counted.
+    """
+    common = F.size(F.array_intersect(_long_words(F.col(f"{x}.text")), _long_words(F.col(f"{y}.text"))))
+    words = F.least(f"{x}.words", f"{y}.words")
+    return (words < 12) | (common * 4 >= words)
+
+
 def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of alike lines that connect every group."""
-    keys = distinct.select("same", "n", F.explode("passages").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    keys = stored(_marked(keys, F.col("key"), _marks(shared, F.col("key"))), "passages")
+    text = _normalised(F.col("raw"))
+    found = (_lines(docs, id_col, text_col).select(F.xxhash64(text).alias("same"), text.alias("text"))
+             .select("same", F.length("text").alias("n"), F.explode(_passages(F.col("text"), similarity)).alias("key")))
+    # half of the hash tells lines apart here, which keeps the largest shuffle small
+    half = F.col("same").bitwiseAND(F.lit((1 << 32) - 1))
+    shared = found.groupBy("key").agg(F.min(half).alias("least"), F.max(half).alias("most")).where("least < most")
+    keys = stored(_marked(found, F.col("key"), _marks(shared, F.col("key"))).distinct(), "passages")
     x, y = keys.alias("x"), keys.alias("y")
     met = stored(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.same") != F.col("y.same"))
-                        & _close(F.col("x.n"), F.col("y.n"), similarity), "left_semi").select("key", "same"), "meetings")
+                        & _close(F.col("x.n"), F.col("y.n"), similarity), "left_semi"), "meetings")
 
     near = stored(met.groupBy("same").agg(F.collect_set("key").alias("keys")).join(distinct, "same")
                   .select("same", "keys", "first.doc", "first.line"), "near-lines")
     place = F.struct("doc", "line")
     texts = stored(_marked(_lines(docs, id_col, text_col).drop("id"), place, _marks(near, place)).join(near, ["doc", "line"])
-                   .dropDuplicates(["doc", "line"]).select("same", "keys", F.array_join(_words(F.col("raw")), " ").alias("text")), "texts")
-    heads = met.groupBy("key").agg(F.min("same").alias("head"))
-    members = stored(met.join(heads, "key").where("same <> head"), "members")
+                   .dropDuplicates(["doc", "line"]).select("same", "keys", text.alias("text"), F.size(F.array_distinct(_long_words(text))).alias("words")), "texts")
+    heads = met.groupBy("key").agg(F.min(F.struct("same", "n")).alias("first"))
+    members = stored(met.join(heads, "key").where("same <> first.same").select("key", "same", "n", F.col("first.same").alias("head"),
+                                                                                F.col("first.n").alias("head_n")), "members")
     # two lines can meet on many keys, and are compared once
-    head_texts = texts.select(F.col("same").alias("head"), F.col("text").alias("head_text"))
-    compared = stored(members.select("same", "head").distinct().join(texts, "same").join(head_texts, "head").select(
-        "same", "head", _alike(F.col("text"), F.col("head_text"), similarity).alias("linked")), "compared")
-    judged = stored(members.join(compared, ["same", "head"]), "judged")
+    pairs = (members.groupBy("same", "head").agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("n"), F.min("head_n").alias("head_n"))
+             .where(_enough_shared(F.col("shared"), F.col("n"), F.col("head_n"))).select("same", "head"))
+    alike = _share_words("x", "y") & _alike(F.col("x.text"), F.col("y.text"), similarity)
+    compared = stored(pairs.join(texts.alias("x"), "same").join(texts.alias("y"), F.col("head") == F.col("y.same")).where(alike)
+                      .select("x.same", "head", F.lit(True).alias("linked")), "compared")
+    judged = stored(members.select("key", "same", "head").join(compared, ["same", "head"], "left").fillna(False, "linked"), "judged")
     unlike = judged.where("not linked").select("key").distinct()
-    roots = compared.where("linked").groupBy("same").agg(F.min("head").alias("root"))
+    roots = compared.groupBy("same").agg(F.min("head").alias("root"))
     rest = (judged.join(unlike, "key", "left_semi").join(texts, "same").join(roots, "same", "left")
             .withColumn("root", F.coalesce("root", "same")))
     a, b = rest.where("not linked").alias("a"), rest.alias("b")
@@ -123,8 +160,10 @@ def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, sim
                     & (F.col("b.linked") | (F.col("a.same") > F.col("b.same")))
                     & (F.col("a.root") != F.col("b.root")) & _close(F.length("a.text"), F.length("b.text"), similarity)
                     & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key"))
+                    & _enough_shared(F.size(F.array_intersect("a.keys", "b.keys")), F.length("a.text"), F.length("b.text"))
+                    & _share_words("a", "b")
                     & _alike(F.col("a.text"), F.col("b.text"), similarity))
-    return (compared.where("linked").select(F.col("same").alias("a"), F.col("head").alias("b"))
+    return (compared.select(F.col("same").alias("a"), F.col("head").alias("b"))
             .union(others.select("a.same", "b.same")))
 
 
@@ -137,11 +176,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     letters or digits always stay.  Rows equal in id and text count as one
     document; a null id comes before all others.
     """
-    words = _lines(docs, id_col, text_col).select("id", "doc", "line", _words(F.col("raw")).alias("words"))
-    found = stored(words.select("id", "doc", "line", F.xxhash64("words").alias("same"), F.array_join("words", " ").alias("text"))
-                   .select("id", "doc", "line", "same", F.length("text").alias("n"), _passages(F.col("text"), similarity).alias("passages")), "lines")
+    found = stored(_lines(docs, id_col, text_col).select("id", "doc", "line", F.xxhash64(_normalised(F.col("raw"))).alias("same")), "lines")
     place = F.struct("id", "doc", "line")
-    distinct = stored(found.groupBy("same").agg(F.any_value("passages").alias("passages"), F.min("n").alias("n"), F.min(place).alias("first")), "distinct-lines")
+    distinct = stored(found.groupBy("same").agg(F.min(place).alias("first")), "distinct-lines")
     groups = connected_components(_links(docs, distinct, id_col, text_col, similarity)).withColumnRenamed("id", "same")
     group = F.coalesce("component", "same").alias("group")
     kept = (distinct.join(groups, "same", "left").groupBy(group).agg(F.min("first").alias("kept")))
