@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     Each round points every item's larger neighbours, then its smaller ones, at
     its smallest neighbour, until only stars are left.  Rounds grow with the
     logarithm of the longest chain.  Only minima and joins are used, so an item
-    with very many neighbours is pre-aggregated and split like any skewed key.
+    with very many neighbours is pre-aggregated and split like any skewed key.  Raises if
+    ``max_rounds`` rounds don't suffice.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
@@ -62,5 +63,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         if now == before:
             break
         before = now
+    else:
+        raise RuntimeError(f"groups still grow after {max_rounds} rounds")
     roots = edges.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from balancete.llm.groups import connected_components
 from balancete.llm.urls import judge_urls, page_links
 
 RULES = [("org/", "allow"), ("bad.org/es/", "block"), ("com/de/", "block"), ("spam.net/", "block"), ("spam.net/fine", "allow")]
@@ -52,3 +55,10 @@ def test_links_that_pages_declare(spark):
 
 def test_no_pages(spark):
     assert _judge(spark, []) == {}
+
+
+def test_unfinished_groups_are_no_result(spark):
+    chain = spark.range(200).selectExpr("id as a", "id + 1 as b")
+    assert connected_components(chain).select("component").distinct().count() == 1
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=2)
