@@ -33,7 +33,7 @@ _UNSPACED_STARTS = r"(?<![^ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{Is
 _MAY_BE_UNSPACED = r"[\x{0E00}-\x{10FFFF}]"
 # Of lines with so many letters all or most passages count, and there are enough that alike lines share several.
 _SEVERAL_SHARED = (150, 250)
-_MARKS = 1 << 24  # in numbers of 64 bits: at most 262,144 rows
+_MARKS = 1 << 26  # in numbers of 64 bits: at most 1,048,576 rows
 
 
 def _passages(text: Column, similarity: float) -> Column:
