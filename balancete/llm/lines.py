@@ -1,4 +1,4 @@
-"""Remove lines that repeat another line, exactly or nearly, with DataFrame operations only.
+"""Remove lines that repeat another line, exactly or nearly.
 
 Lines are compared by their words in lower case, without punctuation.  Lines meet
 when they share a passage: some letters in a row, from the start of a word.  Edits
@@ -19,38 +19,97 @@ leave out most of those before a shuffle; the exact join that follows decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.llm.groups import connected_components
 from balancete.llm.storage import stored
+from balancete.llm.words import run_hashes, slices
 
 # For lines of fewer letters than the first number: letters of a passage, and most passages of a line.
 _PASSAGES = [(25, 6, 32), (40, 8, 32), (100, 10, 32), (250, 12, 32), (500, 14, 16), (None, 20, 16)]
-_STARTS = r"(?:^| )"
-# Scripts without spaces between words: a passage can start at each letter.  They all lie above U+0E00.
-_UNSPACED_STARTS = r"(?<![^ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
-_MAY_BE_UNSPACED = r"[\x{0E00}-\x{10FFFF}]"
 # Of lines with so many letters all or most passages count, and there are enough that alike lines share several.
 _SEVERAL_SHARED = (150, 250)
+# Code points of scripts without spaces between words, where a passage can start at each letter:
+# Thai and Lao, Myanmar, Khmer, Han and kana.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
+_LAST_MARK = 0x20000  # all code points from here on are taken as letters
 _MARKS = 1 << 26  # in numbers of 64 bits: at most 1,048,576 rows
 
 
-def _passages(text: Column, similarity: float) -> Column:
-    """Hashes of the passages on which a line meets others.
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """The lower-case form of each code point that is a letter or digit, and 0 for all others."""
+    return np.array([ord(c.lower()[0]) if c.isalnum() else 0 for c in map(chr, range(_LAST_MARK))], dtype=np.uint32)
+
+
+def _line_passages(texts: list[str | None], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of ``texts`` that have words, in order.
 
-    An alike line can be longer and have longer passages, so a line just below a limit has those too.
+    For each its text, its place there, a hash of its words, their length, and
+    the passages on which it meets other lines, as offsets and hashes.  An alike
+    line can be longer and have longer passages, so a line just below a limit has those too.
     """
-    n, shortest = F.length(text), 0
-    chosen = []
-    for limit, letters, most in _PASSAGES:
-        starts = [F.regexp_extract_all(text, F.lit(f"{start}(?=(.{{{letters}}}))"), F.lit(1)) for start in (_UNSPACED_STARTS, _STARTS)]
-        found = F.when(text.rlike(_MAY_BE_UNSPACED), starts[0]).otherwise(starts[1])
-        hashes = F.slice(F.sort_array(F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))), 1, most)
-        here = n >= int(shortest * similarity)
-        chosen.append(F.when(here & (n < limit) if limit else here, hashes).otherwise(F.array().cast("array<bigint>")))
+    data = np.frombuffer("\n".join(["", *(t or "" for t in texts), ""]).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    letters = np.where(data < _LAST_MARK, _letters()[np.minimum(data, _LAST_MARK - 1)], data)
+    word = letters != 0
+    begins = np.flatnonzero(word[1:] & ~word[:-1])
+    word[begins] = True  # the character before each word stands for a space
+    chars = letters[word]
+    starts = np.flatnonzero(chars == 0) + 1
+    line_of, first_word = np.unique(np.searchsorted(np.flatnonzero(data == 10), begins, side="right") - 1, return_index=True)
+    first = starts[first_word]
+    end = np.append(first[1:] - 1, len(chars))[: len(first)]
+    n = end - first
+
+    if len(chars) and chars.max() >= _UNSPACED[0][0]:
+        unspaced = np.logical_or.reduce([(chars >= low) & (chars <= high) for low, high in _UNSPACED])
+        starts = np.union1d(starts, np.flatnonzero(unspaced))
+    line = np.searchsorted(first, starts, side="right") - 1
+    found, shortest = [], 0
+    for i, (limit, size, most) in enumerate(_PASSAGES):
+        chosen = (n >= int(shortest * similarity)) & (n < (limit or np.inf))
+        here = np.flatnonzero(chosen[line] & (starts + size <= end[line]))
+        found.append((starts[here], np.full(len(here), size), line[here] * len(_PASSAGES) + i))
         shortest = limit
-    return F.concat(*chosen)
+    begin, size, group = (np.concatenate(x) for x in zip(*found))
+    hashes = run_hashes(chars, np.append(begin, first), np.append(begin + size, end))
+    hashes, same = hashes[: len(begin)], hashes[len(begin):]
+    order = np.argsort((group.astype(np.uint64) << np.uint64(38)) | (hashes >> np.uint64(26)))
+    group, hashes = group[order], hashes[order]
+    new = np.append(True, (group[1:] != group[:-1]) | (hashes[1:] != hashes[:-1]))[: len(group)]
+    group, hashes = group[new], hashes[new]
+    rank = np.arange(len(group)) - np.searchsorted(group, group)
+    few = rank < np.array([most for _, _, most in _PASSAGES])[group % len(_PASSAGES)]
+    offsets = np.searchsorted(group[few] // len(_PASSAGES), np.arange(len(first) + 1))
+
+    text_lines = np.cumsum([0, *((t or "").count("\n") + 1 for t in texts)])
+    text = np.searchsorted(text_lines, line_of, side="right") - 1
+    return text, line_of - text_lines[text], same.view(np.int64), n, offsets, hashes[few].view(np.int64)
+
+
+def _read_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """Every line that has words: its document and place, hash and length of its words, and its passages."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for part in slices(texts):
+                text, line, same, n, offsets, keys = _line_passages(texts[part], similarity)
+                row = pa.array(text + part.start)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(row), batch.column("doc").take(row), pa.array(line, pa.int32()), pa.array(same),
+                     pa.array(n, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))],
+                    names=["id", "doc", "line", "same", "n", "keys"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+            .mapInArrow(read, f"id {id_type}, doc long, line int, same long, n int, keys array<long>"))
 
 
 def _marks(df: DataFrame, key: Column) -> DataFrame:
@@ -123,11 +182,10 @@ def _share_words(x: str, y: str) -> Column:
     return (words < 12) | (common * 4 >= words)
 
 
-def _links(docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+def _links(docs: DataFrame, lines: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of alike lines that connect every group."""
     text = _normalised(F.col("raw"))
-    found = (_lines(docs, id_col, text_col).select(F.xxhash64(text).alias("same"), text.alias("text"))
-             .select("same", F.length("text").alias("n"), F.explode(_passages(F.col("text"), similarity)).alias("key")))
+    found = lines.select("same", "n", F.explode("keys").alias("key"))
     # half of the hash tells lines apart here, which keeps the largest shuffle small
     half = F.col("same").bitwiseAND(F.lit((1 << 32) - 1))
     shared = found.groupBy("key").agg(F.min(half).alias("least"), F.max(half).alias("most")).where("least < most")
@@ -176,10 +234,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     letters or digits always stay.  Rows equal in id and text count as one
     document; a null id comes before all others.
     """
-    found = stored(_lines(docs, id_col, text_col).select("id", "doc", "line", F.xxhash64(_normalised(F.col("raw"))).alias("same")), "lines")
+    found = stored(_read_lines(docs, id_col, text_col, similarity), "lines")
     place = F.struct("id", "doc", "line")
     distinct = stored(found.groupBy("same").agg(F.min(place).alias("first")), "distinct-lines")
-    groups = connected_components(_links(docs, distinct, id_col, text_col, similarity)).withColumnRenamed("id", "same")
+    groups = connected_components(_links(docs, found, distinct, id_col, text_col, similarity)).withColumnRenamed("id", "same")
     group = F.coalesce("component", "same").alias("group")
     kept = (distinct.join(groups, "same", "left").groupBy(group).agg(F.min("first").alias("kept")))
     stays = distinct.join(groups, "same", "left").select("same", group).join(kept, "group").select("same", "kept")
