@@ -39,6 +39,12 @@ _SEVERAL_SHARED = (150, 250)
 # Thai and Lao, Myanmar, Khmer, Han and kana.
 _UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 _LAST_MARK = 0x20000  # all code points from here on are taken as letters
+_GRAM, _GRAM_CELLS, _SIGNATURE_BITS = 6, 512, 256
+_SIGNATURE = [f"bits{i}" for i in range(_SIGNATURE_BITS // 64)]
+# Lines with errors in every tenth letter differ in 82 bits on average, with every fifth word replaced in 70,
+# and unlike ones in about 120.
+# Signatures of shorter lines vary too much, and edits in those are counted fast.
+_MOST_BITS, _LEAST_SIGNED = 108, 40
 _MARKS = 1 << 26  # in numbers of 64 bits: at most 1,048,576 rows
 
 
@@ -48,10 +54,32 @@ def _letters() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if c.isalnum() else 0 for c in map(chr, range(_LAST_MARK))], dtype=np.uint32)
 
 
-def _line_passages(texts: list[str | None], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _directions() -> np.ndarray:
+    return np.random.default_rng(1).choice(np.array([-1, 1], dtype=np.float32), (_GRAM_CELLS, _SIGNATURE_BITS))
+
+
+def _signatures(chars: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """SimHash of each line: on which side of fixed random planes its counts of letter sequences lie."""
+    begin = np.arange(max(0, len(chars) - _GRAM + 1))
+    line = np.repeat(np.arange(len(first)), np.append(first[1:], len(chars) + 1) - first)[: len(begin)]
+    inside = begin + _GRAM <= end[line]
+    begin, line = begin[inside], line[inside]
+    grams = run_hashes(chars, begin, begin + _GRAM)
+    cell, sign = (grams % np.uint64(_GRAM_CELLS)).astype(np.int64), np.where(grams >> np.uint64(63), 1.0, -1.0)
+    out = []
+    for low in range(0, len(first), 2048):
+        high = min(low + 2048, len(first))
+        here = slice(*np.searchsorted(line, [low, high]))
+        counts = np.bincount((line[here] - low) * _GRAM_CELLS + cell[here], sign[here], (high - low) * _GRAM_CELLS)
+        out.append(np.packbits(counts.astype(np.float32).reshape(-1, _GRAM_CELLS) @ _directions() > 0, axis=1).view(np.int64))
+    return np.concatenate([np.zeros((0, _SIGNATURE_BITS // 64), np.int64), *out])
+
+
+def _line_passages(texts: list[str | None], similarity: float) -> tuple[np.ndarray, ...]:
     """The lines of ``texts`` that have words, in order.
 
-    For each its text, its place there, a hash of its words, their length, and
+    For each its text, its place there, a hash of its words, their length, their signature, and
     the passages on which it meets other lines, as offsets and hashes.  An alike
     line can be longer and have longer passages, so a line just below a limit has those too.
     """
@@ -90,26 +118,26 @@ def _line_passages(texts: list[str | None], similarity: float) -> tuple[np.ndarr
 
     text_lines = np.cumsum([0, *((t or "").count("\n") + 1 for t in texts)])
     text = np.searchsorted(text_lines, line_of, side="right") - 1
-    return text, line_of - text_lines[text], same.view(np.int64), n, offsets, hashes[few].view(np.int64)
+    return text, line_of - text_lines[text], same.view(np.int64), n, _signatures(chars, first, end), offsets, hashes[few].view(np.int64)
 
 
 def _read_lines(docs: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
-    """Every line that has words: its document and place, hash and length of its words, and its passages."""
+    """Every line that has words: its document and place, hash, length and signature of its words, and its passages."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in slices(texts):
-                text, line, same, n, offsets, keys = _line_passages(texts[part], similarity)
+                text, line, same, n, signature, offsets, keys = _line_passages(texts[part], similarity)
                 row = pa.array(text + part.start)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(row), batch.column("doc").take(row), pa.array(line, pa.int32()), pa.array(same),
-                     pa.array(n, pa.int32()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))],
-                    names=["id", "doc", "line", "same", "n", "keys"])
+                     pa.array(n, pa.int32()), *(pa.array(bits) for bits in signature.T.copy()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys))],
+                    names=["id", "doc", "line", "same", "n", *_SIGNATURE, "keys"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-            .mapInArrow(read, f"id {id_type}, doc long, line int, same long, n int, keys array<long>"))
+            .mapInArrow(read, f"id {id_type}, doc long, line int, same long, n int, {' long, '.join(_SIGNATURE)} long, keys array<long>"))
 
 
 def _marks(df: DataFrame, key: Column) -> DataFrame:
@@ -182,47 +210,57 @@ def _share_words(x: str, y: str) -> Column:
     return (words < 12) | (common * 4 >= words)
 
 
+def _maybe_alike(x: str, y: str, similarity: float) -> Column:
+    """Whether lengths and signatures of two rows allow their lines to be alike."""
+    bits = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in _SIGNATURE), F.lit(0))
+    return _close(F.col(f"{x}.n"), F.col(f"{y}.n"), similarity) & ((F.least(f"{x}.n", f"{y}.n") < _LEAST_SIGNED) | (bits <= _MOST_BITS))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
+    """The ``pairs`` ``a``, ``b`` whose edit distance is small; only texts of lines in a pair are read and moved."""
+    text = _normalised(F.col("raw"))
+    place = F.struct("doc", "line")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("same")).distinct().join(distinct, "same")
+                    .select("same", "first.doc", "first.line"), "wanted-lines")
+    rows = docs.withColumn("_doc", F.xxhash64(id_col, text_col))
+    rows = _marked(rows, F.col("_doc"), _marks(wanted, F.col("doc")))
+    texts = stored(_marked(_lines(rows, id_col, text_col).drop("id"), place, _marks(wanted, place)).join(wanted, ["doc", "line"])
+                   .dropDuplicates(["same"]).select("same", text.alias("text"), F.size(F.array_distinct(_long_words(text))).alias("words")), "texts")
+    both = pairs.join(texts.alias("x"), F.col("a") == F.col("x.same")).join(texts.alias("y"), F.col("b") == F.col("y.same"))
+    return both.where(_share_words("x", "y") & _alike(F.col("x.text"), F.col("y.text"), similarity)).select("a", "b")
+
+
 def _links(docs: DataFrame, lines: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of alike lines that connect every group."""
-    text = _normalised(F.col("raw"))
     found = lines.select("same", "n", F.explode("keys").alias("key"))
     # half of the hash tells lines apart here, which keeps the largest shuffle small
     half = F.col("same").bitwiseAND(F.lit((1 << 32) - 1))
     shared = found.groupBy("key").agg(F.min(half).alias("least"), F.max(half).alias("most")).where("least < most")
-    keys = stored(_marked(found, F.col("key"), _marks(shared, F.col("key"))).distinct(), "passages")
-    x, y = keys.alias("x"), keys.alias("y")
-    met = stored(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.same") != F.col("y.same"))
-                        & _close(F.col("x.n"), F.col("y.n"), similarity), "left_semi"), "meetings")
+    keys = stored(_marked(found, F.col("key"), _marks(shared, F.col("key"))).select("key", "same").distinct(), "passages")
+    heads = keys.groupBy("key").agg(F.min("same").alias("head"), F.max("same").alias("last")).where("head < last").drop("last")
+    members = stored(keys.join(heads, "key").where("same <> head"), "members")
 
-    near = stored(met.groupBy("same").agg(F.collect_set("key").alias("keys")).join(distinct, "same")
-                  .select("same", "keys", "first.doc", "first.line"), "near-lines")
-    place = F.struct("doc", "line")
-    texts = stored(_marked(_lines(docs, id_col, text_col).drop("id"), place, _marks(near, place)).join(near, ["doc", "line"])
-                   .dropDuplicates(["doc", "line"]).select("same", "keys", text.alias("text"), F.size(F.array_distinct(_long_words(text))).alias("words")), "texts")
-    heads = met.groupBy("key").agg(F.min(F.struct("same", "n")).alias("first"))
-    members = stored(met.join(heads, "key").where("same <> first.same").select("key", "same", "n", F.col("first.same").alias("head"),
-                                                                                F.col("first.n").alias("head_n")), "members")
+    signed = distinct.select("same", "n", *_SIGNATURE)
     # two lines can meet on many keys, and are compared once
-    pairs = (members.groupBy("same", "head").agg(F.count(F.lit(1)).alias("shared"), F.min("n").alias("n"), F.min("head_n").alias("head_n"))
-             .where(_enough_shared(F.col("shared"), F.col("n"), F.col("head_n"))).select("same", "head"))
-    alike = _share_words("x", "y") & _alike(F.col("x.text"), F.col("y.text"), similarity)
-    compared = stored(pairs.join(texts.alias("x"), "same").join(texts.alias("y"), F.col("head") == F.col("y.same")).where(alike)
-                      .select("x.same", "head", F.lit(True).alias("linked")), "compared")
-    judged = stored(members.select("key", "same", "head").join(compared, ["same", "head"], "left").fillna(False, "linked"), "judged")
+    pairs = members.groupBy(F.col("same").alias("a"), F.col("head").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    pairs = (pairs.join(signed.alias("x"), F.col("a") == F.col("x.same")).join(signed.alias("y"), F.col("b") == F.col("y.same"))
+             .where(_maybe_alike("x", "y", similarity) & _enough_shared(F.col("shared"), F.col("x.n"), F.col("y.n"))).select("a", "b"))
+    compared = stored(_verified(stored(pairs, "head-pairs"), docs, distinct, id_col, text_col, similarity), "compared")
+
+    linked = compared.select(F.col("a").alias("same"), F.col("b").alias("head"), F.lit(True).alias("linked"))
+    judged = members.join(linked, ["same", "head"], "left").fillna(False, "linked")
+    roots = compared.groupBy(F.col("a").alias("same")).agg(F.min("b").alias("root"))
     unlike = judged.where("not linked").select("key").distinct()
-    roots = compared.groupBy("same").agg(F.min("head").alias("root"))
-    rest = (judged.join(unlike, "key", "left_semi").join(texts, "same").join(roots, "same", "left")
-            .withColumn("root", F.coalesce("root", "same")))
-    a, b = rest.where("not linked").alias("a"), rest.alias("b")
-    others = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.same") != F.col("b.same"))
-                    & (F.col("b.linked") | (F.col("a.same") > F.col("b.same")))
-                    & (F.col("a.root") != F.col("b.root")) & _close(F.length("a.text"), F.length("b.text"), similarity)
-                    & (F.array_min(F.array_intersect("a.keys", "b.keys")) == F.col("a.key"))
-                    & _enough_shared(F.size(F.array_intersect("a.keys", "b.keys")), F.length("a.text"), F.length("b.text"))
-                    & _share_words("a", "b")
-                    & _alike(F.col("a.text"), F.col("b.text"), similarity))
-    return (compared.select(F.col("same").alias("a"), F.col("head").alias("b"))
-            .union(others.select("a.same", "b.same")))
+    rest = stored(judged.join(unlike, "key").join(signed, "same").join(roots, "same", "left")
+                  .select("key", "same", "linked", "n", *_SIGNATURE, F.coalesce("root", "same").alias("root")), "unlike-lines")
+    a, b = rest.where("not linked").alias("x"), rest.alias("y")
+    others = (a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.same") != F.col("y.same"))
+                     & (F.col("y.linked") | (F.col("x.same") > F.col("y.same")))
+                     & (F.col("x.root") != F.col("y.root")) & _maybe_alike("x", "y", similarity))
+              .groupBy(F.greatest("x.same", "y.same").alias("a"), F.least("x.same", "y.same").alias("b"))
+              .agg(F.count(F.lit(1)).alias("shared"), F.min("x.n").alias("n"), F.min("y.n").alias("m"))
+              .where(_enough_shared(F.col("shared"), F.col("n"), F.col("m"))).select("a", "b"))
+    return compared.union(_verified(stored(others, "other-pairs"), docs, distinct, id_col, text_col, similarity))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -236,7 +274,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = stored(_read_lines(docs, id_col, text_col, similarity), "lines")
     place = F.struct("id", "doc", "line")
-    distinct = stored(found.groupBy("same").agg(F.min(place).alias("first")), "distinct-lines")
+    distinct = stored(found.groupBy("same").agg(F.min(place).alias("first"), *(F.min(c).alias(c) for c in ["n", *_SIGNATURE])), "distinct-lines")
     groups = connected_components(_links(docs, found, distinct, id_col, text_col, similarity)).withColumnRenamed("id", "same")
     group = F.coalesce("component", "same").alias("group")
     kept = (distinct.join(groups, "same", "left").groupBy(group).agg(F.min("first").alias("kept")))
