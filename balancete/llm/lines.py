@@ -19,6 +19,7 @@ leave out most of those before a shuffle; the exact join that follows decides.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -178,15 +179,32 @@ def _close(x: Column, y: Column, similarity: float) -> Column:
     return F.abs(x - y) <= _edits(x, y, similarity)
 
 
-def _alike(x: Column, y: Column, similarity: float) -> Column:
-    """Whether the edit distance of two texts is small for their length.
+def edit_distance(x: str, y: str) -> int:
+    """Fewest insertions, deletions and replacements of letters that turn ``x`` into ``y``.
 
-    The time rises with the limit, so low limits are tried first: most alike lines differ in few words.
+    Whole columns of the table of distances are kept in the bits of two numbers
+    (where it rises and where it falls), so a letter of ``y`` takes a dozen operations.
     """
-    most = _edits(F.length(x), F.length(y), similarity)
-    within = lambda limit: F.call_function("levenshtein", x, y, limit) >= 0
-    return _close(F.length(x), F.length(y), similarity) & (within(F.least(most, F.lit(20))) | within(F.floor(most / 16).cast("int"))
-                                                             | within(F.floor(most / 4).cast("int")) | within(most))
+    same = len(os.path.commonprefix((x, y)))
+    x, y = x[same:], y[same:]
+    same = len(os.path.commonprefix((x[::-1], y[::-1])))
+    x, y = x[: len(x) - same], y[: len(y) - same]
+    if not x or not y:
+        return len(x) + len(y)
+    places: dict[str, int] = {}
+    bit = 1
+    for c in x:
+        places[c] = places.get(c, 0) | bit
+        bit <<= 1
+    every, wide = bit - 1, bit * 4 - 1
+    rises, falls, find = every, 0, places.get
+    for c in y:
+        equal = find(c, 0)
+        across = (((equal & rises) + rises) ^ rises) | equal
+        up = (falls | (wide ^ (across | rises))) << 1 | 1
+        equal |= falls
+        rises, falls = ((rises & across) << 1 | (wide ^ (wide & (equal | up)))) & every, up & equal
+    return len(y) + rises.bit_count() - falls.bit_count()
 
 
 def _enough_shared(passages: Column, x: Column, y: Column) -> Column:
@@ -195,21 +213,6 @@ def _enough_shared(passages: Column, x: Column, y: Column) -> Column:
     return (passages > 1) | ~F.least(x, y).between(least, most - 1)
 
 
-def _long_words(text: Column) -> Column:
-    """Words of five letters or more: unlike lines of one language share mostly shorter ones."""
-    return F.filter(F.split(text, " "), lambda w: F.length(w) > 4)
-
-
-def _share_words(x: str, y: str) -> Column:
-    """Whether two rows of texts have a quarter of their different long words in common, if they have a dozen.
-
-    Alike ones do, even with errors in many words.  This is found much faster than edits are counted.
-    """
-    common = F.size(F.array_intersect(_long_words(F.col(f"{x}.text")), _long_words(F.col(f"{y}.text"))))
-    words = F.least(f"{x}.words", f"{y}.words")
-    return (words < 12) | (common * 4 >= words)
-
-
 def _maybe_alike(x: str, y: str, similarity: float) -> Column:
     """Whether lengths and signatures of two rows allow their lines to be alike."""
     bits = sum((F.bit_count(F.col(f"{x}.{b}").bitwiseXOR(F.col(f"{y}.{b}"))) for b in _SIGNATURE), F.lit(0))
@@ -225,9 +228,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, id_col: st
     rows = docs.withColumn("_doc", F.xxhash64(id_col, text_col))
     rows = _marked(rows, F.col("_doc"), _marks(wanted, F.col("doc")))
     texts = stored(_marked(_lines(rows, id_col, text_col).drop("id"), place, _marks(wanted, place)).join(wanted, ["doc", "line"])
-                   .dropDuplicates(["same"]).select("same", text.alias("text"), F.size(F.array_distinct(_long_words(text))).alias("words")), "texts")
+                   .dropDuplicates(["same"]).select("same", text.alias("text")), "texts")
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
+            near = [edit_distance(x, y) <= max(len(x), len(y)) * (1 - similarity) + 1e-9 for x, y in both]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
     both = pairs.join(texts.alias("x"), F.col("a") == F.col("x.same")).join(texts.alias("y"), F.col("b") == F.col("y.same"))
-    return both.where(_share_words("x", "y") & _alike(F.col("x.text"), F.col("y.text"), similarity)).select("a", "b")
+    return both.select("a", "b", F.col("x.text").alias("x"), F.col("y.text").alias("y")).mapInArrow(alike, "a long, b long")
 
 
 def _links(docs: DataFrame, lines: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:
