@@ -207,6 +207,18 @@ def edit_distance(x: str, y: str) -> int:
     return len(y) + rises.bit_count() - falls.bit_count()
 
 
+def alike(x: str, y: str, similarity: float) -> bool:
+    """Whether edits change at most ``1 - similarity`` of the longer text.
+
+    The distance is at least that of two equally long beginnings, less the difference in length, so most unlike texts are told by those.
+    """
+    most, apart = int(max(len(x), len(y)) * (1 - similarity) + 1e-9), abs(len(x) - len(y))
+    begin = 2 * (most + apart)
+    if begin < 0.7 * min(len(x), len(y)) and edit_distance(x[:begin], y[:begin]) > most + apart:
+        return False
+    return edit_distance(x, y) <= most
+
+
 def _enough_shared(passages: Column, x: Column, y: Column) -> Column:
     """Whether lines of lengths ``x`` and ``y`` share as many passages as alike lines do."""
     least, most = _SEVERAL_SHARED
@@ -230,14 +242,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, id_col: st
     texts = stored(_marked(_lines(rows, id_col, text_col).drop("id"), place, _marks(wanted, place)).join(wanted, ["doc", "line"])
                    .dropDuplicates(["same"]).select("same", text.alias("text")), "texts")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())
-            near = [edit_distance(x, y) <= max(len(x), len(y)) * (1 - similarity) + 1e-9 for x, y in both]
+            near = [alike(x, y, similarity) for x, y in both]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     both = pairs.join(texts.alias("x"), F.col("a") == F.col("x.same")).join(texts.alias("y"), F.col("b") == F.col("y.same"))
-    return both.select("a", "b", F.col("x.text").alias("x"), F.col("y.text").alias("y")).mapInArrow(alike, "a long, b long")
+    return both.select("a", "b", F.col("x.text").alias("x"), F.col("y.text").alias("y")).mapInArrow(keep_alike, "a long, b long")
 
 
 def _links(docs: DataFrame, lines: DataFrame, distinct: DataFrame, id_col: str, text_col: str, similarity: float) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from balancete.llm.lines import drop_repeated_lines, repeated_lines
+from balancete.llm.lines import alike, drop_repeated_lines, edit_distance, repeated_lines
 
 
 def test_repeats_and_near_repeats_go(spark):
@@ -55,3 +55,20 @@ def test_alike_lines_of_ordinary_length_against_brute_force(spark):
     found = [kept.get(a, a) == kept.get(b, b) for a, b in pairs]
     assert len(pairs) > 300 and sum(found) >= 0.98 * len(found)
     assert all(kept_id // 3 == i // 3 for i, kept_id in kept.items())
+
+
+def test_edits_against_the_whole_table_of_distances():
+    def table(x, y):
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            above, row = row, [i]
+            for j, b in enumerate(y, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+        return row[-1]
+
+    rng = random.Random(3)
+    for n in [*range(40)] * 20:
+        x = "".join(rng.choice("ab é\U0001f600") for _ in range(n))
+        y = "".join(rng.choice(["", "b", "ab"]) if rng.random() < 0.15 else c for c in x) if n % 2 else x[::-1]
+        assert edit_distance(x, y) == table(x, y)
+        assert alike(x, y, 0.8) == (table(x, y) <= 0.2 * max(len(x), len(y)) + 1e-9)
