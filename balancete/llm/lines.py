@@ -6,8 +6,8 @@ that change a fifth of a line leave such passages whole unless they are spread
 evenly over it.  Passages are longer in longer lines, which have more of them and
 would meet by chance more often.  Of many passages, those with the smallest hashes
 count, so that alike lines choose the same ones.  Lines that meet are compared by
-edit distance, unless their lengths or words rule it out.  Groups of linked lines keep
-their first occurrence.
+edit distance, unless their lengths or signatures (SimHash) rule it out.  Groups of
+linked lines keep their first occurrence.
 
 Where many lines meet, each is compared with one of them first.  Only those
 that are unlike it are compared with all the others, which finds the same
@@ -292,7 +292,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one with the smallest id, and of those the first.  Lines are alike when
     edits change at most ``1 - similarity`` of the longer one.  Lines without
     letters or digits always stay.  Rows equal in id and text count as one
-    document; a null id comes before all others.
+    document; a null id comes before all others.  Null and empty texts have no
+    lines.  Lines of any length are compared whole; the time for two alike lines
+    grows with the square of their length.
     """
     found = stored(_read_lines(docs, id_col, text_col, similarity), "lines")
     place = F.struct("id", "doc", "line")
