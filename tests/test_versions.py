@@ -149,3 +149,12 @@ def test_work_list_positions_match_reference_sql(spark, mid_root):
     con = duck(mid_root)
     assert_same(plans.sort_company_period(spark, mid_root), con, v.SORT_COMPANY_PERIOD_SQL)
     assert_same(plans.next_work_batch(spark, mid_root), con, v.NEXT_WORK_BATCH_SQL)
+
+
+@pytest.mark.parametrize("job", [v.attach_replacement_url])
+def test_lines_are_counted_down_to_filings_before_any_sort(spark, capsys, job):
+    lines, filings = spark.createDataFrame([_line(1), _line(1), _line(2)], STATEMENT_LINES), spark.createDataFrame([_filing(2), _filing(3)], FILINGS)
+    capsys.readouterr()
+    job(lines, filings).explain()
+    first = [row for row in capsys.readouterr().out.splitlines() if "Aggregate(" in row and "partial_max" in row][-1]
+    assert "HashAggregate" in first and "url" in first.split("functions=")[0]
