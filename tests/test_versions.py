@@ -151,7 +151,7 @@ def test_work_list_positions_match_reference_sql(spark, mid_root):
     assert_same(plans.next_work_batch(spark, mid_root), con, v.NEXT_WORK_BATCH_SQL)
 
 
-@pytest.mark.parametrize("job", [v.attach_replacement_url, v.reconcile_filings])
+@pytest.mark.parametrize("job", [v.attach_replacement_url, v.reconcile_filings, v.restated_periods])
 def test_lines_are_counted_down_to_filings_before_any_sort(spark, capsys, job):
     lines, filings = spark.createDataFrame([_line(1), _line(1), _line(2)], STATEMENT_LINES), spark.createDataFrame([_filing(2), _filing(3)], FILINGS)
     capsys.readouterr()
