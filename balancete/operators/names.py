@@ -8,36 +8,46 @@ from pyspark.sql import functions as F
 from balancete.functions import normalize_names, strip_legal_status
 
 MAX_EDITS = 3
-_PIECES = MAX_EDITS + 1
+_CHOSEN = MAX_EDITS + 1
+_LETTERS, _MOST_PIECES = 3, 10  # of a piece, at least, where the text is long enough; pieces of a text
+
+
+def _count(length: Column) -> Column:
+    return F.least(F.lit(_MOST_PIECES), F.greatest(F.lit(_CHOSEN), F.floor(length / _LETTERS))).cast("int")
 
 
 def _piece(length: Column, i: Column) -> tuple[Column, Column]:
     """Start and length of piece ``i`` of a text cut into equal pieces; the last ones take what is left over."""
-    size, longer = F.floor(length / _PIECES), length % _PIECES
-    first_longer = _PIECES - longer
+    count = _count(length)
+    size, longer = F.floor(length / count), length % count
+    first_longer = count - longer
     return i * size + F.greatest(F.lit(0), i - first_longer), size + (i >= first_longer).cast("int")
 
 
 def _pieces(names: DataFrame) -> DataFrame:
-    """The pieces of each name with their number and the name's length."""
+    """The four rarest pieces of each name with their number and the name's length."""
+    n = F.length("name")
     start, size = _piece(F.col("n"), F.col("i"))
-    numbered = names.select("name", F.length("name").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("i"))
-    return numbered.select("name", "n", "i", F.substring("name", (start + 1).cast("int"), size.cast("int")).alias("piece"))
+    numbered = names.select("name", n.alias("n"), F.explode(F.sequence(F.lit(0), _count(n) - 1)).alias("i"))
+    pieces = numbered.select("name", "n", "i", F.substring("name", (start + 1).cast("int"), size.cast("int")).alias("piece"))
+    common = pieces.groupBy("n", "i", "piece").agg(F.count(F.lit(1)).alias("names"))
+    by_rarity = F.array_sort(F.collect_list(F.struct("names", "i", "piece")))
+    rarest = pieces.join(common, ["n", "i", "piece"]).groupBy("name", "n").agg(F.slice(by_rarity, 1, _CHOSEN).alias("chosen"))
+    return rarest.select("name", "n", F.inline("chosen")).drop("names")
 
 
 def _passages(names: DataFrame) -> DataFrame:
     """The parts of each name that can equal a piece of a name as long or up to three letters shorter.
 
-    Of the letters added before a piece, at most as many can stand there as pieces
-    before it were edited, and likewise behind it, which leaves few places.
+    A piece moves by one place for each letter added or removed before it, and
+    the edits behind it make up the difference in length, which leaves few places.
     """
     m, n, i = F.length("name"), F.col("n"), F.col("i")
     shorter = names.select("name", F.explode(F.sequence(F.greatest(m - MAX_EDITS, F.lit(1)), m)).alias("n"))
-    numbered = shorter.select("name", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("i"))
+    numbered = shorter.select("name", "n", F.explode(F.sequence(F.lit(0), _count(n) - 1)).alias("i"))
     start, size = _piece(n, i)
-    added = m - n
-    first = F.greatest(F.lit(0), start - i, start + added - (MAX_EDITS - i))
-    last = F.least(m - size, start + i, start + added + (MAX_EDITS - i))
+    spare = F.floor((MAX_EDITS - (m - n)) / 2)
+    first, last = F.greatest(F.lit(0), start - spare), F.least(m - size, start + (m - n) + spare)
     places = numbered.withColumns({"size": size, "first": first, "last": last}).where("first <= last").select(
         "name", "n", "i", "size", F.explode(F.sequence("first", "last")).alias("at"))
     return places.select("name", "n", "i", F.substring("name", (F.col("at") + 1).cast("int"), F.col("size").cast("int")).alias("piece"))
@@ -46,9 +56,9 @@ def _passages(names: DataFrame) -> DataFrame:
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of the distinct texts in ``name`` that differ by one to three ``edits``, each pair once.
 
-    Three edits leave one of four pieces of a text whole, so alike texts share a
-    piece at nearly the same place.  Only texts that do are compared, and no pair
-    is missed, however common its words are.
+    Three edits leave one of any four pieces of a text whole, so alike texts share
+    one of the four rarest pieces at nearly the same place.  Only texts that do are
+    compared: no pair is missed, and common words bring few texts together.
     """
     pieces = _pieces(names).withColumnRenamed("name", "a")
     met = _passages(names).withColumnRenamed("name", "b").join(pieces, ["n", "i", "piece"])

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from balancete.operators.control import company_control
-from balancete.operators.names import similar_names
+from balancete.operators.names import _passages, _pieces, similar_names
 from balancete.plans import register as plans
 from balancete.schemas import HOLDINGS
 from tests.conftest import data_root
@@ -95,3 +95,10 @@ def test_chains_circles_and_halves(spark):
 
 def test_no_holdings(spark):
     assert company_control(spark.createDataFrame([], HOLDINGS)).collect() == []
+
+
+def test_a_common_ending_does_not_bring_names_together(spark):
+    # made-up names
+    rng = random.Random(2)
+    names = spark.createDataFrame([("".join(rng.choices("BCDFGHJKLMNPQRSTVWXZ", k=13)) + " PARTICIPACOES SA",) for _ in range(200)], "name string")
+    assert _pieces(names).withColumnRenamed("name", "a").join(_passages(names), ["n", "i", "piece"]).where("a <> name").count() < 2000
