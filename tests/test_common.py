@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from balancete.functions.text import normalize_names
-from balancete.operators.common import broadcast_if_small, id_buckets, max_consecutive_gap, with_position
+from balancete.operators.common import broadcast_if_small, flag_met, id_buckets, max_consecutive_gap, with_position
+from balancete.operators.reshape import distinct_rows
 
 
 def _plan(df, capsys) -> str:
@@ -53,3 +54,10 @@ def test_one_far_id_leaves_buckets_even(spark):
     assert max_consecutive_gap(ids, "id").first()[0] == 10**15 - 199_999
     assert max_consecutive_gap(ids.where("id < 200000"), "id").first()[0] == 3
     assert max_consecutive_gap(ids.where("id is null"), "id").first()[0] is None
+
+
+def test_only_rows_that_come_again_are_moved_whole(spark):
+    rows = spark.createDataFrame([(i % 990, None if i % 3 else "x", float(i % 2)) for i in range(1000)], "a int, b string, c double")
+    assert sorted(distinct_rows(rows).collect(), key=str) == sorted(set(rows.collect()), key=str)
+    assert 10 <= flag_met(rows, spark.createDataFrame([(i,) for i in range(5)], "a int"), ["a"]).where("_met").count() < 20
+    assert "Union" in distinct_rows(rows)._jdf.queryExecution().optimizedPlan().toString()
