@@ -27,8 +27,13 @@ MEDIAN_ACCURACY = 100
 
 
 def approx_distinct_accounts(lines: DataFrame) -> DataFrame:
-    """Estimated number of distinct non-null account codes per company."""
-    return lines.groupBy("company").agg(F.approx_count_distinct("account", DISTINCT_RSD).alias("n_accounts"))
+    """Estimated number of distinct non-null account codes per company.
+
+    Each estimate takes some kilobytes while it grows.  Codes are gathered by
+    company first, so that a task holds the estimates of its own companies only.
+    """
+    codes = lines.select("company", "account").distinct().repartition("company")
+    return codes.groupBy("company").agg(F.approx_count_distinct("account", DISTINCT_RSD).alias("n_accounts"))
 
 
 def approx_amount_quartiles(lines: DataFrame) -> DataFrame:
