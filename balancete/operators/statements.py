@@ -15,6 +15,7 @@ from balancete.schemas import CONSOLIDATED, FINANCIAL_DOC_TYPES, INDIVIDUAL, KEY
 
 # The lines of one filing in one scope.
 FILING_SCOPE = [*KEY, "url", "scope"]
+LINES_PER_TASK = 200_000
 
 
 def _amount(account: str, scope: str | None = None) -> Column:
@@ -44,19 +45,21 @@ SELECT *, total_assets - total_liabilities_equity AS difference, total_assets =
 def account_rollup_check(lines: DataFrame) -> DataFrame:
     """Each account with sub-accounts against the sum of its direct ones, per filing and scope.
 
-    A direct sub-account has one more part after the last dot.  Each account
-    counts for itself and for its parent, and one aggregation by code brings both
-    together: no join, and nothing gathers a filing's lines in one place.
+    A direct sub-account has one more part after the last dot.  Each line counts
+    for its account and for the parent, and is dealt by that code once: no join,
+    and nothing gathers a filing's lines in one place.  The number of parts grows
+    with the lines, so the groups that a task holds do not.
     """
-    accounts = lines.where(F.col("account").isNotNull()).groupBy(*FILING_SCOPE, "account").agg(F.max("amount").alias("amount"))
     code, below = F.col("account"), r"(?s)^(.*)\.[^.]+$"
-    own = F.struct(code.alias("account"), F.col("amount"), F.lit(None).cast("bigint").alias("child"), F.lit(0).alias("children"))
-    part = F.struct(F.regexp_extract(code, below, 1).alias("account"), F.lit(None).cast("bigint").alias("amount"),
-                    F.col("amount").alias("child"), F.lit(1).alias("children"))
-    roles = accounts.select(*FILING_SCOPE, F.inline(F.when(code.rlike(below), F.array(own, part)).otherwise(F.array(own))))
-    sums = roles.groupBy(*FILING_SCOPE, "account").agg(
-        F.max("amount").alias("amount"), F.sum("child").alias("children_sum"), F.sum("children").alias("n_children"),
-        F.min("children").alias("_own"))
+    own = F.struct(code.alias("account"), F.lit(None).cast("string").alias("child"), F.col("amount"))
+    part = F.struct(F.regexp_extract(code, below, 1).alias("account"), code.alias("child"), F.col("amount"))
+    roles = lines.where(code.isNotNull()).select(*FILING_SCOPE, F.inline(F.when(code.rlike(below), F.array(own, part)).otherwise(F.array(own))))
+    dealt = roles.repartition(lines.count() // LINES_PER_TASK + 1, *FILING_SCOPE, "account")
+    amounts = dealt.groupBy(*FILING_SCOPE, "account", "child").agg(F.max("amount").alias("amount"))
+    is_own = F.col("child").isNull()
+    sums = amounts.groupBy(*FILING_SCOPE, "account").agg(
+        F.max(F.when(is_own, F.col("amount"))).alias("amount"), F.sum(F.when(~is_own, F.col("amount"))).alias("children_sum"),
+        F.count("child").alias("n_children"), F.min(F.when(is_own, 0).otherwise(1)).alias("_own"))
     return sums.where("_own = 0 and n_children > 0").select(
         *FILING_SCOPE, "account", "amount", "children_sum", "n_children",
         (F.col("amount") - F.col("children_sum")).alias("difference"), (F.col("amount") == F.col("children_sum")).alias("adds_up"))

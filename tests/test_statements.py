@@ -91,3 +91,10 @@ def test_document_progress_equals_plain_lookup(spark, scale):
     want = {(i, i in found, found.get(i, False), i in valid, i in registered, i in landed, len(lines.get(i, ()))) for i in ids}
     got = plans.document_progress(spark, root).collect()
     assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_parts_of_the_rollup_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(s, "LINES_PER_TASK", 10)
+    lines = _lines(spark, [(i, INDIVIDUAL, account, 5) for i in range(25) for account in ("1", "1.01")])
+    got = s.account_rollup_check(lines)
+    assert got.rdd.getNumPartitions() == 6 and got.where("adds_up and n_children = 1").count() == 25
