@@ -158,3 +158,10 @@ def test_lines_are_counted_down_to_filings_before_any_sort(spark, capsys, job):
     job(lines, filings).explain()
     first = [row for row in capsys.readouterr().out.splitlines() if "Aggregate(" in row and "partial_max" in row][-1]
     assert "HashAggregate" in first and "url" in first.split("functions=")[0]
+
+
+def test_parts_of_loaded_ids_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr(v, "LINES_PER_TASK", 10)
+    lines = spark.createDataFrame([_line(1), _line(2)] * 25, STATEMENT_LINES)
+    got = v.loaded_ids(lines)
+    assert got.rdd.getNumPartitions() == 6 and [r.loaded_id for r in got.collect()] == [2]
