@@ -75,18 +75,43 @@ def derived_indicators(wide: DataFrame) -> DataFrame:
     }).withColumn("roe", F.when(F.col("equity") != 0, F.col("roe")))
 
 
-def attach_price_asof(rows: DataFrame, prices: DataFrame) -> DataFrame:
+def last_closes(prices: DataFrame, periods: DataFrame) -> DataFrame:
+    """``company``, ``day`` and ``adj_close`` of the last non-null close between each period end and the one before.
+
+    A price counts for the next ``period_end`` that any row of ``periods`` has.  A
+    calendar of all price days tells which that is; it has one row per day, however
+    many companies there are.  Prices after the last period end are left out.
+    """
+    closes = prices.where(F.col("adj_close").isNotNull() & F.col("day").isNotNull()).select("company", "day", "adj_close")
+    days = closes.select("day", F.lit(None).cast("date").alias("_end")).union(
+        periods.where(F.col("period_end").isNotNull()).select("period_end", "period_end"))
+    backwards = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0)
+    calendar = days.groupBy("day").agg(F.max("_end").alias("_end")).select("day", F.min("_end").over(backwards).alias("_next"))
+    return (
+        closes.join(F.broadcast(calendar.where(F.col("_next").isNotNull())), "day")
+        .groupBy("company", "_next")
+        .agg(F.max("day").alias("_last"), F.max_by("adj_close", "day").alias("adj_close"))
+        .select("company", F.col("_last").alias("day"), "adj_close")
+    )
+
+
+def attach_price_asof(rows: DataFrame, prices: DataFrame, periods: DataFrame | None = None) -> DataFrame:
     """Add ``adj_close`` and ``price_day``: the last non-null close on or before each period end.
 
-    Prices and the rows of a company are merged into one stream ordered by day
-    (a price before a period on the same day) and the latest price is carried
-    forward.  Each row travels through the stream whole, so the rows are
-    computed once and never joined back; no row is paired with every price,
-    and the window holds one company's trading days and periods.
+    Prices are first cut to the last one of each company before each period end.
+    ``periods`` is any table that has every ``period_end`` of ``rows``; give one
+    where ``rows`` are costly to compute, as they are the default and would be
+    computed twice.
+
+    The prices left and the rows of a company are merged into one stream ordered by
+    day (a price before a period on the same day) and the latest price is carried
+    forward.  Each row travels through the stream whole and is never joined back; no
+    row is paired with every price, and the window holds one company's periods and
+    about as many prices.
     """
     price_type = "struct<price_day:date,adj_close:double>"
     row_type = F.struct(*[F.col(c) for c in rows.columns])
-    price_rows = prices.where(F.col("adj_close").isNotNull() & F.col("day").isNotNull()).select(
+    price_rows = last_closes(prices, rows if periods is None else periods).select(
         "company", F.col("day").alias("_at"), F.lit(0).alias("_kind"),
         F.struct(F.col("day").alias("price_day"), "adj_close").alias("_price"),
         F.lit(None).cast(rows.select(row_type.alias("_r")).schema["_r"].dataType).alias("_row"),

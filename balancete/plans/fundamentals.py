@@ -20,7 +20,7 @@ def _wide(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _priced(spark: SparkSession, root: str) -> DataFrame:
-    return ops.attach_price_asof(ops.derived_indicators(_wide(spark, root)), _t(spark, root, "prices"))
+    return ops.attach_price_asof(ops.derived_indicators(_wide(spark, root)), _t(spark, root, "prices"), _t(spark, root, "filings"))
 
 
 def pivot_fundamentals(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def price_returns(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_of(lines: DataFrame, filings: DataFrame, prices: DataFrame) -> DataFrame:
     """Latest figures of each company from given tables, such as refreshed ones."""
     wide = ops.derived_indicators(ops.pivot_fundamentals(lines, filings))
-    return ops.company_snapshot(ops.attach_price_asof(wide, prices))
+    return ops.company_snapshot(ops.attach_price_asof(wide, prices, filings))
 
 
 def company_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -54,6 +54,22 @@ def test_price_never_after_period_end(spark):
     }
 
 
+def test_prices_are_cut_to_one_per_period_before_they_meet_the_rows(spark):
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(days=n)
+    closes = [(c, day(n), None if n % 7 == 0 else float(n)) for c in ("A", "B", None) for n in range(0, 400, 3) if c != "B" or n > 250]
+    periods = [("A", day(n)) for n in (0, 3, 100, 190, 191, 380)] + [("B", day(100)), ("B", day(300)), ("C", day(300)), ("A", None)]
+    prices = spark.createDataFrame(closes, "company string, day date, adj_close double").repartition(4)
+    wide = spark.createDataFrame(periods, "company string, period_end date")
+    cut = f.last_closes(prices, wide).collect()
+    assert 0 < len(cut) == len({(r.company, min(p for _, p in periods if p and p >= r.day)) for r in cut})
+    want = {}
+    for company, end in periods:
+        before = [(d, x) for c, d, x in closes if c == company and x is not None and end and d <= end]
+        want[company, end] = max(before, default=(None, None))
+    for given in (None, wide.select("period_end").distinct()):
+        assert {(r.company, r.period_end): (r.price_day, r.adj_close) for r in f.attach_price_asof(wide, prices, given).collect()} == want
+
+
 def test_gross_debt_and_roe(spark):
     wide = spark.createDataFrame([("A", None, None, 5, 0), ("B", 3, None, 5, 10), ("C", 1, 2, None, 4)],
                                  "company string, short_debt long, long_debt long, net_income long, equity long")
