@@ -165,3 +165,13 @@ def test_parts_of_loaded_ids_grow_with_the_lines(spark, monkeypatch):
     lines = spark.createDataFrame([_line(1), _line(2)] * 25, STATEMENT_LINES)
     got = v.loaded_ids(lines)
     assert got.rdd.getNumPartitions() == 6 and [r.loaded_id for r in got.collect()] == [2]
+
+
+def test_no_task_of_restated_periods_holds_the_whole_register(spark, capsys):
+    lines, filings = spark.createDataFrame([_line(1), _line(2)], STATEMENT_LINES), spark.createDataFrame([_filing(2), _filing(3)], FILINGS)
+    got = v.restated_periods(lines, filings)
+    assert [(r.old_id, r.new_id) for r in got.collect()] == [(2, 3)]
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
