@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from balancete.llm.lines import alike, drop_repeated_lines, edit_distance, repeated_lines
+from balancete.llm.lines import alike, alike_pairs, drop_repeated_lines, edit_distance, edit_distances, repeated_lines
 
 
 def test_repeats_and_near_repeats_go(spark):
@@ -72,3 +72,17 @@ def test_edits_against_the_whole_table_of_distances():
         y = "".join(rng.choice(["", "b", "ab"]) if rng.random() < 0.15 else c for c in x) if n % 2 else x[::-1]
         assert edit_distance(x, y) == table(x, y)
         assert alike(x, y, 0.8) == (table(x, y) <= 0.2 * max(len(x), len(y)) + 1e-9)
+
+
+def test_many_pairs_at_once_equal_single_ones():
+    rng = random.Random(4)
+    xs, ys = [], []
+    for n in [*range(140)] * 3 + [300, 640, 1020, 1024, 1100] * 6:
+        share = rng.choice([0.05, 0.15, 0.2, 1])
+        xs.append("".join(rng.choice("abcdefgh é\U0001f600") for _ in range(n)))
+        ys.append("".join(rng.choice(["", "b", "ab"]) if rng.random() < share else c for c in xs[-1]))
+    near = [alike(x, y, 0.8) for x, y in zip(xs, ys)]
+    assert alike_pairs(xs, ys, 0.8).tolist() == near and 50 < sum(near) < len(near) - 50
+    pairs = sorted(zip(xs, ys), key=lambda pair: -len(pair[1]))
+    assert edit_distances(*map(list, zip(*pairs))).tolist() == [edit_distance(x, y) for x, y in pairs]
+    assert alike_pairs([], [], 0.8).tolist() == []
